@@ -51,7 +51,7 @@ def cast_integer(raw: Column, type_name: str) -> Column:
     unsigned ones widened (UTINYINT smallint, ..., UBIGINT decimal(20,0))."""
     lo, hi = INTEGER_RANGES[type_name]
     v = _integer_value(raw)
-    return F.when(v.between(F.lit(lo).cast("decimal(38,0)"), F.lit(hi).cast("decimal(38,0)")), v)
+    return F.when(v.between(F.lit(str(lo)).cast("decimal(38,0)"), F.lit(str(hi)).cast("decimal(38,0)")), v)
 
 
 _FLOAT = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?$"

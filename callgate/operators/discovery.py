@@ -5,8 +5,10 @@ Folder containment is a prefix test, which Spark cannot hash. Each file is
 therefore expanded into the folders that contain it (its path depth is
 small), and entries are joined on an exact folder key; the name pattern is
 then checked as a regex on the joined rows. The entry side is a small
-control frame and is broadcast behind a size check, so the file side is
-never shuffled for this join, however skewed its folders are.
+control frame: Spark's planner broadcasts it when its size estimate is under
+``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks the measured size
+at run time), so the file side is not shuffled for this join, however skewed
+its folders are.
 """
 
 from __future__ import annotations
@@ -21,36 +23,38 @@ from callgate.functions.text import (
     sanitize_identifier,
     stem_hash,
 )
-from callgate.session import checked_broadcast
 
 READER_FORMATS = {".csv": "csv", ".tsv": "tsv", ".xlsx": "xlsx"}
 
 
-def match_files(entries: DataFrame, files: DataFrame) -> DataFrame:
+def match_files(entries: DataFrame, files: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (entry, file) where the file lies under the entry's
     resolved folder at any depth and its name fits the pattern
     case-sensitively. Entries outside the root match nothing.
 
     ``entries`` needs ``resolved``, ``inside`` and ``file_pattern``; every
-    other entry column is carried along."""
-    e = entries.where(F.col("inside") & F.col("file_pattern").isNotNull()).withColumn(
-        "_glob", glob_regex(F.col("file_pattern"))
+    other entry column is carried along. ``keys`` are further columns both
+    sides must agree on (such as ``run_id`` when several runs are matched at
+    once)."""
+    e = (
+        entries.where(F.col("inside") & F.col("file_pattern").isNotNull())
+        .withColumn("_glob", glob_regex(F.col("file_pattern")))
+        .withColumn("_folder", F.col("resolved"))
     )
     f = files.withColumn("_folder", F.explode(ancestor_folders(F.col("path")))).where(
         F.col("_folder").isNotNull()
     )
-    joined = f.join(checked_broadcast(e), f["_folder"] == e["resolved"])
+    joined = f.join(e, ["_folder", *keys])
     return joined.where(F.regexp_like(F.col("file_name"), F.col("_glob"))).drop("_folder", "_glob")
 
 
-def folders_with_files(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Entries (by manifest, line_no) whose resolved folder holds at least one
-    of ``files`` at any depth."""
-    e = entries.where(F.col("inside")).select("manifest", "line_no", "resolved")
-    f = files.select(F.explode(ancestor_folders(F.col("path"))).alias("resolved")).where(
+def folders_with_files(entries: DataFrame, files: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Entries whose resolved folder holds at least one of ``files`` at any
+    depth (entry columns kept)."""
+    f = files.select(*keys, F.explode(ancestor_folders(F.col("path"))).alias("resolved")).where(
         F.col("resolved").isNotNull()
     )
-    return checked_broadcast(e).join(f.distinct(), "resolved", "left_semi").select("manifest", "line_no")
+    return entries.where(F.col("inside")).join(f.distinct(), ["resolved", *keys], "left_semi")
 
 
 def with_format(attempts: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Everything here works on file-level frames (one row per header field, per
 contract column or per attempt), never on data records. Contract rules are a
-small control frame and are broadcast behind a size check.
+small control frame; Spark's size-checked broadcast planning (static
+estimate, then AQE's measured size) keeps the file-level side in place.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from callgate.functions.text import fold, trim_unicode
 from callgate.functions.types import ALLOWED_TYPES
-from callgate.session import checked_broadcast
 
 ALLOWED_LIST_TEXT = ", ".join(ALLOWED_TYPES)
 
@@ -45,7 +45,7 @@ def bindings(pairs: DataFrame, headers: DataFrame, rules: DataFrame) -> DataFram
     folded form equals a folded header name wins; its position is the first
     header position with that folded name. Returns one row per bound column:
     file_id, contract, column_no, canonical, alias, alias_rank, position."""
-    r = checked_broadcast(
+    r = (
         rules.where(F.col("allowed") & F.col("folded").isNotNull()).select(
             "contract", "column_no", "canonical", "alias", "alias_rank", "folded"
         )
@@ -67,7 +67,7 @@ def bindings(pairs: DataFrame, headers: DataFrame, rules: DataFrame) -> DataFram
 def missing_required(pairs: DataFrame, columns: DataFrame, bound: DataFrame) -> DataFrame:
     """(file_id, contract, column_no, message) for required, allowed contract
     columns that nothing in the header binds."""
-    req = checked_broadcast(
+    req = (
         columns.where(F.col("required") & F.col("allowed")).select("contract", "column_no", "canonical", "accepts")
     )
     wanted = pairs.join(req, "contract")
@@ -83,7 +83,7 @@ def missing_required(pairs: DataFrame, columns: DataFrame, bound: DataFrame) ->
 def unexpected_columns(pairs: DataFrame, headers: DataFrame, rules: DataFrame) -> DataFrame:
     """(file_id, contract, position, name) for header fields whose folded
     name equals no folded alias of any column of the contract."""
-    aliases = checked_broadcast(rules.where(F.col("folded").isNotNull()).select("contract", "folded").distinct())
+    aliases = (rules.where(F.col("folded").isNotNull()).select("contract", "folded").distinct())
     h = headers.join(pairs, "file_id")
     extra = h.join(aliases, ["contract", "folded"], "left_anti")
     return extra.select(
@@ -95,7 +95,7 @@ def unexpected_columns(pairs: DataFrame, headers: DataFrame, rules: DataFrame) -
 def error_rollup(pairs: DataFrame, type_errors: DataFrame, missing: DataFrame) -> DataFrame:
     """(file_id, contract, errors, error_message): type errors of the contract
     and missing required columns, joined by '; ' in column order."""
-    bad_types = checked_broadcast(type_errors.where(~F.col("allowed")).select("contract", "column_no", "message"))
+    bad_types = (type_errors.where(~F.col("allowed")).select("contract", "column_no", "message"))
     all_errors = pairs.join(bad_types, "contract").unionByName(missing)
     return all_errors.groupBy("file_id", "contract").agg(
         F.count(F.lit(1)).cast("int").alias("errors"),

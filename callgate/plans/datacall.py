@@ -22,7 +22,7 @@ from callgate.functions.text import sanitize_identifier
 from callgate.functions.types import ALLOWED_TYPES, FAMILIES, SPARK_TYPES
 from callgate.operators import discovery, validation
 from callgate.operators.ranking import number_rows
-from callgate.session import checked_broadcast
+from callgate.session import checked_broadcast, materialize
 from callgate.sources.readers import scan_records, scan_summaries
 from callgate.sources.tables import (
     MAIN_MANIFEST,
@@ -42,11 +42,16 @@ class DataCall:
     (all current files when ``as_of`` is None)."""
 
     def __init__(self, tables: IntakeTables, manifest: str = MAIN_MANIFEST, as_of=None,
-                 max_files_per_entry: int = MAX_FILES_PER_ENTRY):
+                 max_files_per_entry: int = MAX_FILES_PER_ENTRY, matches: DataFrame | None = None,
+                 group_cols: list[str] | None = None):
         self.tables = tables
         self.manifest = manifest
         self.as_of = as_of
         self.max_files_per_entry = max_files_per_entry
+        # Several runs can share one DataCall: ``matches`` then carries a
+        # ``run_id`` and ``group_cols`` keeps superseding within each run.
+        self._matches = matches
+        self.group_cols = list(group_cols or [])
 
     # ------------------------------------------------------------------ inputs
     @cached_property
@@ -81,15 +86,17 @@ class DataCall:
 
     @cached_property
     def matches(self) -> DataFrame:
+        if self._matches is not None:
+            return self._matches
         return discovery.match_files(self.entries, self.files)
 
     @cached_property
     def attempts(self) -> DataFrame:
         """One row per (entry, matched file) of the manifest, with the entry's
         contract, its table and zones, the reader format and object names."""
-        c = checked_broadcast(self.contracts.select("contract", "table_name", "staging", "valid", "invalid"))
+        c = self.contracts.select("contract", "table_name", "staging", "valid", "invalid")
         a = self.matches.join(c, "contract", "left")
-        return discovery.with_object_names(discovery.with_format(a))
+        return materialize(discovery.with_object_names(discovery.with_format(a)))
 
     @cached_property
     def attempted_files(self) -> DataFrame:
@@ -132,7 +139,7 @@ class DataCall:
                 & ~F.coalesce(F.col("corrupt"), F.lit(False))
             ).alias("readable"),
             "record_count",
-        )
+        ).transform(materialize)
 
     # -------------------------------------------------------------- validation
     @cached_property
@@ -143,13 +150,13 @@ class DataCall:
     @cached_property
     def pairs(self) -> DataFrame:
         """Distinct (file_id, contract) of readable attempts."""
-        return self.readable_attempts.select("file_id", "contract").distinct()
+        return self.readable_attempts.select("file_id", "contract").distinct().persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def headers(self) -> DataFrame:
         return validation.header_rows(
             self.health.where(F.col("readable")).select("file_id", "header")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def type_checks(self) -> DataFrame:
@@ -157,7 +164,7 @@ class DataCall:
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return validation.bindings(self.pairs, self.headers, self.rules)
+        return materialize(validation.bindings(self.pairs, self.headers, self.rules))
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -203,7 +210,7 @@ class DataCall:
             F.when(readable, F.col("warning")).alias("warning"),
             F.when(readable, F.col("record_count")).cast("long").alias("row_count"),
         )
-        return discovery.with_superseded(a)
+        return materialize(discovery.with_superseded(a, self.group_cols))
 
     def load_order(self) -> DataFrame:
         """Attempts numbered 1..n in the order a run loads them."""
@@ -272,7 +279,7 @@ class DataCall:
         """One row per (record, bound column) of ``attempts``: file_id,
         line_no, column_no, canonical, type (upper-cased) and raw text."""
         b = self.bindings.join(
-            checked_broadcast(self.columns.select("contract", "column_no", F.upper("type").alias("type"))),
+            self.columns.select("contract", "column_no", F.upper("type").alias("type")),
             ["contract", "column_no"],
         )
         bound = b.groupBy("file_id", "contract").agg(

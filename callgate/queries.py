@@ -9,14 +9,19 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callgate.functions.casts import cast_text_to
 from callgate.functions.text import fold, sanitize_identifier, stem, stem_hash
 from callgate.functions.types import FAMILIES, SPARK_TYPES
 from callgate.operators import discovery
-from callgate.plans.datacall import DataCall, cast_ok
+from callgate.plans.datacall import MAX_FILES_PER_ENTRY, DataCall, cast_ok
+from callgate.plans.load import apply_runs, result_rows, run_summary_of
+from callgate.plans.preview import preview_actions
+from callgate.plans.runs import RunSet, first_entry_failures, last_run, schedule
+from callgate.plans.warehouse import LoadInterrupted, Warehouse
+from callgate.session import shared_folder
 from callgate.sources.tables import IntakeTables, manifest_entries
 
 
@@ -378,3 +383,208 @@ cast_uuid = _family_query("uuid")
 cast_json = _family_query("json")
 cast_binary = _family_query("binary")
 
+
+
+# ------------------------------------------------------------------ loading
+def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
+    return Warehouse(spark, warehouse or shared_folder(spark, "warehouse"))
+
+
+def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, preview: bool = False) -> RunSet:
+    t = IntakeTables.read(spark, tables_dir)
+    if run_id is None:
+        run = last_run(t, preview=preview)
+        runs = [run] if run is not None else []
+    else:
+        runs = schedule(t, manifest=None, include_preview=True, run_ids=[run_id])
+    return RunSet(t, runs)
+
+
+def _load_last_run(spark: SparkSession, tables_dir: str, run_id: int | None, warehouse: str | None):
+    rs = _one_run(spark, tables_dir, run_id)
+    wh = _warehouse(spark, warehouse)
+    return rs, wh, apply_runs(rs, wh)
+
+
+def data_call_load(spark: SparkSession, tables_dir: str, run_id: int | None = None,
+                   warehouse: str | None = None) -> DataFrame:
+    """Run one data-call load (default: the latest load of the main
+    manifest): land, validate, publish or quarantine, and audit every
+    attempt. A run with a bad manifest entry writes nothing and reports no
+    rows."""
+    _, _, v = _load_last_run(spark, tables_dir, run_id, warehouse)
+    return result_rows(v)
+
+
+def zone_setup(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Zones and audit objects a load creates on an empty warehouse."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    return wh.read("objects").select("kind", "name")
+
+
+def attempt_record(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Ledger rows appended before each attempt's file is read."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    return wh.read("ledger").where(F.col("event") == "started").select(
+        "table_schema", "table_name", "file_name", "file_path", "imported_at", "row_count"
+    )
+
+
+def completion_record(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Row counts recorded for every attempt whose file landed."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    return wh.read("ledger").where(F.col("event") == "finished").select(
+        "line_no", "file_id", "table_schema", "table_name", "file_path", "row_count"
+    )
+
+
+def table_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The load ledger after one run, with final row counts."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    return wh.table_load().select("table_schema", "table_name", "file_name", "file_path", "imported_at", "row_count")
+
+
+def quarantine_log(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Quarantine log rows appended for rejected attempts."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    return wh.read("quarantine").select("table_name", "error_message", "quarantined_at")
+
+
+def quarantine_view(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Records of each quarantine view: whole rejected files, original columns."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    views = wh.current_views().where(F.col("zone_kind") == "invalid")
+    raw = wh.current_raw()
+    return views.join(raw, ["staging", "object_key", "file_id"]).select(
+        "view_name", "file_id", "record_no", "header", "fields"
+    )
+
+
+def conformed_view(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Column description of each published conformed view."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    views = wh.current_views().where(F.col("zone_kind") == "valid").select("view_name", "seq", "file_id")
+    return wh.read("view_columns").join(views, ["view_name", "seq", "file_id"], "left_semi").select(
+        "view_name", "column_no", "column_name", "spark_type", "source_name"
+    )
+
+
+def raw_landing(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Landed raw records of every winning readable attempt."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    return wh.current_raw().select("staging", "object_name", "file_id", "record_no", "header", "fields")
+
+
+def submitter_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per submitter: attempts and rows by outcome in the latest run."""
+    v = _one_run(spark, tables_dir, None).verdicts
+    rows = F.coalesce(F.col("row_count"), F.lit(0))
+    return v.groupBy("submitter").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("status") == "valid").alias("valid"),
+        F.count_if(F.col("status") == "quarantined").alias("quarantined"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+        F.sum(F.when(F.col("status") != "failed", rows).otherwise(0)).cast("long").alias("rows_landed"),
+        F.sum(F.when(F.col("status") == "valid", rows).otherwise(0)).cast("long").alias("rows_valid"),
+    )
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome and file counts of every load run (previews excluded)."""
+    t = IntakeTables.read(spark, tables_dir)
+    return run_summary_of(RunSet(t, schedule(t, manifest=None)))
+
+
+def manifest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per manifest, the first entry that would abort a load over all current
+    files, and the check it fails."""
+    dc = _call(spark, tables_dir)
+    entries = dc.all_entries
+    fails = first_entry_failures(entries, dc.files, dc.all_matches, dc.tables, (), MAX_FILES_PER_ENTRY, group=("manifest",))
+    m = entries.select("manifest").distinct().join(fails, "manifest", "left")
+    return m.select("manifest", F.col("error_kind").isNull().alias("ok"), "line_no", "error_kind", "message")
+
+
+def scheduled(spark: SparkSession, tables_dir: str, warehouse: str | None = None):
+    t = IntakeTables.read(spark, tables_dir)
+    rs = RunSet(t, schedule(t))
+    wh = _warehouse(spark, warehouse)
+    return rs, wh, apply_runs(rs, wh)
+
+
+def scheduled_reloads(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replay every scheduled main-manifest run in time order."""
+    _, _, v = scheduled(spark, tables_dir, warehouse)
+    return result_rows(v)
+
+
+def failed_loads(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Attempts without a row count and not completed later, after all runs."""
+    _, wh, _ = scheduled(spark, tables_dir, warehouse)
+    return wh.failed_loads()
+
+
+def stale_view_cleanup(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each object's one remaining view after all runs."""
+    _, wh, _ = scheduled(spark, tables_dir, warehouse)
+    return wh.current_views().select(
+        "staging", "object_name", F.col("zone_kind").alias("view_zone"), "view_name"
+    )
+
+
+def verdict_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose verdict changed between consecutive runs loading them."""
+    t = IntakeTables.read(spark, tables_dir)
+    v = RunSet(t, schedule(t)).verdicts.where(~F.col("superseded"))
+    by_object = Window.partitionBy("staging_zone", "_key").orderBy("run_rank")
+    s = v.withColumn("_key", F.lower("object_name")).withColumn("from_status", F.lag("status").over(by_object))
+    return s.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status"))).select(
+        F.col("staging_zone").alias("staging"), "object_name", "run_id", "from_status", F.col("status").alias("to_status")
+    )
+
+
+def load_restart(spark: SparkSession, tables_dir: str, run_id: int | None = None, warehouse: str | None = None,
+                 stop_after: str = "landed") -> DataFrame:
+    """Stop a load after a step, restart it with the same inputs, and report
+    the run as if it had not been interrupted."""
+    rs = _one_run(spark, tables_dir, run_id)
+    wh = _warehouse(spark, warehouse)
+    try:
+        apply_runs(rs, wh, stop_after=stop_after)
+    except LoadInterrupted:
+        pass
+    return result_rows(apply_runs(RunSet(rs.tables, rs.runs), wh))
+
+
+def load_preview(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Ordered actions a run would take, computed without writing anything."""
+    rs = _one_run(spark, tables_dir, run_id, preview=run_id is None)
+    return preview_actions(rs.verdicts)
+
+
+def reload_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For paths delivered more than once, the delivery the raw object holds
+    after loading every delivery in order."""
+    t = IntakeTables.read(spark, tables_dir)
+    dc = DataCall(t)
+    paths = dc.matches.select("path").distinct()
+    deliveries = t.submitted_files.select("file_id", "path", "modified_at", "length").join(paths, "path")
+    counted = deliveries.groupBy("path").agg(F.count(F.lit(1)).alias("deliveries")).where(F.col("deliveries") >= 2)
+    all_versions = DataCall(
+        t,
+        matches=deliveries.join(counted.select("path"), "path")
+        .join(dc.matches.select("path", "line_no", "contract", "submitter").dropDuplicates(["path"]), "path")
+        .withColumn("file_name", F.substring_index("path", "/", -1)),
+    )
+    h = all_versions.health.select("file_id", "readable", "record_count")
+    versions = deliveries.join(h, "file_id", "left")
+    agg = versions.groupBy("path").agg(
+        F.max(F.struct("modified_at", "file_id")).alias("cur"),
+        F.max(F.when(F.col("readable"), F.struct("modified_at", "file_id", "record_count"))).alias("raw"),
+    )
+    return counted.join(agg, "path").select(
+        "path", "deliveries",
+        F.col("cur.file_id").alias("current_file_id"),
+        F.col("raw.file_id").alias("raw_file_id"),
+        F.col("raw.record_count").cast("long").alias("row_count"),
+    )

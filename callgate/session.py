@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,11 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting it under ``max_rows``."""
+    """Hint a broadcast of ``df`` only after counting it under ``max_rows``.
+
+    The frame is persisted first, so the count that proves its size also
+    materializes it and the join reads it back instead of recomputing it."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -29,3 +34,29 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/callgate-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder. When none is configured (as in
+    local tests), one is set under the SQL warehouse folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{base}/callgate-checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder, so later plans stay small and a lost
+    executor does not force recomputation from the sources."""
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
