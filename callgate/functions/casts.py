@@ -17,6 +17,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callgate.functions.types import FAMILY_OF, INTEGER_RANGES, INTERVAL_TYPE, SPARK_TYPES
 
@@ -262,7 +263,7 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _json_valid(texts: pd.Series) -> pd.Series:
     def ok(t):
         if t is None:

@@ -9,6 +9,8 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ from callgate.session import shared_folder
 from callgate.sources.tables import IntakeTables, manifest_entries
 
 
+# Reference SQL (DuckDB dialect, input tables registered as views under their
+# names) for queries whose result plain SQL states directly; tests compare the
+# Spark queries with it.
+_HERE = Path(__file__).parent
+MANIFEST_SCAN_SQL = (_HERE / "manifest_scan.sql").read_text()
+TYPE_ALLOW_LIST_SQL = (_HERE / "type_allow_list.sql").read_text()
+
+
 def _call(spark: SparkSession, tables_dir: str, **kw) -> DataCall:
     return DataCall(IntakeTables.read(spark, tables_dir), **kw)
 
