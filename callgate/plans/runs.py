@@ -44,9 +44,12 @@ def schedule(tables: IntakeTables, manifest: str | None = MAIN_MANIFEST, include
     return r.orderBy("run_at", "run_id").collect()
 
 
-def last_run(tables: IntakeTables, manifest: str = MAIN_MANIFEST, preview: bool = False):
-    """The latest run of ``manifest`` in time order, among previews or loads."""
-    r = tables.load_runs.where((F.col("manifest") == manifest) & (F.col("generate_sql") == F.lit(preview)))
+def last_run(tables: IntakeTables, manifest: str = MAIN_MANIFEST, preview: bool | None = False):
+    """The latest run of ``manifest`` in time order, among loads
+    (``preview=False``), previews (True) or all runs (None)."""
+    r = tables.load_runs.where(F.col("manifest") == manifest)
+    if preview is not None:
+        r = r.where(F.col("generate_sql") == F.lit(preview))
     return r.orderBy(F.col("run_at").desc(), F.col("run_id").desc()).first()
 
 

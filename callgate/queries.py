@@ -400,7 +400,7 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or shared_folder(spark, "warehouse"))
 
 
-def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, preview: bool = False) -> RunSet:
+def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, preview: bool | None = False) -> RunSet:
     t = IntakeTables.read(spark, tables_dir)
     if run_id is None:
         run = last_run(t, preview=preview)
@@ -567,8 +567,9 @@ def load_restart(spark: SparkSession, tables_dir: str, run_id: int | None = None
 
 
 def load_preview(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """Ordered actions a run would take, computed without writing anything."""
-    rs = _one_run(spark, tables_dir, run_id, preview=run_id is None)
+    """Ordered actions a run would take, computed without writing anything.
+    By default the latest main-manifest run is previewed."""
+    rs = _one_run(spark, tables_dir, run_id, preview=None)
     return preview_actions(rs.verdicts)
 
 
