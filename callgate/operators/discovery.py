@@ -24,9 +24,6 @@ from callgate.functions.text import (
     stem_hash,
 )
 
-READER_FORMATS = {".csv": "csv", ".tsv": "tsv", ".xlsx": "xlsx"}
-
-
 def match_files(entries: DataFrame, files: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (entry, file) where the file lies under the entry's
     resolved folder at any depth and its name fits the pattern

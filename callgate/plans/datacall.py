@@ -17,9 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgate.functions.casts import cast_json, cast_text_to
-from callgate.functions.text import sanitize_identifier
-from callgate.functions.types import ALLOWED_TYPES, FAMILIES, SPARK_TYPES
+from callgate.functions.casts import cast_json, cast_text_to, strict
+from callgate.functions.types import ALLOWED_TYPES, SPARK_TYPES
 from callgate.operators import discovery, validation
 from callgate.operators.ranking import number_rows
 from callgate.session import checked_broadcast, materialize
@@ -298,8 +297,6 @@ class DataCall:
 
 def conformed_columns(cols: list, strict_casts: bool) -> list[Column]:
     """Typed canonical columns for one contract from a ``positions`` map."""
-    from callgate.functions.casts import strict
-
     out = []
     for c in cols:
         raw = F.try_element_at(F.col("fields"), F.try_element_at(F.col("positions"), F.lit(c["column_no"])))
@@ -341,5 +338,3 @@ def cast_ok(values: DataFrame) -> DataFrame:
     js = values.where(F.col("type") == "JSON").withColumn("ok", cast_json(F.col("raw")).isNotNull())
     return jvm.unionByName(js)
 
-
-__all__ = ["DataCall", "FAMILIES", "conformed_columns", "cast_ok", "sanitize_identifier", "sanitized_name"]

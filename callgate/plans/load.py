@@ -25,8 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callgate.functions.text import sanitize_identifier
 from callgate.functions.types import SPARK_TYPES
-from callgate.plans.datacall import sanitized_name
 from callgate.plans.runs import RunSet
 from callgate.plans.warehouse import LoadInterrupted, Warehouse, catalog_name, zone_rows
 from callgate.session import materialize
@@ -166,7 +166,7 @@ def publish(rs: RunSet, wh: Warehouse, v: DataFrame, seq, stamp) -> None:
         .join(h, ["file_id", "position"], "left")
         .select(
             "seq", "view_name", "file_id", "column_no",
-            _sanitize_col(F.col("canonical")).alias("column_name"),
+            sanitize_identifier(F.col("canonical")).alias("column_name"),
             F.element_at(spark_type, F.col("type_u")).alias("spark_type"),
             "source_name",
         )
@@ -174,12 +174,6 @@ def publish(rs: RunSet, wh: Warehouse, v: DataFrame, seq, stamp) -> None:
     wh.append("view_columns", described)
 
 
-def _sanitize_col(c):
-    from callgate.functions.text import sanitize_identifier
-
-    return sanitize_identifier(c)
-
-
 def result_rows(v: DataFrame) -> DataFrame:
     """Attempts in the shape a load run reports them."""
     return v.select(*RESULT_COLUMNS)
@@ -203,5 +197,3 @@ def run_summary_of(rs: RunSet) -> DataFrame:
         "error_kind",
     )
 
-
-__all__ = ["apply_runs", "publish", "result_rows", "run_summary_of", "Warehouse", "RunSet", "STEPS", "sanitized_name"]

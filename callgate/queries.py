@@ -18,7 +18,7 @@ from callgate.functions.casts import cast_text_to
 from callgate.functions.text import fold, sanitize_identifier, stem, stem_hash
 from callgate.functions.types import FAMILIES, SPARK_TYPES
 from callgate.operators import discovery
-from callgate.plans.datacall import MAX_FILES_PER_ENTRY, DataCall, cast_ok
+from callgate.plans.datacall import MAX_FILES_PER_ENTRY, DataCall, cast_ok, conformed_columns
 from callgate.plans.load import apply_runs, result_rows, run_summary_of
 from callgate.plans.preview import preview_actions
 from callgate.plans.runs import RunSet, first_entry_failures, last_run, schedule
@@ -295,8 +295,6 @@ def canonical_projection(spark: SparkSession, tables_dir: str, contract: str = "
     """Conformed records of each valid, winning attempt under ``contract``."""
     dc = _call(spark, tables_dir)
     layout = dc.contract_layout([contract])[contract]
-    from callgate.plans.datacall import conformed_columns
-
     wins = dc.winning_valid().where(F.col("contract") == contract).join(dc.positions(), ["file_id", "contract"], "left")
     recs = dc.records(wins, ["positions"])
     return recs.select("file_id", "record_no", *conformed_columns(layout, strict_casts=False))

@@ -126,7 +126,7 @@ def test_conformed_union_types_and_lineage(spark, call_dir):
 
 
 def test_preview_counts_actions(spark, call_dir):
-    actions = q.load_preview(spark, call_dir).orderBy("ordinal").collect()
+    actions = q.load_preview(spark, call_dir, run_id=101).orderBy("ordinal").collect()
     ops = [r["operation"] for r in actions]
     assert ops[:8] == ["create_schema"] * 4 + ["create_table", "create_view", "create_view", "insert_table_load"]
     assert "create_quarantine_view" in ops and "insert_quarantine_log" in ops
