@@ -44,6 +44,10 @@ class DataCall:
                  max_files_per_entry: int = MAX_FILES_PER_ENTRY, matches: DataFrame | None = None,
                  group_cols: list[str] | None = None):
         self.tables = tables
+        # Shared frames are computed once into the shared checkpoint folder:
+        # later plans stay small, and the re-read carries measured sizes for
+        # broadcast planning.
+        self._keep = materialize
         self.manifest = manifest
         self.as_of = as_of
         self.max_files_per_entry = max_files_per_entry
@@ -95,7 +99,7 @@ class DataCall:
         contract, its table and zones, the reader format and object names."""
         c = self.contracts.select("contract", "table_name", "staging", "valid", "invalid")
         a = self.matches.join(c, "contract", "left")
-        return materialize(discovery.with_object_names(discovery.with_format(a)))
+        return self._keep(discovery.with_object_names(discovery.with_format(a)))
 
     @cached_property
     def attempted_files(self) -> DataFrame:
@@ -138,7 +142,7 @@ class DataCall:
                 & ~F.coalesce(F.col("corrupt"), F.lit(False))
             ).alias("readable"),
             "record_count",
-        ).transform(materialize)
+        ).transform(self._keep)
 
     # -------------------------------------------------------------- validation
     @cached_property
@@ -163,7 +167,7 @@ class DataCall:
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return materialize(validation.bindings(self.pairs, self.headers, self.rules))
+        return self._keep(validation.bindings(self.pairs, self.headers, self.rules))
 
     @cached_property
     def missing(self) -> DataFrame:
@@ -209,7 +213,7 @@ class DataCall:
             F.when(readable, F.col("warning")).alias("warning"),
             F.when(readable, F.col("record_count")).cast("long").alias("row_count"),
         )
-        return materialize(discovery.with_superseded(a, self.group_cols))
+        return self._keep(discovery.with_superseded(a, self.group_cols))
 
     def load_order(self) -> DataFrame:
         """Attempts numbered 1..n in the order a run loads them."""

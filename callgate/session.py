@@ -52,11 +52,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared checkpoint folder, so later plans stay small and a lost
-    executor does not force recomputation from the sources."""
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    """Compute ``df`` once into a Parquet table in the shared checkpoint
+    folder and read it back. This cuts the lineage (later plans stay small
+    and a lost executor does not force recomputation from the sources) in a
+    single job, and the re-read carries real size statistics, so the
+    planner's broadcast decisions use measured sizes."""
+    folder = ensure_checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{folder}/callgate-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
