@@ -33,6 +33,7 @@ from callgate.sources.tables import IntakeTables, manifest_entries
 _HERE = Path(__file__).parent
 MANIFEST_SCAN_SQL = (_HERE / "manifest_scan.sql").read_text()
 TYPE_ALLOW_LIST_SQL = (_HERE / "type_allow_list.sql").read_text()
+SANITIZE_IDENTIFIER_SQL = (_HERE / "sanitize_identifier.sql").read_text()
 
 
 def _call(spark: SparkSession, tables_dir: str, **kw) -> DataCall:

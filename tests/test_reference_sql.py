@@ -24,3 +24,9 @@ def test_manifest_scan_matches_sql(spark, small_tables):
 def test_type_allow_list_matches_sql(spark, small_tables):
     got = q.type_allow_list(spark, small_tables).collect()
     assert _norm(got) == _norm(_duck(small_tables, q.TYPE_ALLOW_LIST_SQL, ["table_contracts"]))
+
+
+def test_sanitize_identifier_matches_sql(spark, small_tables):
+    got = q.sanitize_identifiers(spark, small_tables).collect()
+    want = _duck(small_tables, q.SANITIZE_IDENTIFIER_SQL, ["manifest_rows", "table_contracts"])
+    assert _norm(got) == _norm(want)
