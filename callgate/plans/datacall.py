@@ -21,7 +21,7 @@ from callgate.functions.casts import cast_json, cast_text_to, strict
 from callgate.functions.types import ALLOWED_TYPES, SPARK_TYPES
 from callgate.operators import discovery, validation
 from callgate.operators.ranking import number_rows
-from callgate.session import checked_broadcast, materialize
+from callgate.session import BROADCAST_ROW_LIMIT, materialize
 from callgate.sources.readers import scan_records, scan_summaries
 from callgate.sources.tables import (
     MAIN_MANIFEST,
@@ -34,6 +34,8 @@ from callgate.sources.tables import (
 )
 
 MAX_FILES_PER_ENTRY = 10_000
+# Up to this many file ids are pushed into the content scan as a filter.
+PUSHED_ID_LIMIT = 10_000
 
 
 class DataCall:
@@ -109,9 +111,20 @@ class DataCall:
         )
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        """Attach file bytes to a file-level frame; the file-level side is
-        broadcast when a count bounds it, so contents never shuffle then."""
-        return self.tables.submitted_files.select("file_id", "content").join(checked_broadcast(files), "file_id")
+        """Attach file bytes to a file-level frame.
+
+        The file-level side is broadcast when a count bounds it, so contents
+        never shuffle then. When few files are needed, their ids are also
+        pushed into the content scan, so Parquet row-group statistics skip
+        the bytes of other deliveries."""
+        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        n = files.count()
+        content = self.tables.submitted_files.select("file_id", "content")
+        if n <= PUSHED_ID_LIMIT:
+            ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
+            content = content.where(F.col("file_id").isin(ids))
+        side = F.broadcast(files) if n <= BROADCAST_ROW_LIMIT else files
+        return content.join(side, "file_id")
 
     # ----------------------------------------------------------------- parsing
     @cached_property

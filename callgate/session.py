@@ -1,4 +1,4 @@
-"""Session-level helpers: checked broadcasts and the shared scratch folder."""
+"""Session-level helpers: broadcast limits, shared folders and lineage cuts."""
 
 from __future__ import annotations
 
@@ -8,22 +8,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Control frames (manifest entries, contract rules, run schedules) are
-# broadcast only when a count proves them below this many rows; above it the
-# join falls back to a shuffle join chosen by Spark.
+# A file-level frame is broadcast only when a count proves it below this many
+# rows; above it the join falls back to a shuffle join chosen by Spark.
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting it under ``max_rows``.
-
-    The frame is persisted first, so the count that proves its size also
-    materializes it and the join reads it back instead of recomputing it."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for job output under the cluster's shared checkpoint
     folder (``spark.checkpoint.dir``), or under the SQL warehouse folder when
