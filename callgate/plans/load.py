@@ -156,7 +156,7 @@ def publish(rs: RunSet, wh: Warehouse, v: DataFrame, seq, stamp) -> None:
     # Column description of the valid views: contract order, bound header
     # name, or NULL for a column the view fills with NULLs.
     valid = events.where(F.col("zone_kind") == "valid").select("seq", "view_name", "file_id", "contract")
-    cols = rs.call.columns.select("contract", "column_no", "canonical", F.upper("type").alias("type_u"))
+    cols = rs.call.columns.select("contract", "column_no", "canonical", "type", F.upper("type").alias("type_u"))
     b = rs.call.bindings.select("file_id", "contract", "column_no", "position")
     h = rs.call.headers.select("file_id", "position", F.col("name").alias("source_name"))
     spark_type = F.create_map(*[x for k, t in SPARK_TYPES.items() for x in (F.lit(k), F.lit(t))])
@@ -169,6 +169,8 @@ def publish(rs: RunSet, wh: Warehouse, v: DataFrame, seq, stamp) -> None:
             sanitize_identifier(F.col("canonical")).alias("column_name"),
             F.element_at(spark_type, F.col("type_u")).alias("spark_type"),
             "source_name",
+            F.col("position").cast("int").alias("position"),
+            F.col("type").alias("contract_type"),
         )
     )
     wh.append("view_columns", described)

@@ -51,7 +51,7 @@ SCHEMAS = {
     ),
     "view_columns": (
         "seq bigint, view_name string, file_id bigint, column_no int, column_name string, "
-        "spark_type string, source_name string"
+        "spark_type string, source_name string, position int, contract_type string"
     ),
 }
 
@@ -181,18 +181,59 @@ class Warehouse:
         ).select("staging", "object_key", F.col("l.file_id").alias("file_id"))
         return self.read("raw").join(latest, ["staging", "object_key", "file_id"], "left_semi")
 
+    def view(self, view_name: str, strict_casts: bool = True) -> DataFrame:
+        """The current view published under ``view_name``, read lazily from
+        the raw records. A valid-zone view is typed and renamed to the
+        contract's columns (strict by default: reading a value that does not
+        cast raises); a quarantine view shows the raw records whole."""
+        from callgate.functions.casts import cast_text_to, strict
+
+        current = self.current_views().where(F.col("view_name") == view_name).first()
+        if current is None:
+            raise KeyError(view_name)
+        raw = self.read("raw").where(
+            (F.col("staging") == current["staging"])
+            & (F.col("object_key") == current["object_key"])
+            & (F.col("file_id") == current["file_id"])
+        )
+        if current["zone_kind"] == "invalid":
+            return raw.select("record_no", "header", "fields")
+        cols = (
+            self.read("view_columns")
+            .where((F.col("view_name") == view_name) & (F.col("seq") == current["seq"]))
+            .orderBy("column_no")
+            .collect()
+        )
+        out = []
+        for c in cols:
+            value = F.lit(None).cast(c["spark_type"]) if c["position"] is None else None
+            if value is None:
+                text = F.element_at(F.col("fields"), F.lit(c["position"]))
+                value = cast_text_to(text, c["contract_type"])
+                if strict_casts:
+                    value = strict(text, value, c["column_name"])
+            out.append(value.cast(c["spark_type"]).alias(c["column_name"]))
+        return raw.select(*out)
+
     def register_views(self) -> list[str]:
-        """Create or replace Spark catalog views over the raw records of the
-        current publications, on request (each costs one catalog call).
-        Returns the catalog names."""
+        """Register the current publications on request (each costs one
+        catalog call): quarantine views as catalog views over the raw
+        records, conformed views as session views of :meth:`view` (their
+        casts are not expressible as view SQL). Returns the names."""
         names = []
         for r in self.current_views().collect():
             zone, obj = r["view_name"].split(".", 1)
+            if r["zone_kind"] == "valid":
+                name = f"{catalog_name(zone)}__{catalog_name(obj)}"
+                self.view(r["view_name"]).createOrReplaceTempView(name)
+                names.append(name)
+                continue
             name = f"`{catalog_name(zone)}`.`{catalog_name(obj)}`"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog_name(zone)}` LOCATION '{self.path('zones')}/{catalog_name(zone)}'")
+            key = r["object_key"].replace("'", "''")
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {name} AS SELECT record_no, header, fields FROM parquet.`{self.path('raw')}` "
-                f"WHERE staging = '{r['staging']}' AND file_id = {r['file_id']} AND object_key = '{r['object_key'].replace(chr(39), chr(39) * 2)}'"
+                f"WHERE staging = '{r['staging']}' AND file_id = {r['file_id']} AND object_key = '{key}'"
             )
             names.append(name)
         return names

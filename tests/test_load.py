@@ -131,3 +131,14 @@ def test_preview_counts_actions(spark, call_dir):
     assert ops[:8] == ["create_schema"] * 4 + ["create_table", "create_view", "create_view", "insert_table_load"]
     assert "create_quarantine_view" in ops and "insert_quarantine_log" in ops
     assert [r["ordinal"] for r in actions] == list(range(1, len(actions) + 1))
+
+
+def test_published_views_read_typed_and_strict(spark, call_dir, tmp_path):
+    wh = q.Warehouse(spark, str(tmp_path / "views"))
+    rows = {r["file_id"]: r for r in q.data_call_load(spark, call_dir, warehouse=wh.root).collect()}
+    jan = wh.view("bronze." + rows[1]["object_name"], strict_casts=False).orderBy("customer_id").collect()
+    assert [tuple(r) for r in jan] == [("1", dt.date(2031, 1, 2), "a@x"), ("2", None, None)]
+    with pytest.raises(Exception):
+        wh.view("bronze." + rows[1]["object_name"]).collect()  # 2031-02-29 does not cast
+    names = wh.register_views()
+    assert any(n.startswith("bronze__customer_acme") for n in names)
