@@ -399,29 +399,31 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or shared_folder(spark, "warehouse"))
 
 
-def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, preview: bool | None = False) -> RunSet:
+def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, preview: bool | None = False,
+             max_files_per_entry: int = MAX_FILES_PER_ENTRY) -> RunSet:
     t = IntakeTables.read(spark, tables_dir)
     if run_id is None:
         run = last_run(t, preview=preview)
         runs = [run] if run is not None else []
     else:
         runs = schedule(t, manifest=None, include_preview=True, run_ids=[run_id])
-    return RunSet(t, runs)
+    return RunSet(t, runs, max_files_per_entry=max_files_per_entry)
 
 
-def _load_last_run(spark: SparkSession, tables_dir: str, run_id: int | None, warehouse: str | None):
-    rs = _one_run(spark, tables_dir, run_id)
+def _load_last_run(spark: SparkSession, tables_dir: str, run_id: int | None, warehouse: str | None,
+                   max_files_per_entry: int = MAX_FILES_PER_ENTRY):
+    rs = _one_run(spark, tables_dir, run_id, max_files_per_entry=max_files_per_entry)
     wh = _warehouse(spark, warehouse)
     return rs, wh, apply_runs(rs, wh)
 
 
 def data_call_load(spark: SparkSession, tables_dir: str, run_id: int | None = None,
-                   warehouse: str | None = None) -> DataFrame:
+                   warehouse: str | None = None, max_files_per_entry: int = MAX_FILES_PER_ENTRY) -> DataFrame:
     """Run one data-call load (default: the latest load of the main
     manifest): land, validate, publish or quarantine, and audit every
     attempt. A run with a bad manifest entry writes nothing and reports no
-    rows."""
-    _, _, v = _load_last_run(spark, tables_dir, run_id, warehouse)
+    rows; an entry may match at most ``max_files_per_entry`` files."""
+    _, _, v = _load_last_run(spark, tables_dir, run_id, warehouse, max_files_per_entry)
     return result_rows(v)
 
 
@@ -504,12 +506,21 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_summary_of(RunSet(t, schedule(t, manifest=None)))
 
 
-def manifest_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per manifest, the first entry that would abort a load over all current
-    files, and the check it fails."""
-    dc = _call(spark, tables_dir)
+def manifest_validation(spark: SparkSession, tables_dir: str, run_id: int | None = None,
+                        max_files_per_entry: int = MAX_FILES_PER_ENTRY) -> DataFrame:
+    """Per manifest, the first entry that would abort a load, and the check
+    it fails: over the files visible to run ``run_id``, or over all current
+    files by default."""
+    as_of = None
+    if run_id is not None:
+        t = IntakeTables.read(spark, tables_dir)
+        runs = schedule(t, manifest=None, include_preview=True, run_ids=[run_id])
+        as_of = runs[0]["run_at"] if runs else None
+    dc = _call(spark, tables_dir, as_of=as_of)
     entries = dc.all_entries
-    fails = first_entry_failures(entries, dc.files, dc.all_matches, dc.tables, (), MAX_FILES_PER_ENTRY, group=("manifest",))
+    fails = first_entry_failures(
+        entries, dc.files, dc.all_matches, dc.tables, (), max_files_per_entry, group=("manifest",)
+    )
     m = entries.select("manifest").distinct().join(fails, "manifest", "left")
     return m.select("manifest", F.col("error_kind").isNull().alias("ok"), "line_no", "error_kind", "message")
 

@@ -142,3 +142,12 @@ def test_published_views_read_typed_and_strict(spark, call_dir, tmp_path):
         wh.view("bronze." + rows[1]["object_name"]).collect()  # 2031-02-29 does not cast
     names = wh.register_views()
     assert any(n.startswith("bronze__customer_acme") for n in names)
+
+
+def test_entry_cap_aborts_run(spark, call_dir, tmp_path):
+    rows = q.data_call_load(spark, call_dir, warehouse=str(tmp_path / "cap"), max_files_per_entry=1).collect()
+    assert rows == []
+    checks = {r["manifest"]: r for r in q.manifest_validation(spark, call_dir, max_files_per_entry=1).collect()}
+    assert checks["call_main.csv"]["error_kind"] == "too_many_files" and checks["call_main.csv"]["line_no"] == 2
+    early = {r["manifest"]: r for r in q.manifest_validation(spark, call_dir, run_id=101).collect()}
+    assert early["call_main.csv"]["ok"] and early["call_bad.csv"]["error_kind"] == "outside_root"
