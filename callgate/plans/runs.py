@@ -2,10 +2,10 @@
 the verdicts of all its attempts, for many runs at once.
 
 A run sees, per path, the latest delivery not after its ``run_at``. Instead
-of recomputing that per run, every delivery gets the interval of runs in
-which it is current (from its own ``modified_at`` up to the next delivery of
-the same path) and is exploded onto those runs. The run schedule is a small
-control table; it is read once on the driver to turn times into run ranks.
+of recomputing that per run, each path's current delivery is found once per
+run interval (between consecutive runs) and carried forward onto the runs
+until a newer delivery takes over. The run schedule is a small control
+table; it is read once on the driver to turn times into run ranks.
 
 File-level work (parsing, header binding, validation) does not depend on the
 run and is done once per file; only matching, superseding and ordering carry
@@ -69,26 +69,34 @@ class RunSet:
 
     @cached_property
     def visible(self) -> DataFrame:
-        """(run_id, file) for every file current in each run."""
-        meta = self.tables.submitted_files.select("file_id", "root", "path", "modified_at", "length")
-        by_path = Window.partitionBy("path").orderBy("modified_at", "file_id")
+        """(run_id, file) for every file current in each run.
+
+        A delivery first becomes visible in the first run at or after its
+        ``modified_at``. Per (path, first run) only the latest delivery
+        matters, which a partial-then-final ``max`` finds however many times
+        a path is redelivered; the window that carries it forward to later
+        runs then sees at most one row per run and path."""
+        n = len(self.runs)
         run_ats = F.array(*[F.lit(r["run_at"]) for r in self.runs]) if self.runs else F.array().cast("array<timestamp>")
         run_ids = F.array(*[F.lit(r["run_id"]) for r in self.runs]) if self.runs else F.array().cast("array<bigint>")
-        n = len(self.runs)
-        nxt = F.lead("modified_at").over(by_path)
+        meta = self.tables.submitted_files.select("file_id", "root", "path", "modified_at", "length")
         first = F.size(F.filter(run_ats, lambda t: t < F.col("modified_at"))) + 1
-        last = F.when(F.col("_next").isNull(), F.lit(n)).otherwise(
-            F.size(F.filter(run_ats, lambda t: t < F.col("_next")))
+        per_rank = (
+            meta.withColumn("_first", first)
+            .where(F.col("_first") <= n)
+            .groupBy("path", "_first")
+            .agg(F.max(F.struct("modified_at", "file_id", "root", "length")).alias("m"))
         )
-        spans = meta.withColumn("_next", nxt).withColumn("_first", first).withColumn("_last", last)
-        return (
-            spans.where(F.col("_first") <= F.col("_last"))
-            .withColumn("run_rank", F.explode(F.sequence("_first", "_last")))
-            .select(
-                F.element_at(run_ids, F.col("run_rank")).alias("run_id"),
-                "file_id", "root", "path", "modified_at", "length",
-                file_name(F.col("path")).alias("file_name"),
-            )
+        by_path = Window.partitionBy("path").orderBy("_first")
+        spans = per_rank.withColumn("_last", F.coalesce(F.lead("_first").over(by_path) - 1, F.lit(n)))
+        return spans.withColumn("run_rank", F.explode(F.sequence("_first", "_last"))).select(
+            F.element_at(run_ids, F.col("run_rank")).alias("run_id"),
+            F.col("m.file_id").alias("file_id"),
+            F.col("m.root").alias("root"),
+            "path",
+            F.col("m.modified_at").alias("modified_at"),
+            F.col("m.length").alias("length"),
+            file_name(F.col("path")).alias("file_name"),
         )
 
     @cached_property

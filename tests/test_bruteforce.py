@@ -139,3 +139,23 @@ def test_overlaps_and_collisions_match_python(spark, small_tables, expected):
     want = {fid: sorted(lines) for fid, lines in per_file.items() if len(lines) > 1}
     got = {r["file_id"]: list(r["line_nos"]) for r in q.overlapping_matches(spark, small_tables).collect()}
     assert got == want
+
+
+def test_visible_files_per_run_match_python(spark, small_tables):
+    files = _rows(small_tables, "submitted_files")
+    runs = sorted(
+        (r for r in _rows(small_tables, "load_runs") if r["manifest"] == MAIN and not r["generate_sql"]),
+        key=lambda r: (r["run_at"], r["run_id"]),
+    )
+    want = set()
+    for run in runs:
+        latest = {}
+        for f in files:
+            if f["modified_at"] <= run["run_at"]:
+                k = (f["modified_at"], f["file_id"])
+                if f["path"] not in latest or k > latest[f["path"]][0]:
+                    latest[f["path"]] = (k, f["file_id"])
+        want |= {(run["run_id"], fid) for _, fid in latest.values()}
+    t = q.IntakeTables.read(spark, small_tables)
+    got = {(r["run_id"], r["file_id"]) for r in q.RunSet(t, q.schedule(t)).visible.collect()}
+    assert got == want
