@@ -273,7 +273,17 @@ class DataCall:
         contract targets ``table_name``: canonical columns typed and renamed,
         then lineage (submitter, file_id, path, record_no)."""
         wins = self.winning_valid().where(F.col("table_name") == table_name)
-        contracts = [r["contract"] for r in wins.select("contract").distinct().collect()]
+        # Contracts of the attempts that target the table (even when none is
+        # valid, so an empty result still has the contract's columns).
+        contracts = [
+            r["contract"]
+            for r in self.attempts.where(F.col("table_name") == table_name).select("contract").distinct().collect()
+        ] or [
+            r["contract"]
+            for r in self.contracts.where(F.col("table_name") == table_name).select("contract").collect()
+        ]
+        if not contracts:
+            raise ValueError(f"no contract targets table {table_name!r}")
         layout = self.contract_layout(contracts)
         wins = wins.join(self.positions(), ["file_id", "contract"], "left")
         parts = []
@@ -284,8 +294,6 @@ class DataCall:
                 ["submitter", "path", "positions"],
             )
             parts.append(recs.select(*conformed_columns(cols, strict_casts), "submitter", "file_id", "path", "record_no"))
-        if not parts:
-            return None
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p, allowMissingColumns=True)

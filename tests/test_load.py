@@ -151,3 +151,17 @@ def test_entry_cap_aborts_run(spark, call_dir, tmp_path):
     assert checks["call_main.csv"]["error_kind"] == "too_many_files" and checks["call_main.csv"]["line_no"] == 2
     early = {r["manifest"]: r for r in q.manifest_validation(spark, call_dir, run_id=101).collect()}
     assert early["call_main.csv"]["ok"] and early["call_bad.csv"]["error_kind"] == "outside_root"
+
+
+def test_conformed_union_of_table_without_valid_files_is_empty_and_typed(spark, tmp_path, call_dir):
+    import shutil
+
+    folder = tmp_path / "novalid"
+    shutil.copytree(call_dir, folder)
+    # Keep only the rejected first delivery of the customer files.
+    files = spark.read.parquet(f"{call_dir}/submitted_files.parquet").where("file_id = 2")
+    shutil.rmtree(folder / "submitted_files.parquet")
+    files.write.parquet(str(folder / "submitted_files.parquet"))
+    out = q.conformed_table_union(spark, str(folder), table_name="customer")
+    assert out.count() == 0
+    assert out.columns[:3] == ["customer_id", "signup_date", "email"]
