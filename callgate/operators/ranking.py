@@ -14,18 +14,21 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callgate.session import materialize
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add column ``name`` numbering rows 1..n in ``order`` (which must be a
     total order for the result to be deterministic)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
+    # Written once, so the ids the offsets are computed from are the ids
+    # numbered below, and nothing stays cached in the session.
+    ordered = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .persist()
     )
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
     size = max((r["_pid"] for r in counts), default=-1) + 1

@@ -1,9 +1,10 @@
 """Header checks against contracts.
 
-Everything here works on file-level frames (one row per header field, per
-contract column or per attempt), never on data records. Contract rules are a
-small control frame; Spark's size-checked broadcast planning (static
-estimate, then AQE's measured size) keeps the file-level side in place.
+Everything here works on file-level frames, never on data records. Each
+(file, contract) pair is checked in a single row: the file's header array and
+the contract's column array meet once in a join, and bindings, missing and
+unexpected columns and the messages are computed with array expressions over
+that row, so no header field or alias is exploded into a join or shuffle.
 """
 
 from __future__ import annotations
@@ -37,83 +38,108 @@ def type_checks(columns: DataFrame) -> DataFrame:
     )
 
 
-def bindings(pairs: DataFrame, headers: DataFrame, rules: DataFrame) -> DataFrame:
-    """Bind contract columns to header positions.
-
-    ``pairs`` holds (file_id, contract). For each pair and each contract
-    column with an allowed type, the first alias in ``accepts`` order whose
-    folded form equals a folded header name wins; its position is the first
-    header position with that folded name. Returns one row per bound column:
-    file_id, contract, column_no, canonical, alias, alias_rank, position."""
-    r = (
-        rules.where(F.col("allowed") & F.col("folded").isNotNull()).select(
-            "contract", "column_no", "canonical", "alias", "alias_rank", "folded"
-        )
-    )
-    h = headers.join(pairs, "file_id")
-    hits = h.join(r, ["contract", "folded"])
-    best = hits.groupBy("file_id", "contract", "column_no").agg(
-        F.min(F.struct("alias_rank", "position", "alias", "canonical")).alias("b")
-    )
-    return best.select(
-        "file_id", "contract", "column_no",
-        F.col("b.canonical").alias("canonical"),
-        F.col("b.alias").alias("alias"),
-        F.col("b.alias_rank").alias("alias_rank"),
-        F.col("b.position").alias("position"),
+def contract_specs(columns: DataFrame) -> DataFrame:
+    """One row per contract: its columns in order, each with its aliases
+    folded, and every folded alias of the contract (types allowed or not)."""
+    cols = columns.select(
+        "contract",
+        F.struct(
+            "column_no", "canonical", "type", "required", "allowed",
+            F.coalesce(F.col("accepts"), F.array().cast("array<string>")).alias("accepts"),
+            F.transform(F.coalesce(F.col("accepts"), F.array().cast("array<string>")), fold).alias("folded"),
+        ).alias("c"),
     )
+    spec = cols.groupBy("contract").agg(F.array_sort(F.collect_list("c")).alias("cols"))
+    return spec.withColumn("all_folded", F.flatten(F.transform("cols", lambda c: c["folded"])))
+
+
+def validate(pairs: DataFrame) -> DataFrame:
+    """Check each (file, contract) pair in a single row.
+
+    ``pairs`` holds ``header`` (the file's header names) and the contract's
+    ``cols`` and ``all_folded`` (from :func:`contract_specs`). Everything is
+    computed with array expressions over that row, so no header or alias is
+    exploded or shuffled:
+
+    ``bound``      per allowed column, the first alias in ``accepts`` order
+                   whose folded form is a folded header name, at the first
+                   header position with that name;
+    ``missing``    required allowed columns with nothing bound;
+    ``unexpected`` header fields matching no alias of any column;
+    ``errors``, ``error_message``  type errors and missing columns, '; '-joined
+                   in column order;
+    ``warning``    the unexpected names sorted by lower case, then code points.
+    """
+    folded_header = F.transform(F.col("header"), fold)
+    hfold = "_hfold"
+
+    def bind(c):
+        hit = F.array_position(F.transform(c["folded"], lambda a: F.array_contains(F.col(hfold), a)), True)
+        alias_rank = hit.cast("int")
+        return F.struct(
+            c["column_no"].alias("column_no"),
+            c["canonical"].alias("canonical"),
+            F.when(hit > 0, F.element_at(c["accepts"], alias_rank)).alias("alias"),
+            F.when(hit > 0, alias_rank).alias("alias_rank"),
+            F.when(hit > 0, F.array_position(F.col(hfold), F.element_at(c["folded"], alias_rank)).cast("int")).alias("position"),
+            c["required"].alias("required"),
+            c["allowed"].alias("allowed"),
+            c["accepts"].alias("accepts"),
+            c["type"].alias("type"),
+        )
 
-
-def missing_required(pairs: DataFrame, columns: DataFrame, bound: DataFrame) -> DataFrame:
-    """(file_id, contract, column_no, message) for required, allowed contract
-    columns that nothing in the header binds."""
-    req = (
-        columns.where(F.col("required") & F.col("allowed")).select("contract", "column_no", "canonical", "accepts")
-    )
-    wanted = pairs.join(req, "contract")
-    message = F.concat(
-        F.lit("Missing required column '"), F.col("canonical"), F.lit("' (looked for ["),
-        F.array_join(F.coalesce(F.col("accepts"), F.array().cast("array<string>")), ", "), F.lit("])"),
+    tried = F.transform(F.col("cols"), bind)
+    bound = F.filter(tried, lambda b: b["allowed"] & b["position"].isNotNull())
+    missing = F.transform(
+        F.filter(tried, lambda b: b["allowed"] & b["required"] & b["position"].isNull()),
+        lambda b: F.struct(
+            b["column_no"].alias("column_no"),
+            F.concat(
+                F.lit("Missing required column '"), b["canonical"], F.lit("' (looked for ["),
+                F.array_join(b["accepts"], ", "), F.lit("])"),
+            ).alias("message"),
+        ),
     )
-    return wanted.join(bound.select("file_id", "contract", "column_no"), ["file_id", "contract", "column_no"], "left_anti").select(
-        "file_id", "contract", "column_no", message.alias("message")
+    bad_types = F.transform(
+        F.filter(F.col("cols"), lambda c: ~c["allowed"]),
+        lambda c: F.struct(
+            c["column_no"].alias("column_no"),
+            F.concat(
+                F.lit("Unsupported column type '"), c["type"], F.lit("' for column '"), c["canonical"],
+                F.lit("'. Allowed types: " + ALLOWED_LIST_TEXT),
+            ).alias("message"),
+        ),
     )
-
-
-def unexpected_columns(pairs: DataFrame, headers: DataFrame, rules: DataFrame) -> DataFrame:
-    """(file_id, contract, position, name) for header fields whose folded
-    name equals no folded alias of any column of the contract."""
-    aliases = (rules.where(F.col("folded").isNotNull()).select("contract", "folded").distinct())
-    h = headers.join(pairs, "file_id")
-    extra = h.join(aliases, ["contract", "folded"], "left_anti")
-    return extra.select(
-        "file_id", "contract", "position",
-        F.coalesce(trim_unicode(F.col("name")), F.lit("")).alias("name"),
-    )
-
-
-def error_rollup(pairs: DataFrame, type_errors: DataFrame, missing: DataFrame) -> DataFrame:
-    """(file_id, contract, errors, error_message): type errors of the contract
-    and missing required columns, joined by '; ' in column order."""
-    bad_types = (type_errors.where(~F.col("allowed")).select("contract", "column_no", "message"))
-    all_errors = pairs.join(bad_types, "contract").unionByName(missing)
-    return all_errors.groupBy("file_id", "contract").agg(
-        F.count(F.lit(1)).cast("int").alias("errors"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("column_no", "message"))), lambda x: x["message"]),
-            "; ",
-        ).alias("error_message"),
+    all_errors = F.array_sort(F.concat(bad_types, missing))
+    positions = F.sequence(F.lit(1), F.greatest(F.size(F.col("header")), F.lit(1)))
+    unexpected = F.filter(
+        F.transform(
+            F.arrays_zip(positions.alias("position"), F.col("header").alias("name"), F.col(hfold).alias("folded")),
+            lambda h: F.struct(
+                h["position"].cast("int").alias("position"),
+                F.coalesce(trim_unicode(h["name"]), F.lit("")).alias("name"),
+                (h["folded"].isNull() | ~F.array_contains(F.col("all_folded"), h["folded"])).alias("extra"),
+                (h["position"].cast("int") <= F.size(F.col("header"))).alias("in_header"),
+            ),
+        ),
+        lambda h: h["extra"] & h["in_header"],
     )
-
-
-def warning_rollup(unexpected: DataFrame) -> DataFrame:
-    """(file_id, contract, warning) naming the unexpected columns sorted by
-    lower-case form, then by code points."""
-    names = F.array_sort(F.collect_list(F.struct(F.lower("name").alias("k"), F.col("name").alias("n"))))
-    return unexpected.groupBy("file_id", "contract").agg(
-        F.concat(
-            F.lit("Ignoring unexpected columns: ["),
-            F.array_join(F.transform(names, lambda x: x["n"]), ", "),
-            F.lit("]"),
-        ).alias("warning")
+    names = F.array_sort(F.transform("_unexpected", lambda h: F.struct(F.lower(h["name"]).alias("k"), h["name"].alias("n"))))
+    return (
+        pairs.withColumn("header", F.coalesce(F.col("header"), F.array().cast("array<string>")))
+        .withColumn(hfold, folded_header)
+        .withColumn("bound", bound)
+        .withColumn("missing", missing)
+        .withColumn("_unexpected", unexpected)
+        .withColumn("_errors", all_errors)
+        .select(
+            "*",
+            F.size("_errors").cast("int").alias("errors"),
+            F.when(F.size("_errors") > 0, F.array_join(F.transform("_errors", lambda e: e["message"]), "; ")).alias("error_message"),
+            F.when(F.size("_unexpected") > 0, F.concat(
+                F.lit("Ignoring unexpected columns: ["), F.array_join(F.transform(names, lambda x: x["n"]), ", "), F.lit("]"),
+            )).alias("warning"),
+            F.transform("_unexpected", lambda h: F.struct(h["position"].alias("position"), h["name"].alias("name"))).alias("unexpected"),
+        )
+        .drop(hfold, "_errors", "_unexpected")
     )

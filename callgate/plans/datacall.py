@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +116,6 @@ class DataCall:
         never shuffle then. When few files are needed, their ids are also
         pushed into the content scan, so Parquet row-group statistics skip
         the bytes of other deliveries."""
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
         n = files.count()
         content = self.tables.submitted_files.select("file_id", "content")
         if n <= PUSHED_ID_LIMIT:
@@ -133,7 +131,7 @@ class DataCall:
         readable_kind = self.attempted_files.where(F.col("format").isNotNull() & (F.col("length") > 0)).select(
             "file_id", "format"
         )
-        return scan_summaries(self.with_content(readable_kind)).persist(StorageLevel.MEMORY_AND_DISK)
+        return scan_summaries(self.with_content(readable_kind))
 
     @cached_property
     def health(self) -> DataFrame:
@@ -166,37 +164,68 @@ class DataCall:
     @cached_property
     def pairs(self) -> DataFrame:
         """Distinct (file_id, contract) of readable attempts."""
-        return self.readable_attempts.select("file_id", "contract").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        return self.readable_attempts.select("file_id", "contract").distinct()
 
     @cached_property
     def headers(self) -> DataFrame:
         return validation.header_rows(
             self.health.where(F.col("readable")).select("file_id", "header")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
 
     @cached_property
     def type_checks(self) -> DataFrame:
         return validation.type_checks(self.columns)
 
+    @cached_property
+    def specs(self) -> DataFrame:
+        return validation.contract_specs(self.columns)
+
+    @cached_property
+    def checks(self) -> DataFrame:
+        """Validation of every readable (file, contract) pair, one row each."""
+        p = (
+            self.pairs.join(self.health.select("file_id", "header"), "file_id")
+            .join(self.specs, "contract", "left")
+            .withColumn("cols", F.coalesce(F.col("cols"), F.array().cast(self.specs.schema["cols"].dataType)))
+            .withColumn("all_folded", F.coalesce(F.col("all_folded"), F.array().cast("array<string>")))
+        )
+        return self._keep(
+            validation.validate(p).select(
+                "file_id", "contract", "bound", "missing", "unexpected", "errors", "error_message", "warning"
+            )
+        )
+
     @cached_property
     def bindings(self) -> DataFrame:
-        return self._keep(validation.bindings(self.pairs, self.headers, self.rules))
+        """One row per bound contract column of each readable pair."""
+        return self.checks.select("file_id", "contract", F.explode("bound").alias("b")).select(
+            "file_id", "contract",
+            F.col("b.column_no").alias("column_no"),
+            F.col("b.canonical").alias("canonical"),
+            F.col("b.alias").alias("alias"),
+            F.col("b.alias_rank").alias("alias_rank"),
+            F.col("b.position").alias("position"),
+        )
 
     @cached_property
     def missing(self) -> DataFrame:
-        return validation.missing_required(self.pairs, self.columns, self.bindings)
+        return self.checks.select("file_id", "contract", F.explode("missing").alias("m")).select(
+            "file_id", "contract", F.col("m.column_no").alias("column_no"), F.col("m.message").alias("message")
+        )
 
     @cached_property
     def unexpected(self) -> DataFrame:
-        return validation.unexpected_columns(self.pairs, self.headers, self.rules)
+        return self.checks.select("file_id", "contract", F.explode("unexpected").alias("u")).select(
+            "file_id", "contract", F.col("u.position").alias("position"), F.col("u.name").alias("name")
+        )
 
     @cached_property
     def errors(self) -> DataFrame:
-        return validation.error_rollup(self.pairs, self.type_checks, self.missing)
+        return self.checks.where(F.col("errors") > 0).select("file_id", "contract", "errors", "error_message")
 
     @cached_property
     def warnings(self) -> DataFrame:
-        return validation.warning_rollup(self.unexpected)
+        return self.checks.where(F.col("warning").isNotNull()).select("file_id", "contract", "warning")
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -174,6 +174,7 @@ def publish(rs: RunSet, wh: Warehouse, v: DataFrame, seq, stamp) -> None:
         )
     )
     wh.append("view_columns", described)
+    events.unpersist()
 
 
 def result_rows(v: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,9 +106,7 @@ class RunSet:
 
     @cached_property
     def raw_matches(self) -> DataFrame:
-        return discovery.match_files(self.entries, self.visible, keys=("run_id",)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return materialize(discovery.match_files(self.entries, self.visible, keys=("run_id",)))
 
     @cached_property
     def entry_failures(self) -> DataFrame:
@@ -131,7 +128,7 @@ class RunSet:
             kind.alias("error_kind"),
             "line_no",
             "message",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ).transform(materialize)
 
     @cached_property
     def call(self) -> DataCall:

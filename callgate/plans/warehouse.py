@@ -129,7 +129,8 @@ class Warehouse:
                     f"CREATE DATABASE IF NOT EXISTS `{catalog_name(r['name'])}` "
                     f"LOCATION '{self.path('zones')}/{catalog_name(r['name'])}'"
                 )
-        return new.select("kind", "name")
+        new.unpersist()
+        return self.spark.createDataFrame([(r["kind"], r["name"]) for r in created], "kind string, name string")
 
     # ---------------------------------------------------- derived views
     def table_load(self) -> DataFrame:

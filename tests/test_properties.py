@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from callgate.operators import validation
-from callgate.sources.tables import contract_columns, contract_rules
+from callgate.sources.tables import contract_columns
 
 CONTRACT = [
     ("order_id", ["order_id", "Order ID"], "BIGINT", True),
@@ -49,12 +49,13 @@ def test_header_shape_does_not_change_validation(spark, variants):
         drops[fid] = drop
         headers_rows.append((fid, names))
     summaries = spark.createDataFrame(headers_rows, "file_id bigint, header array<string>")
-    headers = validation.header_rows(summaries)
-    pairs = summaries.select("file_id", F.lit("c.yaml").alias("contract"))
-    rules = contract_rules(contracts)
-    bound = validation.bindings(pairs, headers, rules)
-    missing = validation.missing_required(pairs, contract_columns(contracts), bound)
-    extra = validation.unexpected_columns(pairs, headers, rules)
+    pairs = summaries.withColumn("contract", F.lit("c.yaml")).join(
+        validation.contract_specs(contract_columns(contracts)), "contract"
+    )
+    checks = validation.validate(pairs)
+    bound = checks.select("file_id", F.explode("bound").alias("b")).select("file_id", "b.column_no", "b.alias")
+    missing = checks.select("file_id", F.explode("missing").alias("m")).select("file_id", "m.column_no")
+    extra = checks.select("file_id", F.explode("unexpected").alias("u")).select("file_id", "u.name")
 
     got_bound = {}
     for r in bound.collect():
