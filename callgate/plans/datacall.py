@@ -282,11 +282,11 @@ class DataCall:
 
     def positions(self) -> DataFrame:
         """(file_id, contract, positions map<column_no, position>) of bound
-        columns, one row per readable pair."""
-        b = self.bindings.groupBy("file_id", "contract").agg(
-            F.map_from_entries(F.collect_list(F.struct("column_no", "position"))).alias("positions")
+        columns, one row per readable pair, read off its checks row."""
+        return self.checks.select(
+            "file_id", "contract",
+            F.map_from_entries(F.transform("bound", lambda b: F.struct(b["column_no"], b["position"]))).alias("positions"),
         )
-        return self.pairs.join(b, ["file_id", "contract"], "left")
 
     def winning_valid(self) -> DataFrame:
         """Valid attempts that are not superseded."""
@@ -331,12 +331,15 @@ class DataCall:
     def bound_values(self, attempts: DataFrame) -> DataFrame:
         """One row per (record, bound column) of ``attempts``: file_id,
         line_no, column_no, canonical, type (upper-cased) and raw text."""
-        b = self.bindings.join(
-            self.columns.select("contract", "column_no", F.upper("type").alias("type")),
-            ["contract", "column_no"],
-        )
-        bound = b.groupBy("file_id", "contract").agg(
-            F.collect_list(F.struct("column_no", "canonical", "type", "position")).alias("bound")
+        bound = self.checks.select(
+            "file_id", "contract",
+            F.transform(
+                "bound",
+                lambda b: F.struct(
+                    b["column_no"].alias("column_no"), b["canonical"].alias("canonical"),
+                    F.upper(b["type"]).alias("type"), b["position"].alias("position"),
+                ),
+            ).alias("bound"),
         )
         a = attempts.join(bound, ["file_id", "contract"])
         recs = self.records(a, ["line_no", "bound"])
