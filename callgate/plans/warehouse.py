@@ -11,6 +11,7 @@ job that dies part-way leaves no partial rows behind:
 ``raw``         landed text records, partitioned by staging zone
 ``views``       publish and drop events of valid and quarantine views
 ``view_columns`` the column description of each published valid view
+``deliveries``  deliveries seen by the intake stream, with their batch
 
 The current state (an object's raw rows, its one published view, the load
 ledger with row counts) is derived from these logs by reading them, which is
@@ -49,6 +50,7 @@ SCHEMAS = {
         "object_name string, object_key string, file_id bigint, line_no int, contract string, "
         "published_at timestamp_ntz"
     ),
+    "deliveries": "file_id bigint, root string, path string, modified_at timestamp, length bigint, batch_id bigint",
     "view_columns": (
         "seq bigint, view_name string, file_id bigint, column_no int, column_name string, "
         "spark_type string, source_name string, position int, contract_type string"
