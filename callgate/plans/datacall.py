@@ -232,11 +232,8 @@ class DataCall:
         """One row per attempt: status ('valid', 'quarantined', 'failed'),
         load_error, error_message, warning, row_count and superseded."""
         h = self.health.select("file_id", "readable", "record_count", "zero_bytes", "ragged_records", "corrupt_archive")
-        a = (
-            self.attempts.join(h, "file_id", "left")
-            .join(self.errors, ["file_id", "contract"], "left")
-            .join(self.warnings, ["file_id", "contract"], "left")
-        )
+        checks = self.checks.select("file_id", "contract", "errors", "error_message", "warning")
+        a = self.attempts.join(h, "file_id", "left").join(checks, ["file_id", "contract"], "left")
         readable = F.coalesce(F.col("readable"), F.lit(False))
         unreadable_error = (
             F.when(F.col("zero_bytes"), F.lit("Malformed file: zero bytes"))
