@@ -165,3 +165,31 @@ def test_conformed_union_of_table_without_valid_files_is_empty_and_typed(spark,
     out = q.conformed_table_union(spark, str(folder), table_name="customer")
     assert out.count() == 0
     assert out.columns[:3] == ["customer_id", "signup_date", "email"]
+
+
+def test_failed_reload_keeps_earlier_data_and_view(spark, call_dir, tmp_path):
+    import shutil
+
+    folder = tmp_path / "badreload"
+    shutil.copytree(call_dir, folder)
+    files = spark.read.parquet(f"{call_dir}/submitted_files.parquet")
+    # A broken redelivery of the January file, between the two runs.
+    broken = b"customer_id,signup_date,email\n9\n"
+    extra = spark.createDataFrame(
+        [(7, "acme", "acme/in/customer_jan.csv", dt.datetime(2031, 2, 20), len(broken), bytearray(broken))],
+        files.schema,
+    )
+    shutil.rmtree(folder / "submitted_files.parquet")
+    files.unionByName(extra).write.parquet(str(folder / "submitted_files.parquet"))
+
+    wh = q.Warehouse(spark, str(tmp_path / "wh-badreload"))
+    replay = q.scheduled_reloads(spark, str(folder), warehouse=wh.root).collect()
+    second = {r["file_id"]: r for r in replay if r["run_id"] == 102}
+    assert second[7]["status"] == "failed"
+    obj = second[7]["object_name"]
+    raw = wh.current_raw().where(F.col("object_name") == obj).collect()
+    assert {r["file_id"] for r in raw} == {1} and len(raw) == 2
+    views = {r["object_name"]: r for r in wh.current_views().collect()}
+    assert views[obj]["zone_kind"] == "valid" and views[obj]["file_id"] == 1
+    failed = {r["file_path"] for r in wh.failed_loads().collect()}
+    assert "acme/in/customer_jan.csv" in failed
