@@ -3,6 +3,9 @@
 import io
 import zipfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from callgate.sources.parse import parse_delimited, parse_file, parse_xlsx, sniff_delimiter
 
 
@@ -79,3 +82,29 @@ def test_xlsx_1904_dates_and_corrupt_archive():
     assert out.records[0][2] == "2034-01-02"
     broken = _workbook()[:200]
     assert parse_xlsx(broken, keep_records=True).corrupt
+
+
+_cell = st.text(alphabet=st.sampled_from(list('ab ,;"\t\r\né€1') + [" "]), max_size=6)
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.integers(min_value=1, max_value=4).flatmap(
+        lambda n: st.tuples(st.just(n), st.lists(st.lists(_cell, min_size=n, max_size=n), max_size=6))
+    ),
+    st.sampled_from([",", "\t"]),
+)
+def test_delimited_round_trip(table, delimiter):
+    import csv as _csv
+
+    n, rows = table
+    header = [f"c{i}" for i in range(n)]
+    buf = io.StringIO()
+    writer = _csv.writer(buf, delimiter=delimiter, quoting=_csv.QUOTE_MINIMAL, lineterminator="\r\n")
+    writer.writerow(header)
+    writer.writerows(rows)
+    data = buf.getvalue().encode("utf-8")
+    out = parse_delimited(data, None if delimiter == "," else "\t", keep_records=True)
+    assert out.header == header
+    assert out.ragged == 0
+    assert out.records == [[v if v != "" else None for v in r] for r in rows]
