@@ -218,13 +218,17 @@ class Warehouse:
             out.append(value.cast(c["spark_type"]).alias(c["column_name"]))
         return raw.select(*out)
 
-    def register_views(self) -> list[str]:
-        """Register the current publications on request (each costs one
-        catalog call): quarantine views as catalog views over the raw
-        records, conformed views as session views of :meth:`view` (their
-        casts are not expressible as view SQL). Returns the names."""
+    def register_views(self, view_names: list[str] | None = None) -> list[str]:
+        """Register current publications on request (each costs one catalog
+        call, so pass ``view_names`` to register only the views needed):
+        quarantine views as catalog views over the raw records, conformed
+        views as session views of :meth:`view` (their casts are not
+        expressible as view SQL). Returns the names."""
+        views = self.current_views()
+        if view_names is not None:
+            views = views.where(F.col("view_name").isin(list(view_names)))
         names = []
-        for r in self.current_views().collect():
+        for r in views.collect():
             zone, obj = r["view_name"].split(".", 1)
             if r["zone_kind"] == "valid":
                 name = f"{catalog_name(zone)}__{catalog_name(obj)}"
