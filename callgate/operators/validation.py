@@ -29,8 +29,8 @@ def header_rows(summaries: DataFrame) -> DataFrame:
 def type_checks(columns: DataFrame) -> DataFrame:
     """Per contract column: is the type allowed, and the error message if not."""
     message = F.concat(
-        F.lit("Unsupported column type '"), F.col("type"), F.lit("' for column '"),
-        F.col("canonical"), F.lit("'. Allowed types: " + ALLOWED_LIST_TEXT),
+        F.lit("Unsupported column type '"), F.coalesce(F.col("type"), F.lit("")), F.lit("' for column '"),
+        F.coalesce(F.col("canonical"), F.lit("")), F.lit("'. Allowed types: " + ALLOWED_LIST_TEXT),
     )
     return columns.select(
         "contract", "column_no", "canonical", "type", "allowed",
@@ -105,7 +105,8 @@ def validate(pairs: DataFrame) -> DataFrame:
         lambda c: F.struct(
             c["column_no"].alias("column_no"),
             F.concat(
-                F.lit("Unsupported column type '"), c["type"], F.lit("' for column '"), c["canonical"],
+                F.lit("Unsupported column type '"), F.coalesce(c["type"], F.lit("")), F.lit("' for column '"),
+                F.coalesce(c["canonical"], F.lit("")),
                 F.lit("'. Allowed types: " + ALLOWED_LIST_TEXT),
             ).alias("message"),
         ),

@@ -90,7 +90,7 @@ def contract_columns(table_contracts: DataFrame) -> DataFrame:
         F.col("col.type").alias("type"),
         F.coalesce(F.col("col.required"), F.lit(False)).alias("required"),
         F.col("col.accepts").alias("accepts"),
-        F.upper(F.col("col.type")).isin(ALLOWED_TYPES).alias("allowed"),
+        F.coalesce(F.upper(F.col("col.type")).isin(ALLOWED_TYPES), F.lit(False)).alias("allowed"),
     )
 
 
