@@ -159,3 +159,31 @@ def test_visible_files_per_run_match_python(spark, small_tables):
     t = q.IntakeTables.read(spark, small_tables)
     got = {(r["run_id"], r["file_id"]) for r in q.RunSet(t, q.schedule(t)).visible.collect()}
     assert got == want
+
+
+def test_alias_resolution_matches_python(spark, small_tables, expected):
+    attempts, _ = expected
+    contracts = {c["contract"]: c for c in _rows(small_tables, "table_contracts")}
+    want = set()
+    for e, f in attempts:
+        name = f["path"].rsplit("/", 1)[-1]
+        ext = ("." + name.rsplit(".", 1)[-1]).lower() if "." in name else ""
+        fmt = {".csv": "csv", ".tsv": "tsv", ".xlsx": "xlsx"}.get(ext)
+        if fmt is None or f["length"] == 0:
+            continue
+        parsed = parse_file(f["content"], fmt, keep_records=False)
+        if parsed.ragged or parsed.corrupt:
+            continue
+        folded = [_fold(h) for h in (parsed.header or [])]
+        for no, col in enumerate(contracts[_trim(e["contract"])]["columns"], start=1):
+            if col["type"].upper() not in ALLOWED_TYPES:
+                continue
+            for alias in col["accepts"] or []:
+                if _fold(alias) in folded:
+                    want.add((e["line_no"], f["file_id"], no, alias, folded.index(_fold(alias)) + 1))
+                    break
+    got = {
+        (r["line_no"], r["file_id"], r["column_no"], r["alias"], r["position"])
+        for r in q.alias_resolution(spark, small_tables).collect()
+    }
+    assert got == want
