@@ -187,3 +187,24 @@ def test_alias_resolution_matches_python(spark, small_tables, expected):
         for r in q.alias_resolution(spark, small_tables).collect()
     }
     assert got == want
+
+
+def test_unexpected_columns_match_python(spark, small_tables, expected):
+    attempts, _ = expected
+    contracts = {c["contract"]: c for c in _rows(small_tables, "table_contracts")}
+    want = set()
+    for e, f in attempts:
+        name = f["path"].rsplit("/", 1)[-1]
+        ext = ("." + name.rsplit(".", 1)[-1]).lower() if "." in name else ""
+        fmt = {".csv": "csv", ".tsv": "tsv", ".xlsx": "xlsx"}.get(ext)
+        if fmt is None or f["length"] == 0:
+            continue
+        parsed = parse_file(f["content"], fmt, keep_records=False)
+        if parsed.ragged or parsed.corrupt:
+            continue
+        aliases = {_fold(a) for col in contracts[_trim(e["contract"])]["columns"] for a in (col["accepts"] or [])}
+        for pos, h in enumerate(parsed.header or [], start=1):
+            if h is None or _fold(h) not in aliases:
+                want.add((e["line_no"], f["file_id"], pos, (h or "").strip()))
+    got = {(r["line_no"], r["file_id"], r["position"], r["name"]) for r in q.unexpected_columns(spark, small_tables).collect()}
+    assert got == want
