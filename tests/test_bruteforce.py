@@ -208,3 +208,27 @@ def test_unexpected_columns_match_python(spark, small_tables, expected):
                 want.add((e["line_no"], f["file_id"], pos, (h or "").strip()))
     got = {(r["line_no"], r["file_id"], r["position"], r["name"]) for r in q.unexpected_columns(spark, small_tables).collect()}
     assert got == want
+
+
+def test_object_names_match_python(spark, small_tables, expected):
+    import hashlib
+
+    import regex
+
+    def sanitize(s):
+        if not s:
+            return "_"
+        out = regex.sub(r"[^\p{L}\p{Nd}_]", "_", s)
+        return "_" + out if regex.match(r"^\p{Nd}", out) else out
+
+    attempts, _ = expected
+    contracts = {c["contract"]: c for c in _rows(small_tables, "table_contracts")}
+    want = set()
+    for e, f in attempts:
+        name = f["path"].rsplit("/", 1)[-1]
+        stem = name[: name.rfind(".")] if "." in name else name
+        digest = hashlib.sha256(stem.encode("utf-8")).hexdigest()[:8]
+        table = contracts[_trim(e["contract"])]["table_name"]
+        want.add((e["line_no"], f["file_id"], f"{sanitize(table)}_{sanitize(_trim(e['submitter']))}_{digest}"))
+    got = {(r["line_no"], r["file_id"], r["object_name"]) for r in q.object_names(spark, small_tables).collect()}
+    assert got == want
