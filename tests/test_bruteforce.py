@@ -232,3 +232,15 @@ def test_object_names_match_python(spark, small_tables, expected):
         want.add((e["line_no"], f["file_id"], f"{sanitize(table)}_{sanitize(_trim(e['submitter']))}_{digest}"))
     got = {(r["line_no"], r["file_id"], r["object_name"]) for r in q.object_names(spark, small_tables).collect()}
     assert got == want
+
+
+def test_match_guard_matches_python(spark, small_tables, expected):
+    attempts, _ = expected
+    lines = {(r["manifest"], r["line_no"]): r for r in _rows(small_tables, "manifest_rows")}
+    inside = [ln for (m, ln), r in lines.items() if m == MAIN and _resolve(_trim(r["source_folder"])) is not None]
+    counts = defaultdict(int)
+    for e, _f in attempts:
+        counts[e["line_no"]] += 1
+    want = {(ln, counts[ln], "no_files" if counts[ln] == 0 else "ok") for ln in inside}
+    got = {(r["line_no"], r["matches"], r["status"]) for r in q.match_guard(spark, small_tables).collect()}
+    assert got == want
