@@ -162,25 +162,35 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES):
         yield BenchmarkBlock([(r["id"], r["text"]) for r in rows])
 
 
+def _search_udf(shared):
+    """The search of one broadcast block, added to what earlier blocks found."""
+
+    def search(texts: pa.Array, found: pa.Array) -> pa.Array:
+        before = found.to_pylist()
+        n_words, spans, matches = shared.value.search(texts.to_pylist(), [f and f["spans"] for f in before])
+        for now, f in zip(matches, before):
+            now += [tuple(m.values()) for m in (f["matches"] if f else ())]
+        hits = [sum(end - start for start, end in s) for s in spans]
+        return pa.StructArray.from_arrays(
+            [pa.array(n_words, pa.int64()), pa.array(hits, pa.int64()), _structs(spans, SPAN), _structs(matches, MATCH)],
+            ["n_words", "n_hit", "spans", "matches"],
+        )
+
+    return F.arrow_udf(search, FOUND)
+
+
+def _structs(rows: list[list[tuple]], kind: pa.StructType) -> pa.Array:
+    names = [field.name for field in kind]
+    return pa.array([[dict(zip(names, row)) for row in of] for of in rows], pa.list_(kind))
+
+
 def with_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(row, found): each row of ``docs`` whole, with n_words, n_hit, the hit
     spans and the longest match of each benchmark item in its text."""
     frame = docs.select(packed(docs).alias("row"), text_of(docs).alias("text"), F.lit(None).cast(FOUND).alias("found"))
     for block in benchmark_blocks(benchmark, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def search(texts: pa.Array, found: pa.Array, shared=shared) -> pa.Array:
-            before = found.to_pylist()
-            n_words, spans, matches = shared.value.search(texts.to_pylist(), [f and f["spans"] for f in before])
-            for now, f in zip(matches, before):
-                now += [tuple(m.values()) for m in (f["matches"] if f else ())]
-            hits = [sum(end - start for start, end in s) for s in spans]
-            return pa.StructArray.from_arrays(
-                [pa.array(n_words, pa.int64()), pa.array(hits, pa.int64()), pa.array(spans, pa.list_(SPAN)), pa.array(matches, pa.list_(MATCH))],
-                ["n_words", "n_hit", "spans", "matches"],
-            )
-
-        frame = frame.withColumn("found", F.arrow_udf(search, FOUND)("text", "found"))
+        frame = frame.withColumn("found", _search_udf(shared)("text", "found"))
     return frame.select("row", "found")
 
 
