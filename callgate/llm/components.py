@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node reachable. Each round takes the smallest label among a node's
     neighbours and then the label of that label, so long chains need few rounds;
     every round is written out, which cuts the lineage."""
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = materialize(both.filter("a != b").distinct())
+    ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")
+    links = materialize(links.filter("a != b").select(ends).select("link.*").distinct())
     labels = materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("component")))
     while True:
         near = links.join(labels, links["b"] == labels["node"]).select(links["a"].alias("node"), "component")

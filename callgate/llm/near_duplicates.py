@@ -8,9 +8,8 @@ that could be similar enough; survivors are verified on their token sets.
 Spark spreads the search. A set's tokens are also dealt into more parts than two
 similar sets can differ in, so that similar sets agree on at least one part, and
 documents meet where a part is equal. There each is first compared with the
-smallest member of its meeting only; copies of one text, however many, are then
-linked in a star. The R-tree looks for the partners of those that this leaves
-unlinked. Large meetings are split into blocks. No link is lost: similarity is
+smallest member of its meeting only; variants of one text, however many, are then
+linked in a star. The R-tree looks for links between the components that remain. Large meetings are split into blocks. No link is lost: similarity is
 exact, and components need no pair whose ends are linked already.
 
 Sets that are equal are one class from the start, so copies cost one row each.
@@ -209,14 +208,15 @@ class CountTree:
 def _tree_search(similarity: int) -> Callable:
     def search(meeting: pa.Table) -> pa.Table:
         counts = np.frombuffer(b"".join(meeting.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
-        classes, asks = meeting.column("class").to_numpy(), meeting.column("asks").to_numpy().astype(bool)
+        classes, labels = meeting.column("class").to_numpy(), meeting.column("label").to_numpy()
+        asks = meeting.column("asks").to_numpy(zero_copy_only=False)
         listed = np.flatnonzero(meeting.column("listed").to_numpy().astype(bool))
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         if len(listed):
             tree = CountTree(counts[listed])
             for i in np.flatnonzero(asks):
-                found = classes[listed[tree.partners(counts[i], similarity)]]
-                found = found[found != classes[i]]
+                found = listed[tree.partners(counts[i], similarity)]
+                found = classes[found[labels[found] != labels[i]]]
                 a.append(np.minimum(found, classes[i]))
                 b.append(np.maximum(found, classes[i]))
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
@@ -224,8 +224,8 @@ def _tree_search(similarity: int) -> Callable:
     return search
 
 
-def similarity_links(docs: DataFrame, described: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """(a, b): links between classes of equal token sets that join all similar ones."""
+def similar_components(docs: DataFrame, described: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """(node, component) of the classes of equal token sets that have a similar one."""
     met = described.select("class", F.explode("points").alias("point"))
     meetings = met.groupBy("point").agg(F.min("class").alias("first"), F.max("class").alias("last")).filter("first != last")
     members = materialize(met.join(meetings.select("point", "first"), "point").distinct())
@@ -234,23 +234,28 @@ def similarity_links(docs: DataFrame, described: DataFrame, shingle: int, simila
     star = members.filter("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
     links = materialize(_verified(star, sets, similarity))
 
-    # Members that are not linked to the first of their meeting search for
-    # partners among all its members. Large meetings are listed in blocks, and
-    # those who search ask every block.
-    linked = links.select(F.col("a").alias("first"), F.col("b").alias("class"), F.lit(True).alias("linked"))
-    seated = members.join(linked, ["first", "class"], "left").withColumn("asks", F.col("linked").isNull() & (F.col("class") != F.col("first")))
-    open_meetings = seated.groupBy("point").agg(F.count(F.lit(1)).alias("n"), F.max("asks").alias("any_asks")).filter("any_asks and n > 2")
-    seated = seated.join(open_meetings.select("point", "n"), "point")
-    counts = described.select("class", "counts").dropDuplicates(["class"])
+    components = connected_components(links)
+
+    # Where a meeting still holds several components, the members outside the
+    # first one's component search for partners in other components. Large
+    # meetings are listed in blocks, and those who search ask every block.
+    label = components.select("node", "component")
+    seated = members.join(label, F.col("class") == F.col("node"), "left").withColumn("label", F.coalesce("component", "class"))
+    open_meetings = (
+        seated.groupBy("point")
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by("label", "class").alias("first_label"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .filter("low != high and n > 2")
+    )
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     home = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    seated = seated.withColumn("home", home).withColumn(
-        "block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home")))
-    )
-    seated = seated.select("point", "block", "class", "asks", (F.col("block") == F.col("home")).alias("listed")).join(counts, "class")
+    seated = seated.join(open_meetings, "point").withColumn("home", home).withColumn("asks", F.col("label") != F.col("first_label"))
+    seated = seated.withColumn("block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
+    seated = seated.select("point", "block", "class", "label", "asks", (F.col("block") == F.col("home")).alias("listed"))
+    counts = described.select(F.col("class").alias("of"), "counts").dropDuplicates(["of"])
+    seated = seated.join(counts, F.col("class") == F.col("of")).drop("of")
     candidates = seated.groupBy("point", "block").applyInArrow(_tree_search(similarity), "a long, b long").distinct()
-    more = _verified(candidates.join(links, ["a", "b"], "left_anti"), sets, similarity)
-    return links.union(more)
+    more = materialize(_verified(candidates.join(links, ["a", "b"], "left_anti"), sets, similarity))
+    return components if more.isEmpty() else connected_components(links.union(more))
 
 
 def _grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
@@ -263,7 +268,7 @@ def _grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
             f"doc_id {ids}, text_hash long, size long, class long, counts binary, points array<bigint>",
         )
     )
-    components = connected_components(similarity_links(docs, described, shingle, similarity))
+    components = similar_components(docs, described, shingle, similarity)
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     classes = described.filter("size > 0").groupBy("class").agg(F.min(row).alias("head"))
     classes = classes.join(components, F.col("class") == F.col("node"), "left").select(
