@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from callgate.llm.components import connected_components
 from callgate.llm.documents import LOWER_ASCII, packed, read_table, text_of, unpacked
@@ -38,6 +39,7 @@ SIMILARITY = 80  # per cent
 GROUPS = 32
 STEP = 1.5  # sets of sizes within this factor are dealt into equally many parts
 BLOCK = 20_000
+REMEMBERED_CLASSES = 1_000_000
 FANOUT = 16
 
 
@@ -109,30 +111,46 @@ def meeting_points(tokens: np.ndarray, similarity: int) -> np.ndarray:
     return np.concatenate(points) if points else np.zeros(0, np.uint64)
 
 
-def _described(shingle: int, similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _described(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
-            sizes, classes, counts, points, ends = [], [], [], [], [0]
+            sizes, classes, counts = [], [], []
             for text in batch.column("text").to_pylist():
                 tokens = token_set(text, shingle, numbers)
                 sizes.append(len(tokens))
                 classes.append(class_of(tokens))
                 counts.append(np.bincount((tokens % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
-                points.append(meeting_points(tokens, similarity))
-                ends.append(ends[-1] + len(points[-1]))
-            flat = np.concatenate(points).view(np.int64) if points else np.zeros(0, np.int64)
             yield pa.record_batch(
-                [
-                    batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(counts, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                ],
-                ["doc_id", "text_hash", "size", "class", "counts", "points"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(counts, pa.binary())],
+                ["doc_id", "text_hash", "size", "class", "counts"],
             )
 
     return describe
 
 
+def _meeting(shingle: int, similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(point, class) for each part of each class, once per task: of a text with
+    many copies no more than one row per task meets anyone."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, seen = WordNumbers(), set()
+        for batch in batches:
+            points, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for text in batch.column("text").to_pylist():
+                tokens = token_set(text, shingle, numbers)
+                one = class_of(tokens)
+                if one not in seen:
+                    if len(seen) >= REMEMBERED_CLASSES:
+                        seen.clear()
+                    seen.add(one)
+                    points.append(meeting_points(tokens, similarity))
+                    classes.append(np.full(len(points[-1]), one))
+            yield pa.record_batch([pa.array(np.concatenate(points).view(np.int64)), pa.array(np.concatenate(classes))], ["point", "class"])
+
+    return meet
+
+
 def class_of(tokens: np.ndarray) -> int:
     """A 64-bit number of a token set."""
     return int(mixed(np.array([mixed(tokens + np.uint64(77)).sum(dtype=np.uint64) + np.uint64(len(tokens))], np.uint64)).view(np.int64)[0])
@@ -226,9 +244,10 @@ def _tree_search(similarity: int) -> Callable:
 
 def similar_components(docs: DataFrame, described: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """(node, component) of the classes of equal token sets that have a similar one."""
-    met = described.select("class", F.explode("points").alias("point"))
-    meetings = met.groupBy("point").agg(F.min("class").alias("first"), F.max("class").alias("last")).filter("first != last")
-    members = materialize(met.join(meetings.select("point", "first"), "point").distinct())
+    met = docs.select(text_of(docs).alias("text")).mapInArrow(_meeting(shingle, similarity), "point long, class long")
+    here = Window.partitionBy("point")
+    met = met.select("point", "class", F.min("class").over(here).alias("first"), F.max("class").over(here).alias("last"))
+    members = materialize(met.filter("first != last").select("point", "class", "first").distinct())
     sets = _sets(docs, described, members.select("class").distinct(), shingle)
     sets = materialize(sets.dropDuplicates(["class"]))
     star = members.filter("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
@@ -264,8 +283,7 @@ def _grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
     ids = docs.schema["doc_id"].dataType.simpleString()
     described = materialize(
         docs.select(docs["doc_id"], F.xxhash64(text_of(docs)).alias("text_hash"), text_of(docs).alias("text")).mapInArrow(
-            _described(shingle, similarity),
-            f"doc_id {ids}, text_hash long, size long, class long, counts binary, points array<bigint>",
+            _described(shingle), f"doc_id {ids}, text_hash long, size long, class long, counts binary"
         )
     )
     components = similar_components(docs, described, shingle, similarity)
