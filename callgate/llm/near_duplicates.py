@@ -174,8 +174,26 @@ def _sets(docs: DataFrame, described: DataFrame, wanted: DataFrame, shingle: int
     return texts.select("text").mapInArrow(tokens, "class long, tokens binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose token sets are similar."""
+def _bounded(pairs: DataFrame, counts: DataFrame, similarity: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose summed count minima allow enough overlap."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for c in ("left", "right"))
+            most = np.minimum(left, right).sum(axis=1)
+            keep = (100 + similarity) * most >= similarity * (left.sum(axis=1) + right.sum(axis=1))
+            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
+
+    right = counts.select(F.col("of").alias("b"), F.col("counts").alias("right"))
+    left = counts.select(F.col("of").alias("a"), F.col("counts").alias("left"))
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(possible, "a long, b long")
+
+
+def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose token sets are similar. Only texts of classes
+    in ``pairs`` are fetched."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = materialize(_sets(docs, described, wanted, shingle).dropDuplicates(["class"]))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,10 +266,10 @@ def similar_components(docs: DataFrame, described: DataFrame, shingle: int, simi
     here = Window.partitionBy("point")
     met = met.select("point", "class", F.min("class").over(here).alias("first"), F.max("class").over(here).alias("last"))
     members = materialize(met.filter("first != last").select("point", "class", "first").distinct())
-    sets = _sets(docs, described, members.select("class").distinct(), shingle)
-    sets = materialize(sets.dropDuplicates(["class"]))
+    counts = materialize(described.join(members.select("class").distinct(), "class", "left_semi").select(F.col("class").alias("of"), "counts").dropDuplicates(["of"]))
     star = members.filter("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
-    links = materialize(_verified(star, sets, similarity))
+    star = materialize(_bounded(star, counts, similarity))
+    links = materialize(_verified(docs, described, star, shingle, similarity))
 
     components = connected_components(links)
 
@@ -270,10 +288,12 @@ def similar_components(docs: DataFrame, described: DataFrame, shingle: int, simi
     seated = seated.join(open_meetings, "point").withColumn("home", home).withColumn("asks", F.col("label") != F.col("first_label"))
     seated = seated.withColumn("block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
     seated = seated.select("point", "block", "class", "label", "asks", (F.col("block") == F.col("home")).alias("listed"))
-    counts = described.select(F.col("class").alias("of"), "counts").dropDuplicates(["of"])
     seated = seated.join(counts, F.col("class") == F.col("of")).drop("of")
     candidates = seated.groupBy("point", "block").applyInArrow(_tree_search(similarity), "a long, b long").distinct()
-    more = materialize(_verified(candidates.join(links, ["a", "b"], "left_anti"), sets, similarity))
+    candidates = materialize(candidates.join(star, ["a", "b"], "left_anti"))
+    if candidates.isEmpty():
+        return components
+    more = materialize(_verified(docs, described, candidates, shingle, similarity))
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
