@@ -31,8 +31,9 @@ def _strip(raw: Column) -> Column:
 # Decimal digits with single '_' between digits, an optional fraction and an
 # optional exponent.
 _DIGITS = r"[0-9]+(?:_[0-9]+)*"
-_NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?$"
-_HEX = r"^([+-]?)0[xX]([0-9a-fA-F]{1,16})$"
+_NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?\z"
+_HEX = r"^([+-]?)0[xX]0*([0-9a-fA-F]{0,32})\z"
+_TWO_64 = "18446744073709551616"
 
 
 def _integer_value(raw: Column) -> Column:
@@ -41,8 +42,12 @@ def _integer_value(raw: Column) -> Column:
     text = _strip(raw)
     decimal = F.when(text.rlike(_NUMBER), F.regexp_replace(text, "_", "").try_cast("decimal(38,0)"))
     hex_sign = F.regexp_extract(text, _HEX, 1)
-    hex_value = F.conv(F.regexp_extract(text, _HEX, 2), 16, 10).try_cast("decimal(38,0)")
-    hexadecimal = F.when(text.rlike(_HEX), F.when(hex_sign == "-", -hex_value).otherwise(hex_value))
+    digits = F.lpad(F.regexp_extract(text, _HEX, 2), 32, "0")
+    high, low = (F.conv(F.substring(digits, at, 16), 16, 10).try_cast("decimal(38,0)") for at in (1, 17))
+    hex_value = F.when(high == 0, low).otherwise(
+        F.try_add(F.try_multiply(high.try_cast("decimal(20,0)"), F.lit(_TWO_64).cast("decimal(20,0)")), low).try_cast("decimal(38,0)")
+    )
+    hexadecimal = F.when(text.rlike(_HEX) & text.rlike("[xX][0-9a-fA-F]"), F.when(hex_sign == "-", -hex_value).otherwise(hex_value))
     return F.coalesce(decimal, hexadecimal)
 
 
@@ -55,8 +60,8 @@ def cast_integer(raw: Column, type_name: str) -> Column:
     return F.when(v.between(F.lit(str(lo)).cast("decimal(38,0)"), F.lit(str(hi)).cast("decimal(38,0)")), v)
 
 
-_FLOAT = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?$"
-_FLOAT_SPECIAL = r"(?i)^([+-]?)(inf|infinity|nan)$"
+_FLOAT = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?\z"
+_FLOAT_SPECIAL = r"(?i)^([+-]?)(inf|infinity|nan)\z"
 
 
 def cast_double(raw: Column) -> Column:
@@ -76,11 +81,14 @@ def cast_double(raw: Column) -> Column:
 
 
 def cast_float(raw: Column) -> Column:
-    """As :func:`cast_double`, rounded to single precision."""
-    return cast_double(raw).cast("float")
+    """As :func:`cast_double`, in single precision. Numbers are read from the text
+    at once, since going through a double would round twice."""
+    text = _strip(raw)
+    number = F.regexp_replace(text, "_", "").try_cast("float")
+    return F.when(text.rlike(_FLOAT), number).otherwise(cast_double(raw).cast("float"))
 
 
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def cast_decimal(raw: Column) -> Column:
@@ -100,7 +108,7 @@ def cast_boolean(raw: Column) -> Column:
     return F.when(low.isin(_TRUE), F.lit(True)).when(low.isin(_FALSE), F.lit(False))
 
 
-_DATE = rf"^{_SPACE}([0-9]{{4}})([-/. ])([0-9]{{1,2}})\2([0-9]{{1,2}}){_SPACE}$"
+_DATE = rf"^{_SPACE}([0-9]{{4}})([-/. ])([0-9]{{1,2}})\2([0-9]{{1,2}}){_SPACE}\z"
 
 
 def _iso_date(y: Column, m: Column, d: Column) -> Column:
@@ -116,7 +124,7 @@ def cast_date(raw: Column) -> Column:
     return F.when(raw.rlike(_DATE), _iso_date(y, m, d).try_cast("date"))
 
 
-_TIME = rf"^{_SPACE}([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})(?:\.([0-9]{{1,6}}))?{_SPACE}$"
+_TIME = rf"^{_SPACE}([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})(?:\.([0-9]{{1,6}}))?{_SPACE}\z"
 
 
 def _time_text(h: Column, mi: Column, s: Column, frac: Column) -> Column:
@@ -139,7 +147,7 @@ _TIMESTAMP = (
     rf"^{_SPACE}([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})"
     r"(?:[ T]([0-9]{1,2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,9}))?)?"
     r"[ ]?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
-    rf"{_SPACE}$"
+    rf"{_SPACE}\z"
 )
 
 
@@ -197,7 +205,7 @@ def cast_timestamptz(raw: Column) -> Column:
 _UNIT = r"(year|month|day|hour|minute|second)s?"
 _PART = rf"([+-]?[0-9]+)[ ]+{_UNIT}"
 _CLOCK = r"([+-]?)([0-9]+):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?"
-_INTERVAL = rf"(?i)^{_SPACE}(?:{_PART}[ ]*)*(?:{_CLOCK})?{_SPACE}$"
+_INTERVAL = rf"(?i)^{_SPACE}(?:{_PART}[ ]*)*(?:{_CLOCK})?{_SPACE}\z"
 _MICROS_PER = {"hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
 
 
@@ -209,13 +217,17 @@ def cast_interval(raw: Column) -> Column:
     units = F.regexp_extract_all(low, F.lit(_PART), 2)
     pairs = F.arrays_zip(amounts.alias("n"), units.alias("u"))
 
+    # Sums are exact decimals; what does not fit the result type is NULL.
+    wide = "decimal(38,0)"
+
     def total(unit_factor):
         return F.aggregate(
             pairs,
-            F.lit(0).cast("long"),
-            lambda acc, p: acc + F.coalesce(unit_factor(p["u"]) * p["n"].cast("long"), F.lit(0).cast("long")),
+            F.lit(0).cast(wide),
+            lambda acc, p: (acc + F.coalesce(unit_factor(p["u"]).cast("decimal(12,0)") * p["n"].try_cast("decimal(18,0)"), F.lit(0))).cast(wide),
         )
 
+    in_range = F.forall(amounts, lambda n: n.try_cast("decimal(18,0)").isNotNull())
     months = total(lambda u: F.when(u == "year", 12).when(u == "month", 1))
     days = total(lambda u: F.when(u == "day", 1))
     part_micros = total(
@@ -223,32 +235,33 @@ def cast_interval(raw: Column) -> Column:
         .when(u == "minute", F.lit(_MICROS_PER["minute"]))
         .when(u == "second", F.lit(_MICROS_PER["second"]))
     )
-    clock = F.regexp_extract(low, rf"{_CLOCK}{_SPACE}$", 0)
+    clock = F.regexp_extract(low, rf"{_CLOCK}{_SPACE}\z", 0)
     c_sign = F.regexp_extract(clock, _CLOCK, 1)
-    c_h, c_m, c_s, c_f = (F.regexp_extract(clock, _CLOCK, i).cast("long") for i in (2, 3, 4, 5))
-    c_frac = F.substring(F.rpad(F.regexp_extract(clock, _CLOCK, 5), 6, "0"), 1, 6).cast("long")
-    clock_micros = (c_h * 3_600_000_000 + c_m * 60_000_000 + c_s * 1_000_000 + c_frac)
+    c_h, c_m, c_s, c_f = (F.regexp_extract(clock, _CLOCK, i).try_cast("decimal(18,0)") for i in (2, 3, 4, 5))
+    c_frac = F.substring(F.rpad(F.regexp_extract(clock, _CLOCK, 5), 6, "0"), 1, 6).try_cast("long")
+    clock_micros = (c_h * F.lit(3_600_000_000) + c_m * 60_000_000 + c_s * 1_000_000 + c_frac).cast(wide)
     clock_micros = F.when(clock == "", F.lit(0)).otherwise(
         F.when(c_sign == "-", -clock_micros).otherwise(clock_micros)
     )
     has_content = (F.size(amounts) > 0) | (clock != "")
     value = F.struct(
-        months.cast("int").alias("months"),
-        days.cast("int").alias("days"),
-        (part_micros + clock_micros).alias("micros"),
+        months.try_cast("int").alias("months"),
+        days.try_cast("int").alias("days"),
+        (part_micros + clock_micros).try_cast("bigint").alias("micros"),
     )
+    fits = in_range & value["months"].isNotNull() & value["days"].isNotNull() & value["micros"].isNotNull()
     ok = raw.rlike(_INTERVAL) & has_content & ((clock == "") | (c_m < 60) & (c_s < 60))
-    return F.when(ok, value).cast(INTERVAL_TYPE)
+    return F.when(ok & fits, value).cast(INTERVAL_TYPE)
 
 
-_UUID_PLAIN = r"^[0-9a-fA-F]{32}$"
-_UUID_HYPHEN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+_UUID_PLAIN = r"^[0-9a-fA-F]{32}\z"
+_UUID_HYPHEN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def cast_uuid(raw: Column) -> Column:
     """32 hex digits, plain or 8-4-4-4-12, optionally in braces; returned in
     lower-case hyphenated form."""
-    inner = F.when(raw.rlike(r"^\{.*\}$"), F.regexp_extract(raw, r"^\{(.*)\}$", 1)).otherwise(raw)
+    inner = F.when(raw.rlike(r"^\{.*\}\z"), F.regexp_extract(raw, r"^\{(.*)\}\z", 1)).otherwise(raw)
     ok = inner.rlike(_UUID_PLAIN) | inner.rlike(_UUID_HYPHEN)
     hexes = F.lower(F.regexp_replace(inner, "-", ""))
     pretty = F.concat_ws(
@@ -269,7 +282,7 @@ def _json_valid(texts: pd.Series) -> pd.Series:
         if t is None:
             return None
         try:
-            json.loads(t, parse_constant=_reject_constant)
+            json.loads(t, parse_constant=_reject_constant, parse_int=str)
             return True
         except (ValueError, RecursionError):
             return False
@@ -284,7 +297,7 @@ def cast_json(raw: Column) -> Column:
 
 
 # ASCII characters other than '\', or '\x' followed by two hex digits.
-_BINARY_OK = r"^(?:[\x00-\x5B\x5D-\x7F]|\\x[0-9a-fA-F]{2})*$"
+_BINARY_OK = r"^(?:[\x00-\x5B\x5D-\x7F]|\\x[0-9a-fA-F]{2})*\z"
 
 
 def cast_binary(raw: Column) -> Column:

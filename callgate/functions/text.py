@@ -62,7 +62,7 @@ def glob_regex(pattern: Column) -> Column:
     of characters, '?' exactly one, everything else literal."""
     quoted = F.concat(F.lit(r"\Q"), F.regexp_replace(pattern, r"\\E", r"\\E\\\\E\\Q"), F.lit(r"\E"))
     star = F.regexp_replace(quoted, r"\*", r"\\E.*\\Q")
-    return F.concat(F.lit("(?s)^"), F.regexp_replace(star, r"\?", r"\\E.\\Q"), F.lit("$"))
+    return F.concat(F.lit("(?s)^"), F.regexp_replace(star, r"\?", r"\\E.\\Q"), F.lit(r"\z"))
 
 
 def resolve_folder(folder: Column) -> Column:

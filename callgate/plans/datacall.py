@@ -355,6 +355,10 @@ def conformed_columns(cols: list, strict_casts: bool) -> list[Column]:
     for c in cols:
         raw = F.try_element_at(F.col("fields"), F.try_element_at(F.col("positions"), F.lit(c["column_no"])))
         name = sanitized_name(c["canonical"])
+        if (c["type"] or "").upper() not in SPARK_TYPES:
+            # No file conforms to a contract with such a type.
+            out.append(F.lit(None).cast("string").alias(name))
+            continue
         value = cast_text_to(raw, c["type"])
         if strict_casts:
             value = strict(raw, value, name)

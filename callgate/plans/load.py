@@ -46,6 +46,8 @@ def _stop(step: str, stop_after: str | None) -> None:
 def apply_runs(rs: RunSet, wh: Warehouse, stop_after: str | None = None) -> DataFrame:
     """Apply every completed run of ``rs`` to ``wh``; returns their attempts."""
     v = rs.verdicts
+    if rs.outcomes.where(F.col("outcome") == "completed").isEmpty():
+        return v  # aborted runs write nothing
     base = wh.next_seq()
     load_id = uuid.uuid4().hex
     seq = (F.lit(base) + F.col("run_rank")).cast("long")
@@ -56,9 +58,12 @@ def apply_runs(rs: RunSet, wh: Warehouse, stop_after: str | None = None) -> Data
     wh.ensure_objects(zone_rows(v, runs), base)
     _stop("setup", stop_after)
 
-    # 2. attempt rows, written before any file is read
+    # 2. attempt rows, written before any record is landed
     finished = wh.read("ledger").where(F.col("event") == "finished").select("run_id", "line_no", "file_id").distinct()
-    todo = materialize(v.join(finished, ["run_id", "line_no", "file_id"], "left_anti"))
+    # An attempt on an unreadable file ends with its first row.
+    begun = wh.read("ledger").select("run_id", "line_no", "file_id", F.lit(True).alias("begun")).distinct()
+    todo = v.join(finished, ["run_id", "line_no", "file_id"], "left_anti").join(begun, ["run_id", "line_no", "file_id"], "left")
+    todo = materialize(todo.where((F.col("status") != "failed") | F.col("begun").isNull()).drop("begun"))
     wh.append(
         "ledger",
         todo.select(

@@ -40,6 +40,14 @@ def _call(spark: SparkSession, tables_dir: str, **kw) -> DataCall:
     return DataCall(IntakeTables.read(spark, tables_dir), **kw)
 
 
+def _last_load(spark: SparkSession, tables_dir: str) -> DataCall:
+    """The main data call as its latest load saw it: later deliveries wait for
+    the next run. Without any load there is nothing to wait for."""
+    tables = IntakeTables.read(spark, tables_dir)
+    run = last_run(tables)
+    return DataCall(tables, as_of=run["run_at"] if run else None)
+
+
 # ---------------------------------------------------------------- manifests
 def manifest_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest lines as ordered entries, fields trimmed of Unicode white space."""
@@ -302,14 +310,15 @@ def canonical_projection(spark: SparkSession, tables_dir: str, contract: str = "
 
 
 def conformed_table_union(spark: SparkSession, tables_dir: str, table_name: str = "orders") -> DataFrame:
-    """All conforming files of a contract table, typed, with lineage."""
-    return _call(spark, tables_dir).conformed(table_name)
+    """All files of a contract table that conformed in the latest load, typed,
+    with lineage."""
+    return _last_load(spark, tables_dir).conformed(table_name)
 
 
 def conformed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order count and exact revenue by submitter and order year over the
     orders files that meet their contract."""
-    rows = _call(spark, tables_dir).conformed("orders")
+    rows = _last_load(spark, tables_dir).conformed("orders")
     return rows.groupBy("submitter", F.year("order_date").alias("order_year")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total").cast("decimal(38,3)").alias("revenue"),
@@ -318,7 +327,7 @@ def conformed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uncastable_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per winning valid file and bound column: values the strict read rejects."""
-    dc = _call(spark, tables_dir)
+    dc = _last_load(spark, tables_dir)
     vals = dc.bound_values(dc.winning_valid()).where(F.col("raw").isNotNull())
     bad = cast_ok(vals).where(~F.col("ok"))
     return bad.groupBy("file_id", "column_no", "canonical", "type").agg(

@@ -85,12 +85,21 @@ def sniff_delimiter(text: str) -> str:
     return best if counts[best] > 0 else ","
 
 
+_LONE_CR = re.compile(r"\r(?!\n)")
+
+
 def parse_delimited(content: bytes, delimiter: str | None, keep_records: bool) -> ParsedFile:
     """Parse CSV/TSV bytes. ``delimiter=None`` sniffs it from the header."""
     text, replaced = decode_text(content)
     if delimiter is None:
         delimiter = sniff_delimiter(text)
     out = ParsedFile(replaced=replaced, delimiter=delimiter)
+    # Only LF and CRLF end a record, but the reader also stops at a lone CR, so a
+    # character that the text does not hold stands in for it meanwhile.
+    stand_in = None
+    if _LONE_CR.search(text):
+        stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+        text = _LONE_CR.sub(stand_in, text)
     reader = csv.reader(
         io.StringIO(text, newline=""),
         delimiter=delimiter,
@@ -103,6 +112,8 @@ def parse_delimited(content: bytes, delimiter: str | None, keep_records: bool) -
         for row in reader:
             if not row:
                 continue
+            if stand_in:
+                row = [v.replace(stand_in, "\r") for v in row]
             if width is None:
                 out.header = row
                 width = len(row)
@@ -148,7 +159,9 @@ def _is_date_code(code: str) -> bool:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a string item: its own and that of its runs, without the
+    phonetic guides beside them."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.findall(path, _NS))
 
 
 def format_number(value: float) -> str:
@@ -159,20 +172,19 @@ def format_number(value: float) -> str:
 
 
 def parse_xlsx(content: bytes, keep_records: bool) -> ParsedFile:
-    """Decode the first sheet of a workbook; a broken archive is corrupt."""
+    """Decode the first sheet of a workbook. Whatever goes wrong while decoding
+    one file makes that file corrupt and nothing else."""
     out = ParsedFile()
     try:
         rows = list(_xlsx_rows(content))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, EOFError, OSError):
+    except Exception:
         out.corrupt = True
         return out
-    if not rows:
-        out.header = []
-        return out
-    head = rows[0]
+    # The header is sheet row 1; a sheet that starts further down has none.
+    head = rows.pop(0)[1] if rows and rows[0][0] == 1 else {}
     width = max((i + 1 for i, v in head.items() if v is not None), default=0)
     out.header = [head.get(i) for i in range(width)]
-    for cells in rows[1:]:
+    for _, cells in rows:
         out.record_count += 1
         if keep_records:
             out.records.append([cells.get(i) for i in range(width)])
@@ -215,7 +227,9 @@ def _xlsx_rows(content: bytes):
     data = sheet.find("m:sheetData", _NS)
     if data is None:
         return
+    number = 0
     for row in data.findall("m:row", _NS):
+        number = int(row.get("r", number + 1))
         cells: dict[int, str | None] = {}
         nxt = 0
         for c in row.findall("m:c", _NS):
@@ -237,13 +251,13 @@ def _xlsx_rows(content: bytes):
             elif kind in ("str", "e", "d"):
                 text = v.text
             else:
-                number = float(v.text)
+                value = float(v.text)
                 if int(c.get("s", "0")) in date_styles:
-                    text = (epoch + _dt.timedelta(days=int(number // 1))).isoformat()
+                    text = (epoch + _dt.timedelta(days=int(value // 1))).isoformat()
                 else:
-                    text = format_number(number)
+                    text = format_number(value)
             cells[col] = text if text != "" else None
-        yield cells
+        yield number, cells
 
 
 def parse_file(content: bytes | None, fmt: str | None, keep_records: bool) -> ParsedFile:

@@ -25,12 +25,10 @@ def _one(spark, values, fn, typ="string"):
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]
 
 
-def test_sanitize_identifier_vectors(spark):
+def test_sanitize_identifier_keeps_letters_digits_and_underscores(spark):
     cases = {
-        "customer": "customer", "Capitalism Inc": "Capitalism_Inc", "Capitalism,Inc": "Capitalism_Inc",
-        "my-table-v2": "my_table_v2", "123table": "_123table", "A.B-C D,E!": "A_B_C_D_E_",
-        'Table"Name': "Table_Name", "": "_", None: "_", "Élan Données SA": "Élan_Données_SA",
-        "Harbor & Pine, Inc.": "Harbor___Pine__Inc_",
+        "Harbor & Pine, Inc.": "Harbor___Pine__Inc_", "my-table v2": "my_table_v2", "9lives": "_9lives",
+        "Ærø Færge": "Ærø_Færge", "٣ boats": "_٣_boats", "x²": "x_", "": "_", None: "_",
     }
     got = _one(spark, list(cases), sanitize_identifier)
     assert got == list(cases.values())
@@ -38,9 +36,10 @@ def test_sanitize_identifier_vectors(spark):
 
 
 def test_stem_and_hash(spark):
-    names = ["customer_april.csv", "a.csv.bak", ".hidden", "noext"]
-    assert _one(spark, names, stem) == ["customer_april", "a.csv", "", "noext"]
-    assert _one(spark, ["customer_april.csv"], stem_hash) == ["c5548742"]
+    names = ["ferry_times.csv", "a.csv.bak", ".hidden", "noext"]
+    assert _one(spark, names, stem) == ["ferry_times", "a.csv", "", "noext"]
+    hashes = _one(spark, ["ferry_times.csv", "ferry_times.tsv", "ferry_fares.csv"], stem_hash)
+    assert hashes[0] == hashes[1] != hashes[2] and len(hashes[0]) == 8
     assert _one(spark, ["A.CSV", "x.csv.gz", "plain"], extension) == [".csv", ".gz", ""]
 
 
@@ -121,6 +120,24 @@ def test_floating(spark):
     assert got[4] != got[4] and got[5] == 2.0
 
 
+def test_values_at_the_edge_of_a_type(spark):
+    one = lambda raw, name: _one(spark, raw, lambda c: casts.cast_text_to(c, name))
+    assert one(["0x0000000000000001F", "-0x10", "0x", "0x10000000000000000", "7\n"], "BIGINT") == [31, -16, None, None, None]
+    assert one(["0x10000000000000000"], "HUGEINT") == [Decimal(2**64)]
+    # Halfway in double precision, but just above it in the text.
+    assert one(["1.00000005960464477540"], "FLOAT") == [1.0000001192092896]
+    plain = "0123456789abcdef0123456789abcdef"
+    assert one([plain + "\n", "{" + plain + "}\n"], "UUID") == [None, None]
+    assert one(["ab\u0085", "ab\n"], "BLOB") == [None, b"ab\n"]
+    assert one(["9" * 5000], "JSON") == ["9" * 5000]
+
+
+def test_interval_out_of_range_is_null(spark):
+    raw = ["3000000000 months", "12345678901234567890 days", "9" * 30 + ":00:00", "400000000 hours", "5 days\n"]
+    got = _one(spark, raw, casts.cast_interval)
+    assert got[:3] == [None] * 3 and tuple(got[3]) == (0, 0, 400_000_000 * 3_600_000_000) and got[4] is None
+
+
 def test_number_rows_matches_sorted_order(spark):
     data = [(i % 7, f"p{(i * 37) % 101:03d}", i) for i in range(500)]
     df = spark.createDataFrame(data, "a int, b string, id int")

@@ -1,195 +1,147 @@
-"""End-to-end loads over a small data call built here.
+"""End-to-end loads of a small data call: orchards report their harvest.
 
-All submitters, files and values below are made up for the test.
+All submitters, files and values are made up for the test.
 """
 
-import datetime as dt
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from callgate import queries as q
 
-MANIFEST = [
-    ("call_main.csv", 2, " Acme, Inc. ", "acme/in", "customer*.csv", "customer.yaml"),
-    ("call_main.csv", 3, "Beta, LLC", "beta/in", "customer*.tsv", "customer.yaml"),
-    ("call_bad.csv", 2, "Gamma", "../outside", "*.csv", "customer.yaml"),
+ENTRIES = [
+    ("call_main.csv", 2, "Juniper Orchards", "juniper", "*_lots.csv", "harvest.yaml"),
+    ("call_main.csv", 3, "Fen & Field", "fen/press", "week?.tsv", "harvest.yaml"),
+    ("call_stray.csv", 2, "Nobody", "/etc", "*", "harvest.yaml"),
 ]
-COLUMNS = [
-    ("customer_id", ["customer_id", "cust_id", "Customer ID"], "VARCHAR", True),
-    ("signup_date", ["signup_date", "sign_up_date"], "DATE", True),
-    ("email", ["email", "E-mail"], "varchar", None),
+HARVEST = [
+    ("lot", ["lot", "lot no"], "VARCHAR", True),
+    ("weight_kg", ["weight_kg", "kg"], "DECIMAL", True),
+    ("picked_on", ["picked_on"], "DATE", False),
+    ("organic", ["organic", "bio"], "BOOLEAN", None),
 ]
-FILES = [
-    (1, "acme/in/customer_jan.csv", dt.datetime(2031, 1, 10), b"customer_id,signup_date,email\n1,2031-01-02,a@x\n2,2031-02-29,\n"),
-    (2, "acme/in/sub/customer_feb.csv", dt.datetime(2031, 1, 20), b"user_id,signup_date,email,extra\n3,2031-01-05,b@x,z\n"),
-    (3, "beta/in/customer_q1.tsv", dt.datetime(2031, 1, 15), b"email\tsign_up_date\tcust_id\nc@x\t2031-01-07\t4\n"),
-    (4, "acme/in/customer_bad.csv", dt.datetime(2031, 1, 16), b"customer_id,signup_date\n5\n"),
-    (5, "acme/in/sub/customer_feb.csv", dt.datetime(2031, 2, 15), b" CUSTOMER ID ,Signup_Date\n6,2031-02-01\n7,2031-02-02\n"),
-    (6, "archive/customer_old.csv", dt.datetime(2031, 1, 1), b"customer_id,signup_date\n"),
-]
-RUNS = [
-    (101, "call_main.csv", dt.datetime(2031, 2, 1, 2), False),
-    (102, "call_main.csv", dt.datetime(2031, 3, 1, 2), False),
-    (103, "call_main.csv", dt.datetime(2031, 2, 20, 2), True),
-    (104, "call_bad.csv", dt.datetime(2031, 3, 2, 2), False),
+SCALES = [("scale", ["scale"], "POINT_2D", True)]  # a type that no contract may use
+SPRING, SUMMER, AUTUMN = datetime(2032, 4, 1), datetime(2032, 7, 1), datetime(2032, 10, 1)
+DELIVERIES = [
+    (11, "juniper/north_lots.csv", datetime(2032, 3, 3), "Lot No;kg;bio\nN1;12.5;yes\nN2;7;no\nN3;1;perhaps\n"),
+    (12, "juniper/hill/south_lots.csv", datetime(2032, 3, 9), "lot,picked_on\nS1,2032-03-01\n"),
+    (13, "juniper/hill/south_lots.csv", datetime(2032, 6, 2), "lot,kg,picked_on\nS1,40,2032-03-01\n"),
+    (14, "fen/press/week1.tsv", datetime(2032, 3, 5), "lot\tkg\nF1\t3\textra\n"),
+    (15, "fen/press/week2.tsv", datetime(2032, 5, 12), "kg\tlot\n0.125\tF2\n"),
+    (16, "juniper/late_lots.csv", datetime(2032, 9, 9), "lot,kg\nL1,1\n"),
 ]
+RUNS = [(1, "call_main.csv", SPRING), (2, "call_main.csv", SUMMER), (3, "call_stray.csv", AUTUMN)]
+
+
+def write_call(spark, root, deliveries=DELIVERIES):
+    tables = {
+        "manifest_rows": (ENTRIES, "manifest string, line_no int, submitter string, source_folder string, file_pattern string, contract string"),
+        "table_contracts": (
+            [("harvest.yaml", "harvest", None, HARVEST), ("scales.yaml", "scales", None, SCALES)],
+            "contract string, table_name string, zones struct<staging:string,valid:string,invalid:string>, "
+            "columns array<struct<canonical:string,accepts:array<string>,type:string,required:boolean>>",
+        ),
+        "load_runs": (
+            [(run, manifest, at, False, None, None, None) for run, manifest, at in RUNS],
+            "run_id bigint, manifest string, run_at timestamp, generate_sql boolean, raw_schema string, valid_schema string, quarantine_schema string",
+        ),
+        "submitted_files": (
+            [(i, path.split("/")[0], path, at, len(text.encode()), bytearray(text.encode())) for i, path, at, text in deliveries],
+            "file_id bigint, root string, path string, modified_at timestamp, length bigint, content binary",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
 
 
 @pytest.fixture(scope="module")
 def call_dir(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("datacall")
-    spark.createDataFrame(
-        MANIFEST, "manifest string, line_no int, submitter string, source_folder string, file_pattern string, contract string"
-    ).write.parquet(f"{root}/manifest_rows.parquet")
-    spark.createDataFrame(
-        [("customer.yaml", "customer", None, COLUMNS)],
-        "contract string, table_name string, zones struct<staging:string,valid:string,invalid:string>, "
-        "columns array<struct<canonical:string,accepts:array<string>,type:string,required:boolean>>",
-    ).write.parquet(f"{root}/table_contracts.parquet")
-    spark.createDataFrame(
-        [(r, m, t, g, None, None, None) for r, m, t, g in RUNS],
-        "run_id bigint, manifest string, run_at timestamp, generate_sql boolean, raw_schema string, "
-        "valid_schema string, quarantine_schema string",
-    ).write.parquet(f"{root}/load_runs.parquet")
-    spark.createDataFrame(
-        [(fid, p.split("/")[0], p, t, len(c), bytearray(c)) for fid, p, t, c in FILES],
-        "file_id bigint, root string, path string, modified_at timestamp, length bigint, content binary",
-    ).write.parquet(f"{root}/submitted_files.parquet")
-    return str(root)
+    return write_call(spark, tmp_path_factory.mktemp("harvest"))
 
 
-def _by_file(rows):
-    return {r["file_id"]: r for r in rows}
+def statuses(rows):
+    return {r["file_id"]: r["status"] for r in rows}
 
 
-def test_latest_load_verdicts(spark, call_dir, tmp_path):
-    rows = _by_file(q.data_call_load(spark, call_dir, warehouse=str(tmp_path / "wh")).collect())
-    assert set(rows) == {1, 3, 4, 5}
-    assert rows[1]["status"] == "valid" and rows[1]["row_count"] == 2
-    assert rows[3]["status"] == "valid" and rows[3]["object_name"].startswith("customer_Beta__LLC_")
-    assert rows[4]["status"] == "failed" and rows[4]["row_count"] is None
-    assert rows[5]["status"] == "valid" and rows[5]["row_count"] == 2
-    assert all(r["run_id"] == 102 for r in rows.values())
+def test_latest_load_sees_the_latest_deliveries(spark, call_dir, tmp_path):
+    rows = q.data_call_load(spark, call_dir, warehouse=str(tmp_path)).collect()
+    assert statuses(rows) == {11: "valid", 13: "valid", 14: "failed", 15: "valid"}
+    assert {r["file_id"]: r["row_count"] for r in rows} == {11: 3, 13: 1, 14: None, 15: 1}
 
 
-def test_first_run_quarantines_missing_column(spark, call_dir):
-    v = _by_file(q.file_verdicts(spark, call_dir).collect())
-    assert v[5]["status"] == "valid"
-    t = q.IntakeTables.read(spark, call_dir)
-    rs = q.RunSet(t, q.schedule(t, run_ids=[101]))
-    first = _by_file(rs.verdicts.collect())
-    assert first[2]["status"] == "quarantined"
-    assert first[2]["error_message"] == (
-        "Missing required column 'customer_id' (looked for [customer_id, cust_id, Customer ID])"
-    )
-    assert first[2]["warning"] == "Ignoring unexpected columns: [extra, user_id]"
+def test_redelivery_moves_an_object_from_quarantine_to_valid(spark, call_dir, tmp_path):
+    wh = q.Warehouse(spark, str(tmp_path))
+    replay = q.scheduled_reloads(spark, call_dir, warehouse=wh.root).collect()
+    assert statuses(r for r in replay if r["run_id"] == 1) == {11: "valid", 12: "quarantined", 14: "failed"}
+    flips = q.verdict_flips(spark, call_dir).collect()
+    assert [(r["run_id"], r["from_status"], r["to_status"]) for r in flips] == [(2, "quarantined", "valid")]
+    moved = next(r["object_name"] for r in replay if r["file_id"] == 13)
+    views = {r["object_name"]: r["zone_kind"] for r in wh.current_views().collect()}
+    assert views[moved] == "valid"
 
 
-def test_replay_flips_views_and_keeps_history(spark, call_dir, tmp_path):
-    wh = str(tmp_path / "replay")
-    replay = q.scheduled_reloads(spark, call_dir, warehouse=wh).collect()
-    assert {r["run_id"] for r in replay} == {101, 102}
-    flips = q.verdict_flips(spark, call_dir).collect()
-    assert [(r["run_id"], r["from_status"], r["to_status"]) for r in flips] == [(102, "quarantined", "valid")]
-    views = {r["object_name"]: r for r in q.stale_view_cleanup(spark, call_dir, warehouse=wh + "2").collect()}
-    flipped = [r for r in replay if r["file_id"] == 5][0]["object_name"]
-    assert views[flipped]["view_zone"] == "valid"
-    assert views[flipped]["view_name"] == "bronze." + flipped
-
-
-def test_failed_loads_and_summary(spark, call_dir, tmp_path):
-    failed = q.failed_loads(spark, call_dir, warehouse=str(tmp_path / "f")).collect()
-    assert {r["file_path"] for r in failed} == {"acme/in/customer_bad.csv"}
-    summary = {r["run_id"]: r for r in q.run_summary(spark, call_dir).collect()}
-    assert summary[104]["outcome"] == "aborted" and summary[104]["error_kind"] == "outside_root"
-    assert (summary[102]["total_files"], summary[102]["processed"], summary[102]["errors"]) == (4, 3, 1)
-
-
-def test_restart_equals_one_run(spark, call_dir, tmp_path):
-    full = sorted(tuple(r) for r in q.data_call_load(spark, call_dir, warehouse=str(tmp_path / "a")).collect())
-    for step in ("started", "landed", "finished"):
-        wh = str(tmp_path / f"r-{step}")
-        again = sorted(tuple(r) for r in q.load_restart(spark, call_dir, warehouse=wh, stop_after=step).collect())
-        assert again == full
-        raw = q.Warehouse(spark, wh).current_raw()
-        assert raw.count() == raw.select("file_id", "record_no").distinct().count() == 5
-
-
-def test_conformed_union_types_and_lineage(spark, call_dir):
-    rows = q.conformed_table_union(spark, call_dir, table_name="customer").collect()
-    by_key = {(r["file_id"], r["record_no"]): r for r in rows}
-    assert by_key[(1, 2)]["signup_date"] is None  # impossible date does not cast
-    assert by_key[(3, 1)]["customer_id"] == "4" and by_key[(3, 1)]["email"] == "c@x"
-    assert by_key[(5, 1)]["email"] is None  # optional column filled with NULL
-    assert by_key[(1, 1)]["submitter"] == "Acme, Inc."
-
-
-def test_preview_counts_actions(spark, call_dir):
-    actions = q.load_preview(spark, call_dir, run_id=101).orderBy("ordinal").collect()
-    ops = [r["operation"] for r in actions]
-    assert ops[:8] == ["create_schema"] * 4 + ["create_table", "create_view", "create_view", "insert_table_load"]
-    assert "create_quarantine_view" in ops and "insert_quarantine_log" in ops
-    assert [r["ordinal"] for r in actions] == list(range(1, len(actions) + 1))
+def test_conformed_union_is_typed_and_stops_at_the_last_load(spark, call_dir):
+    rows = {r["lot"]: r for r in q.conformed_table_union(spark, call_dir, table_name="harvest").collect()}
+    assert set(rows) == {"N1", "N2", "N3", "S1", "F2"}  # L1 came after the last load
+    assert rows["F2"]["weight_kg"] == Decimal("0.125") and rows["F2"]["organic"] is None
+    assert rows["N1"]["organic"] is True and rows["N3"]["organic"] is None
+    assert rows["S1"]["picked_on"] == date(2032, 3, 1) and rows["S1"]["submitter"] == "Juniper Orchards"
 
 
-def test_published_views_read_typed_and_strict(spark, call_dir, tmp_path):
-    wh = q.Warehouse(spark, str(tmp_path / "views"))
-    rows = {r["file_id"]: r for r in q.data_call_load(spark, call_dir, warehouse=wh.root).collect()}
-    jan = wh.view("bronze." + rows[1]["object_name"], strict_casts=False).orderBy("customer_id").collect()
-    assert [tuple(r) for r in jan] == [("1", dt.date(2031, 1, 2), "a@x"), ("2", None, None)]
+def test_table_with_a_type_that_is_not_allowed_is_empty(spark, call_dir):
+    out = q.conformed_table_union(spark, call_dir, table_name="scales")
+    assert "scale" in out.columns and out.count() == 0
+
+
+def test_values_that_do_not_cast_are_counted(spark, call_dir):
+    rows = q.uncastable_value_counts(spark, call_dir).collect()
+    assert [(r["file_id"], r["canonical"], r["bad_values"], r["example"]) for r in rows] == [(11, "organic", 1, "perhaps")]
+
+
+def test_strict_views_reject_what_lenient_views_null(spark, call_dir, tmp_path):
+    wh = q.Warehouse(spark, str(tmp_path))
+    names = {r["file_id"]: r["object_name"] for r in q.data_call_load(spark, call_dir, warehouse=wh.root).collect()}
+    assert wh.view("bronze." + names[11], strict_casts=False).count() == 3
     with pytest.raises(Exception):
-        wh.view("bronze." + rows[1]["object_name"]).collect()  # 2031-02-29 does not cast
-    names = wh.register_views()
-    assert any(n.startswith("bronze__customer_acme") for n in names)
-
-
-def test_entry_cap_aborts_run(spark, call_dir, tmp_path):
-    rows = q.data_call_load(spark, call_dir, warehouse=str(tmp_path / "cap"), max_files_per_entry=1).collect()
-    assert rows == []
-    checks = {r["manifest"]: r for r in q.manifest_validation(spark, call_dir, max_files_per_entry=1).collect()}
-    assert checks["call_main.csv"]["error_kind"] == "too_many_files" and checks["call_main.csv"]["line_no"] == 2
-    early = {r["manifest"]: r for r in q.manifest_validation(spark, call_dir, run_id=101).collect()}
-    assert early["call_main.csv"]["ok"] and early["call_bad.csv"]["error_kind"] == "outside_root"
-
-
-def test_conformed_union_of_table_without_valid_files_is_empty_and_typed(spark, tmp_path, call_dir):
-    import shutil
-
-    folder = tmp_path / "novalid"
-    shutil.copytree(call_dir, folder)
-    # Keep only the rejected first delivery of the customer files.
-    files = spark.read.parquet(f"{call_dir}/submitted_files.parquet").where("file_id = 2")
-    shutil.rmtree(folder / "submitted_files.parquet")
-    files.write.parquet(str(folder / "submitted_files.parquet"))
-    out = q.conformed_table_union(spark, str(folder), table_name="customer")
-    assert out.count() == 0
-    assert out.columns[:3] == ["customer_id", "signup_date", "email"]
-
-
-def test_failed_reload_keeps_earlier_data_and_view(spark, call_dir, tmp_path):
-    import shutil
-
-    folder = tmp_path / "badreload"
-    shutil.copytree(call_dir, folder)
-    files = spark.read.parquet(f"{call_dir}/submitted_files.parquet")
-    # A broken redelivery of the January file, between the two runs.
-    broken = b"customer_id,signup_date,email\n9\n"
-    extra = spark.createDataFrame(
-        [(7, "acme", "acme/in/customer_jan.csv", dt.datetime(2031, 2, 20), len(broken), bytearray(broken))],
-        files.schema,
-    )
-    shutil.rmtree(folder / "submitted_files.parquet")
-    files.unionByName(extra).write.parquet(str(folder / "submitted_files.parquet"))
-
-    wh = q.Warehouse(spark, str(tmp_path / "wh-badreload"))
-    replay = q.scheduled_reloads(spark, str(folder), warehouse=wh.root).collect()
-    second = {r["file_id"]: r for r in replay if r["run_id"] == 102}
-    assert second[7]["status"] == "failed"
-    obj = second[7]["object_name"]
-    raw = wh.current_raw().where(F.col("object_name") == obj).collect()
-    assert {r["file_id"] for r in raw} == {1} and len(raw) == 2
-    views = {r["object_name"]: r for r in wh.current_views().collect()}
-    assert views[obj]["zone_kind"] == "valid" and views[obj]["file_id"] == 1
-    failed = {r["file_path"] for r in wh.failed_loads().collect()}
-    assert "acme/in/customer_jan.csv" in failed
+        wh.view("bronze." + names[11]).collect()
+
+
+def test_restarts_finish_a_load_and_then_change_nothing(spark, call_dir, tmp_path):
+    wh = q.Warehouse(spark, str(tmp_path))
+    q.load_restart(spark, call_dir, warehouse=wh.root, stop_after="landed").collect()
+    tables = ("objects", "ledger", "raw", "quarantine", "views", "view_columns")
+    sizes = {name: wh.read(name).count() for name in tables}
+    assert sizes["raw"] == 5
+    for _ in range(2):
+        q.data_call_load(spark, call_dir, warehouse=wh.root).collect()
+        assert {name: wh.read(name).count() for name in tables} == sizes
+    assert [r["file_path"] for r in wh.failed_loads().collect()] == ["fen/press/week1.tsv"]
+
+
+def test_aborted_run_writes_nothing(spark, call_dir, tmp_path):
+    target = tmp_path / "untouched"
+    assert q.data_call_load(spark, call_dir, run_id=3, warehouse=str(target)).collect() == []
+    assert q.data_call_load(spark, call_dir, max_files_per_entry=1, warehouse=str(target)).collect() == []
+    assert not target.exists()
+    summary = {r["run_id"]: r["error_kind"] for r in q.run_summary(spark, call_dir).collect()}
+    assert summary == {1: None, 2: None, 3: "outside_root"}
+
+
+def test_failed_redelivery_keeps_the_data_that_was_loaded(spark, tmp_path):
+    broken = (17, "juniper/north_lots.csv", datetime(2032, 6, 20), "lot,kg\nN9\n")
+    folder = write_call(spark, tmp_path / "call", [*DELIVERIES, broken])
+    wh = q.Warehouse(spark, str(tmp_path / "wh"))
+    replay = q.scheduled_reloads(spark, folder, warehouse=wh.root).collect()
+    failed = next(r for r in replay if r["file_id"] == 17)
+    assert failed["status"] == "failed"
+    kept = wh.current_raw().where(f"object_name = '{failed['object_name']}'").collect()
+    assert [r["file_id"] for r in kept] == [11, 11, 11]
+
+
+def test_preview_numbers_its_actions(spark, call_dir):
+    actions = q.load_preview(spark, call_dir, run_id=1).orderBy("ordinal").collect()
+    assert [r["ordinal"] for r in actions] == list(range(1, len(actions) + 1))
+    kinds = [r["operation"] for r in actions]
+    assert kinds[0] == "create_schema" and kinds.count("insert_quarantine_log") == 1

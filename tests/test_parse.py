@@ -108,3 +108,42 @@ def test_delimited_round_trip(table, delimiter):
     assert out.header == header
     assert out.ragged == 0
     assert out.records == [[v if v != "" else None for v in r] for r in rows]
+
+
+def test_lone_carriage_return_stays_inside_a_field():
+    out = parse_delimited(b'a,b\r\nx\ry,"p\rq"\n1,2\n', ",", keep_records=True)
+    assert out.ragged == 0 and out.records == [["x\ry", "p\rq"], ["1", "2"]]
+
+
+def _rewritten(part: str, change) -> bytes:
+    """The sample workbook with one of its parts changed (None: left out)."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_workbook())) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            data = old.read(name).decode()
+            data = change(data) if name == part else data
+            if data is not None:
+                new.writestr(name, data)
+    return out.getvalue()
+
+
+def test_any_damage_to_a_workbook_makes_it_corrupt():
+    sheet, book = "xl/worksheets/sheet1.xml", "xl/workbook.xml"
+    damaged = bytearray(_rewritten(sheet, str))
+    at = damaged.find(b"sheet1.xml") + 20
+    damaged[at : at + 60] = b"\xff" * 60
+    cases = [
+        bytes(damaged),
+        _rewritten(book, lambda x: x[: x.index("<sheets>")] + "</workbook>"),
+        _rewritten(book, lambda x: x.replace("rId7", "rId99")),
+        _rewritten(sheet, lambda x: x.replace("47484", "1e300")),
+    ]
+    assert [parse_xlsx(c, keep_records=True).corrupt for c in cases] == [True] * 4
+
+
+def test_header_is_sheet_row_one_and_phonetic_text_is_left_out():
+    sheet = "xl/worksheets/sheet1.xml"
+    lower = parse_xlsx(_rewritten(sheet, lambda x: x.replace('<row r="1">', '<row r="4">')), keep_records=True)
+    assert lower.header == [] and lower.record_count == 3
+    guided = _rewritten("xl/sharedStrings.xml", lambda x: x.replace("<t>id</t>", '<t>id</t><rPh sb="0" eb="1"><t>eye dee</t></rPh>'))
+    assert parse_xlsx(guided, keep_records=True).header[:2] == ["id", "name"]
