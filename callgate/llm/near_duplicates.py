@@ -36,9 +36,9 @@ from callgate.session import materialize
 
 SHINGLE = 5
 SIMILARITY = 80  # per cent
-GROUPS = 32
+GROUPS = 512
 STEP = 1.5  # sets of sizes within this factor are dealt into equally many parts
-BLOCK = 20_000
+BLOCK = 10_000
 REMEMBERED_CLASSES = 1_000_000
 FANOUT = 16
 
@@ -179,7 +179,7 @@ def _bounded(pairs: DataFrame, counts: DataFrame, similarity: int) -> DataFrame:
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for c in ("left", "right"))
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32) for c in ("left", "right"))
             most = np.minimum(left, right).sum(axis=1)
             keep = (100 + similarity) * most >= similarity * (left.sum(axis=1) + right.sum(axis=1))
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
@@ -243,7 +243,7 @@ class CountTree:
 
 def _tree_search(similarity: int) -> Callable:
     def search(meeting: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(meeting.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+        counts = np.frombuffer(b"".join(meeting.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
         classes, labels = meeting.column("class").to_numpy(), meeting.column("label").to_numpy()
         asks = meeting.column("asks").to_numpy(zero_copy_only=False)
         listed = np.flatnonzero(meeting.column("listed").to_numpy().astype(bool))
