@@ -11,7 +11,7 @@ travels with the file into the scan.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from callgate.functions.casts import cast_json, cast_text_to, strict
 from callgate.functions.types import ALLOWED_TYPES, SPARK_TYPES
 from callgate.operators import discovery, validation
 from callgate.operators.ranking import number_rows
-from callgate.session import BROADCAST_ROW_LIMIT, materialize
+from callgate.session import materialize
 from callgate.sources.readers import scan_records, scan_summaries
 from callgate.sources.tables import (
     MAIN_MANIFEST,
@@ -33,8 +33,8 @@ from callgate.sources.tables import (
 )
 
 MAX_FILES_PER_ENTRY = 10_000
-# Up to this many file ids are pushed into the content scan as a filter.
-PUSHED_ID_LIMIT = 10_000
+# Text size of the file-level rows that travel to the contents in one broadcast.
+BLOCK_BYTES = 64_000_000
 
 
 class DataCall:
@@ -43,7 +43,7 @@ class DataCall:
 
     def __init__(self, tables: IntakeTables, manifest: str = MAIN_MANIFEST, as_of=None,
                  max_files_per_entry: int = MAX_FILES_PER_ENTRY, matches: DataFrame | None = None,
-                 group_cols: list[str] | None = None):
+                 group_cols: list[str] | None = None, block_bytes: int = BLOCK_BYTES):
         self.tables = tables
         # Shared frames are computed once into the shared checkpoint folder:
         # later plans stay small, and the re-read carries measured sizes for
@@ -52,6 +52,7 @@ class DataCall:
         self.manifest = manifest
         self.as_of = as_of
         self.max_files_per_entry = max_files_per_entry
+        self.block_bytes = block_bytes
         # Several runs can share one DataCall: ``matches`` then carries a
         # ``run_id`` and ``group_cols`` keeps superseding within each run.
         self._matches = matches
@@ -110,19 +111,19 @@ class DataCall:
         )
 
     def with_content(self, files: DataFrame) -> DataFrame:
-        """Attach file bytes to a file-level frame.
+        """Attach file bytes to a file-level frame; the bytes never shuffle.
 
-        The file-level side is broadcast when a count bounds it, so contents
-        never shuffle then. When few files are needed, their ids are also
-        pushed into the content scan, so Parquet row-group statistics skip
-        the bytes of other deliveries."""
-        n = files.count()
+        The file-level side is broadcast in blocks of bounded size, cut by
+        ranges of ``file_id``. Each range is pushed into the content scan, so
+        a block reads only the row groups that can hold its files."""
         content = self.tables.submitted_files.select("file_id", "content")
-        if n <= PUSHED_ID_LIMIT:
-            ids = [r["file_id"] for r in files.select("file_id").distinct().collect()]
-            content = content.where(F.col("file_id").isin(ids))
-        side = F.broadcast(files) if n <= BROADCAST_ROW_LIMIT else files
-        return content.join(side, "file_id")
+        blocks = [
+            content.where(F.col("file_id").between(low, high)).join(
+                F.broadcast(files.where(F.col("file_id").between(low, high))), "file_id"
+            )
+            for low, high in id_ranges(files, self.block_bytes)
+        ]
+        return reduce(DataFrame.unionByName, blocks)
 
     # ----------------------------------------------------------------- parsing
     @cached_property
@@ -349,6 +350,19 @@ class DataCall:
         )
 
 
+def id_ranges(files: DataFrame, block_bytes: int) -> list[tuple[int | None, int | None]]:
+    """Inclusive ranges of ``file_id`` that split ``files`` into parts of about
+    ``block_bytes`` of text; one range of NULLs, which holds no row, when empty."""
+    size = F.octet_length(F.struct("*").cast("string"))
+    total = files.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high"), F.sum(size).alias("size")).first()
+    n = -(-(total["size"] or 0) // block_bytes)
+    if n <= 1:
+        return [(total["low"], total["high"])]
+    cuts = files.agg(F.percentile_approx("file_id", [i / n for i in range(1, n)], 100 * n)).first()[0]
+    lows = sorted({total["low"], *(cut + 1 for cut in cuts if cut < total["high"])})
+    return list(zip(lows, [low - 1 for low in lows[1:]] + [total["high"]]))
+
+
 def conformed_columns(cols: list, strict_casts: bool) -> list[Column]:
     """Typed canonical columns for one contract from a ``positions`` map."""
     out = []

@@ -1,4 +1,4 @@
-"""Session-level helpers: broadcast limits, shared folders and lineage cuts."""
+"""Session-level helpers: shared folders and lineage cuts."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A file-level frame is broadcast only when a count proves it below this many
-# rows; above it the join falls back to a shuffle join chosen by Spark.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for job output under the cluster's shared checkpoint
