@@ -9,8 +9,9 @@ Spark spreads the search. A set's tokens are also dealt into more parts than two
 similar sets can differ in, so that similar sets agree on at least one part, and
 documents meet where a part is equal. There each is first compared with the
 smallest member of its meeting only; variants of one text, however many, are then
-linked in a star. The R-tree looks for links between the components that remain. Large meetings are split into blocks. No link is lost: similarity is
-exact, and components need no pair whose ends are linked already.
+linked in a star. The R-tree looks for links between the components that remain.
+Large meetings are split into blocks. No link is lost: similarity is exact, and
+components need no pair whose ends are linked already.
 
 Sets that are equal are one class from the start, so copies cost one row each.
 
@@ -21,7 +22,6 @@ tokens and are alone. Repeated rows are copies of each other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -50,29 +50,44 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordNumbers(dict):
-    """64-bit numbers of words, remembered for words seen lately."""
+# A random number for every byte of a word, the same for A-Z as for a-z. White space has 0.
+BYTE_NUMBERS = mixed(np.frombuffer(LOWER_ASCII, np.uint8).astype(np.uint64) + np.uint64(1))
+BYTE_NUMBERS[[9, 10, 11, 12, 13, 32]] = 0
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
+USUAL_POWERS = {base: np.multiply.accumulate(np.array([1] + [base] * 0xFFFF, np.uint64)) for base in (BASE, BASE_INVERSE)}
 
-    REMEMBERED = 500_000
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.REMEMBERED:
-            self.clear()
-        number = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return number
+def word_numbers(raw: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each word of some text bytes, in their order: the sum of
+    its bytes' numbers times the powers of BASE, counted from the word's start."""
+    values = BYTE_NUMBERS[raw]
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sums = np.add.reduceat(values * _powers(BASE, len(raw)), starts)
+    return mixed(sums * _powers(BASE_INVERSE, len(raw))[starts])
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The powers 0 to n - 1 of ``base``, modulo 2 ** 64. Those of texts of usual
+    length are kept."""
+    if n > len(USUAL_POWERS[base]):
+        return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]))
+    return USUAL_POWERS[base][:n]
 
 
-def token_set(text: str, shingle: int, numbers: WordNumbers) -> np.ndarray:
+def token_set(text: str, shingle: int) -> np.ndarray:
     """The sorted distinct shingle numbers of a text."""
-    words = text.encode("utf-8", "surrogatepass").translate(LOWER_ASCII).split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    values = np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
-    width = min(shingle, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
+    values = word_numbers(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8))
+    if not len(values):
+        return values
+    width = min(shingle, len(values))
+    total = np.full(len(values) - width + 1, width, np.uint64)
     for i in range(width):
-        total = mixed(total + values[i : len(values) - width + 1 + i])
-    return np.unique(total)
+        total = total * np.uint64(BASE) + values[i : len(values) - width + 1 + i]
+    return np.unique(mixed(total))
 
 
 def _levels(size: int, similarity: int) -> list[tuple[int, int, int]]:
@@ -113,11 +128,10 @@ def meeting_points(tokens: np.ndarray, similarity: int) -> np.ndarray:
 
 def _described(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
         for batch in batches:
             sizes, classes, counts = [], [], []
             for text in batch.column("text").to_pylist():
-                tokens = token_set(text, shingle, numbers)
+                tokens = token_set(text, shingle)
                 sizes.append(len(tokens))
                 classes.append(class_of(tokens))
                 counts.append(np.bincount((tokens % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
@@ -134,11 +148,11 @@ def _meeting(shingle: int, similarity: int) -> Callable[[Iterator[pa.RecordBatch
     many copies no more than one row per task meets anyone."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, seen = WordNumbers(), set()
+        seen = set()
         for batch in batches:
             points, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in batch.column("text").to_pylist():
-                tokens = token_set(text, shingle, numbers)
+                tokens = token_set(text, shingle)
                 one = class_of(tokens)
                 if one not in seen:
                     if len(seen) >= REMEMBERED_CLASSES:
@@ -157,16 +171,16 @@ def class_of(tokens: np.ndarray) -> int:
 
 
 def _sets(docs: DataFrame, described: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(class, tokens) of the ``wanted`` classes, from one document of each."""
+    """(class, tokens) of the ``wanted`` classes, from one document of each. Their
+    ids are written first: texts stay in place where Spark finds the ids small."""
     one = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("from_id"))
     texts = docs.select(docs["doc_id"], text_of(docs).alias("text"))
-    texts = texts.join(one.select("from_id").distinct(), F.col("doc_id").eqNullSafe(F.col("from_id")), "left_semi")
+    texts = texts.join(materialize(one.select("from_id").distinct()), F.col("doc_id").eqNullSafe(F.col("from_id")), "left_semi")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                sets = [token_set(text, shingle, numbers) for text in batch.column("text").slice(at, 256).to_pylist()]
+                sets = [token_set(text, shingle) for text in batch.column("text").slice(at, 256).to_pylist()]
                 yield pa.record_batch(
                     [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "tokens"]
                 )
@@ -275,13 +289,16 @@ def similar_components(docs: DataFrame, described: DataFrame, shingle: int, simi
 
     # Where a meeting still holds several components, the members outside the
     # first one's component search for partners in other components. Large
-    # meetings are listed in blocks, and those who search ask every block.
+    # meetings are listed in blocks, and those who search ask every block. Texts that
+    # share a passage meet at many points: of meetings with the same members one is held.
     label = components.select("node", "component")
     seated = members.join(label, F.col("class") == F.col("node"), "left").withColumn("label", F.coalesce("component", "class"))
+    same_members = [F.bit_xor(F.xxhash64("class")).alias("members"), F.bit_xor(F.xxhash64("class", F.lit(1))).alias("members_too")]
     open_meetings = (
         seated.groupBy("point")
-        .agg(F.count(F.lit(1)).alias("n"), F.min_by("label", "class").alias("first_label"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min_by("label", "class").alias("first_label"), F.min("label").alias("low"), F.max("label").alias("high"), *same_members)
         .filter("low != high and n > 2")
+        .dropDuplicates(["n", "members", "members_too"])
     )
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     home = F.pmod(F.xxhash64("class"), blocks).cast("int")
@@ -333,7 +350,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: in
     groups = _grouped(docs, shingle, similarity)
     dropped = groups.filter(
         ~(F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("text_hash") == F.col("head.text_hash")))
-    ).select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    )
+    dropped = materialize(dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct())
     rows = docs.select(packed(docs).alias("row"), docs["doc_id"].alias("doc_id"), F.xxhash64(text_of(docs)).alias("text_hash"))
     gone = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("text_hash") == F.col("dropped_hash"))
     return unpacked(rows.join(dropped, gone, "left_anti"))
