@@ -22,6 +22,7 @@ tokens and are alone. Repeated rows are copies of each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,6 +40,7 @@ SIMILARITY = 80  # per cent
 GROUPS = 512
 STEP = 1.5  # sets of sizes within this factor are dealt into equally many parts
 BLOCK = 10_000
+ROWS_AT_ONCE = 1_000
 REMEMBERED_CLASSES = 1_000_000
 FANOUT = 16
 
@@ -256,16 +258,22 @@ class CountTree:
 
 
 def _tree_search(similarity: int) -> Callable:
-    def search(meeting: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(meeting.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
-        classes, labels = meeting.column("class").to_numpy(), meeting.column("label").to_numpy()
-        asks = meeting.column("asks").to_numpy(zero_copy_only=False)
-        listed = np.flatnonzero(meeting.column("listed").to_numpy().astype(bool))
+    """The search of several meetings at once, each in its own tree."""
+
+    def search(meetings: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(meetings.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
+        points, blocks, classes, labels = (meetings.column(c).to_numpy() for c in ("point", "block", "class", "label"))
+        asks, listed = (meetings.column(c).to_numpy().astype(bool) for c in ("asks", "listed"))
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        if len(listed):
-            tree = CountTree(counts[listed])
-            for i in np.flatnonzero(asks):
-                found = listed[tree.partners(counts[i], similarity)]
+        order = np.lexsort((blocks, points))
+        ends = np.flatnonzero((np.diff(points[order]) != 0) | (np.diff(blocks[order]) != 0)) + 1
+        for rows in np.split(order, ends):
+            members = rows[listed[rows]]
+            if not len(members):
+                continue
+            tree = CountTree(counts[members])
+            for i in rows[asks[rows]]:
+                found = members[tree.partners(counts[i], similarity)]
                 found = classes[found[labels[found] != labels[i]]]
                 a.append(np.minimum(found, classes[i]))
                 b.append(np.maximum(found, classes[i]))
@@ -305,8 +313,12 @@ def similar_components(docs: DataFrame, described: DataFrame, shingle: int, simi
     seated = seated.join(open_meetings, "point").withColumn("home", home).withColumn("asks", F.col("label") != F.col("first_label"))
     seated = seated.withColumn("block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
     seated = seated.select("point", "block", "class", "label", "asks", (F.col("block") == F.col("home")).alias("listed"))
+    # Most meetings are small, so a call searches several of them.
+    seated = materialize(seated)
+    calls = math.ceil(seated.count() / ROWS_AT_ONCE) or 1
+    seated = seated.withColumn("call", F.pmod(F.xxhash64("point", "block"), F.lit(calls)))
     seated = seated.join(counts, F.col("class") == F.col("of")).drop("of")
-    candidates = seated.groupBy("point", "block").applyInArrow(_tree_search(similarity), "a long, b long").distinct()
+    candidates = seated.groupBy("call").applyInArrow(_tree_search(similarity), "a long, b long").distinct()
     candidates = materialize(candidates.join(star, ["a", "b"], "left_anti"))
     if candidates.isEmpty():
         return components
