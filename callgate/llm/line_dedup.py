@@ -1,17 +1,18 @@
 """Removal of multi-line passages that repeat across a corpus.
 
-Boilerplate repeats in blocks of lines, at any offset in a page. Each text is cut
-into chunks of lines at boundaries that its own content sets: a hash that rolls
-over the hashes of the last ``ROLL`` lines ends a chunk when it falls on one value
-of ``EVERY``. Lines put in or taken out elsewhere do not move the boundaries, so a
-shared block yields equal chunks wherever it stands. Chunks of at least two lines
-that occur more than once are compared byte by byte, and all but the first
-occurrence (by doc_id, then place) are removed. All of it is DataFrame code.
-
-Chunk hashes decide which chunks may repeat; only the text of those is shuffled.
-
-Rules: NULL texts stay NULL. Single lines are never removed. Rows that repeat id
-and text exactly are one document here and keep the same chunks.
+Boilerplate repeats in blocks of lines, at any offset in a page. A block stands
+earlier in the corpus when each two consecutive lines of it do, so every two
+consecutive lines of every text are looked up, and those with an earlier place (by
+doc_id, then place) are removed. This takes whole blocks, from two lines on, whatever
+surrounds them. All of it is DataFrame code.
+
+Only SHA-256 digests of the lines are shuffled, never the lines.
+
+Rules: NULL texts stay NULL. Single lines are never removed. Blank lines do not count
+as lines of a passage; they go when they stand between two lines that go together. A
+place that shares a line with the first one, as in a line written three times, is no
+repeat. Rows that repeat id and text exactly are one document here and keep the same
+lines.
 """
 
 from __future__ import annotations
@@ -22,59 +23,58 @@ from pyspark.sql import functions as F
 from callgate.llm.documents import packed, read_table, text_of
 from callgate.session import materialize
 
-ROLL = 2
-EVERY = 3
-
-
-def line_chunks(text: Column) -> Column:
-    """A text's chunks in order, as strings. Every line in them starts with a
-    ``.``, so that an empty line can separate chunks."""
-    lines = F.split(text, "\n", -1)
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolled = [F.concat(F.array_repeat(F.lit(0).cast("long"), back), hashes).alias(f"h{back}") for back in range(ROLL)]
-    marked = F.transform(
-        F.arrays_zip(lines.alias("line"), *rolled),
-        lambda at: F.concat(
-            F.lit("."), at["line"], F.when(F.pmod(F.xxhash64(*[at[f"h{back}"] for back in range(ROLL)]), F.lit(EVERY)) == 0, "\n\n").otherwise("\n")
-        ),
-    )
-    # Shifted hashes are longer than the lines; their surplus has no line (NULL).
-    return F.split(F.rtrim(F.array_join(marked, ""), F.lit("\n")), "\n\n", -1)
 
+def line_pairs(text: Column) -> Column:
+    """(start, end, digest) of every two consecutive lines that are not blank. The
+    last line has no next one: its digest is NULL."""
+    lines = F.transform(F.split(text, "\n", -1), lambda line, place: F.struct(place.alias("place"), line.alias("line")))
+
+    def pairs(at: Column) -> Column:
+        return F.zip_with(
+            at,
+            F.slice(at, 2, F.size(at)),
+            lambda a, b: F.struct(
+                a["place"].alias("start"), b["place"].alias("end"), F.unhex(F.sha2(F.concat(a["line"], F.lit("\n"), b["line"]), 256)).alias("digest")
+            ),
+        )
 
-def _lines_in(text: Column) -> Column:
-    """The number of line breaks plus one."""
-    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    # An array of one, so that the lines are split once and not for each use.
+    return F.transform(F.array(F.filter(lines, lambda at: at["line"].rlike(r"\S"))), pairs)[0]
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, places): the chunks to remove from each document."""
-    rows = docs.select(docs["doc_id"], F.xxhash64(text_of(docs)).alias("text_hash"), F.posexplode(line_chunks(text_of(docs))).alias("place", "chunk"))
-    rows = rows.filter(F.instr("chunk", "\n") > 0).withColumn("chunk_hash", F.xxhash64("chunk"))
-    often = rows.groupBy("chunk_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("chunk_hash")
-    chunks = materialize(rows.join(often, "chunk_hash", "left_semi"))
-    where = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "place")
-    # Grouping and joining by the text itself is the comparison of bytes.
-    firsts = chunks.groupBy("chunk_hash", "chunk").agg(F.min(where).alias("first"))
-    later = chunks.join(firsts, ["chunk_hash", "chunk"]).filter(where != F.col("first"))
-    return later.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, places): the lines to remove from each document."""
+    rows = docs.select(docs["doc_id"], F.xxhash64(text_of(docs)).alias("text_hash"), F.explode(line_pairs(text_of(docs))).alias("pair"))
+    rows = materialize(rows.select("doc_id", "text_hash", "pair.*").filter("digest IS NOT NULL"))
+    where = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "start", "end")
+    firsts = rows.groupBy("digest").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    at_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("start") <= F.col("first.end"))
+    later = rows.join(firsts, "digest").filter(~at_first)
+    spans = later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return spans.select("doc_id", "text_hash", F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"]))).alias("places"))
 
 
 def with_unique_lines(docs: DataFrame) -> DataFrame:
     """(row, text, n_lines, n_removed): each row of ``docs`` whole, with the text
     that is left, and the numbers of its lines and of those removed."""
-    removed = materialize(repeated_chunks(docs)).select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "places")
-    rows = docs.select(packed(docs).alias("row"), docs["doc_id"].alias("doc_id"), docs["text"].cast("string").alias("text"), F.xxhash64(text_of(docs)).alias("text_hash"))
-    rows = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
-    kept = F.filter(line_chunks(F.col("text")), lambda _, place: ~F.array_contains("places", place))
-    rows = rows.select("row", "text", F.when(F.col("places").isNotNull(), F.array_join(kept, "\n")).alias("kept"))
-    n_lines = F.coalesce(_lines_in(F.col("text")), F.lit(0))
-    n_kept = F.when(F.col("kept") == "", 0).otherwise(_lines_in(F.col("kept")))
+    removed = materialize(repeated_lines(docs)).select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "places")
+    rows = docs.select(packed(docs).alias("row"), docs["doc_id"].alias("doc_id"), F.xxhash64(text_of(docs)).alias("text_hash"))
+    # Hashed and not broadcast: the places to remove grow with the corpus.
+    rows = rows.join(removed.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
+    rows = rows.select("row", F.col("row")["text"].cast("string").alias("text"), "places")
+
+    def kept(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
+        return F.transform(places, lambda place: lines[place])
+
+    left = F.when(F.col("places").isNotNull(), F.transform(F.array(F.split("text", "\n", -1)), kept)[0])
+    rows = rows.select("row", "text", left.alias("left"))
+    n_lines = F.coalesce(F.length("text") - F.length(F.replace(F.col("text"), F.lit("\n"), F.lit(""))) + 1, F.lit(0))
     return rows.select(
         "row",
-        F.coalesce(F.regexp_replace("kept", r"(?md)^\.", ""), "text").alias("text"),
+        F.coalesce(F.array_join("left", "\n"), "text").alias("text"),
         n_lines.alias("n_lines"),
-        F.coalesce(n_lines - n_kept, F.lit(0)).alias("n_removed"),
+        F.when(F.col("left").isNotNull(), n_lines - F.size("left")).otherwise(0).alias("n_removed"),
     )
 
 

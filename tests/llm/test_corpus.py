@@ -158,11 +158,31 @@ def test_repeated_lines_go_after_their_first_place(spark, docs, empty):
     pages = spark.createDataFrame([(1, "top\n" + block), (2, "a\nb\nc\n" + block + "\nend"), (3, "alone\n\n")], "doc_id long, text string")
     left = {r["row"]["doc_id"]: r for r in line_dedup.with_unique_lines(pages).collect()}
     assert left[1]["text"] == "top\n" + block and left[3]["text"] == "alone\n\n"
-    assert left[2]["n_removed"] >= 4 and left[2]["text"].startswith("a\nb\nc")
+    assert left[2]["n_removed"] == 12 and left[2]["text"] == "a\nb\nc\nend"
     assert left[2]["n_lines"] - left[2]["n_removed"] == left[2]["text"].count("\n") + 1
     assert line_dedup.with_unique_lines(docs).count() == docs.count() and line_dedup.with_unique_lines(empty).count() == 0
 
 
+def test_repeated_lines_match_every_two_lines(spark):
+    rng = random.Random(8)
+    texts = [(i // 2 if i % 9 else None, "\n".join(rng.choice(["a", "b", "c", "d", "e", "f", "g h", "", " "]) for _ in range(rng.randrange(1, 9)))) for i in range(60)]
+    texts += [(70, "x\nx\nx"), (71, "y\ny\ny\ny\ny"), (72, "v\n\nw"), (73, "1\nv\n\nw\n2"), (73, "1\nv\n\nw\n2")]
+    first, gone = {}, {}
+    # Texts of one id have no order of their own here, so each id has one text.
+    texts = list({i: (i, t) for i, t in texts}.values()) + [texts[-1]]
+    for i, text in sorted(set(texts), key=lambda row: (row[0] is None, row[0])):
+        lines = text.split("\n")
+        full = [k for k, line in enumerate(lines) if line.strip()]
+        gone[i] = set()
+        for a, b in zip(full, full[1:]):
+            of, end = first.setdefault((lines[a], lines[b]), (i, b))
+            if of != i or a > end:
+                gone[i].update(range(a, b + 1))
+    want = Counter((i, "\n".join(line for k, line in enumerate(t.split("\n")) if k not in gone[i]), t.count("\n") + 1, len(gone[i])) for i, t in texts)
+    got = line_dedup.with_unique_lines(spark.createDataFrame(texts, "doc_id long, text string")).select("row.doc_id", "text", "n_lines", "n_removed")
+    assert counted(got, "doc_id", "text", "n_lines", "n_removed") == want
+
+
 def test_pseudonyms_keep_format_and_identity(spark, docs, empty):
     permute = pseudonyms.Permutation(b"key")
     assert sorted(permute(i, 777, "x") for i in range(777)) == list(range(777))
