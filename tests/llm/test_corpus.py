@@ -197,6 +197,25 @@ def test_pseudonyms_keep_format_and_identity(spark, docs, empty):
     assert pseudonyms.with_pseudonyms(docs, b"k").count() == docs.count() and pseudonyms.with_pseudonyms(empty, b"k").count() == 0
 
 
+def test_pseudonyms_do_not_depend_on_the_text_that_follows():
+    permute = pseudonyms.Permutation(b"key")
+    # Invented or published example values in valid formats.
+    values = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "SE4550000000058398257466", "NO93 8601 1117 947"]
+    values += ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "2031-02-03", "3.2.2031", "2/3/2031", "+1 555 234 5678", "(555) 234-5678"]
+    values += ["+49 30 901820", "+44 20 7946 0958", "+33 1 23 45 67 89", "0049 30 901820", "020 7946 0958", "01 23 45 67 89", "+49 (0)30 901820"]
+    for value in values:
+        alone, n = pseudonyms.pseudonymized(value, permute)
+        assert n == 1 and alone != value and [c for c in alone if not c.isalnum()] == [c for c in value if not c.isalnum()]
+        for after in (" EUR", " 12/27", " 123", " A1", ", 7 times", ".", " then"):
+            assert pseudonyms.pseudonymized("to " + value + after, permute)[0].startswith("to " + alone), value + after
+    iso = pseudonyms.pseudonymized("2031-02-03", permute)[0]
+    assert pseudonyms.pseudonymized("2031-02-03T10:15", permute) == (iso + "T10:15", 1)
+    day = [int(part) for part in iso.split("-")]
+    assert [int(part) for part in pseudonyms.pseudonymized("3.2.2031", permute)[0].split(".")] == day[::-1]
+    card = pseudonyms.pseudonymized("4111 1111 1111 1111", permute)[0]
+    assert pseudonyms.pseudonymized("DE12 4111 1111 1111 1111 OK", permute)[0] == f"DE12 {card} OK"
+
+
 def test_classifiers_separate_held_out_documents(spark, docs, empty):
     rng, rows, labels = random.Random(9), [], []
     for i in range(600):
