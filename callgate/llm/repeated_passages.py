@@ -10,6 +10,8 @@ begin nothing that repeats, so the work is cut down first:
   one anchor that follow each other form a piece of text, about one for every 150
   bytes. Pieces that occur twice as a whole are repeated throughout.
 * Only pieces that share their anchor with other, different pieces are sorted.
+* An anchor with more than ``PER_TASK`` different pieces, such as a line that stands in
+  very many texts, is not sorted in one task: the digests of its windows are counted.
 
 Those are sorted as suffixes that start at the anchor, once to the right and once,
 reversed, to the left. Deep-shallow sorting orders them: a multikey pass over the
@@ -209,6 +211,24 @@ def _sorted_spans(length: int):
     return search
 
 
+def _window_digests(length: int):
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, copies, start, windows, text in zip(*(batch.column(c).to_pylist() for c in ("key", "copies", "start", "windows", "text"))):
+                found = [hashlib.blake2b(text[i : i + length], digest_size=16).digest() for i in range(windows)]
+                columns = [pa.array([key] * windows, pa.binary()), pa.array([copies] * windows, pa.int64()), pa.array(range(start, start + windows), pa.int32())]
+                yield pa.record_batch([*columns, pa.array(found, pa.binary())], ["key", "copies", "first", "window"])
+
+    return digests
+
+
+def counted_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """(key, first, end): the repeated windows of ``pieces``, found by counting."""
+    windows = materialize(pieces.mapInArrow(_window_digests(length), "key binary, copies long, first int, window binary"))
+    often = windows.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1").select("window")
+    return windows.filter("copies = 1").join(often, "window", "left_semi").select("key", "first", (F.col("first") + length).alias("end"))
+
+
 def _remaining(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Bytes removed, number of runs and digest of what is left of each text."""
     removed, runs, digests = [], [], []
@@ -238,13 +258,19 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     whole = whole.select("key", F.col("start").alias("first"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     shared = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")).filter("kinds > 1 and fewest = 1")
-    to_sort = materialize(classes.join(shared.select("anchor"), "anchor").select("anchor", "copies", "piece.*"))
-    tasks = to_sort.count() // PER_TASK + 1
-    wanted = to_sort.groupBy("key").agg(F.collect_list(F.struct("anchor", "copies", "start", "windows", "before")).alias("wanted"))
-    cut = F.transform("wanted", lambda p: F.struct(p.alias("piece"), F.substring("text", p["start"] + 1, p["windows"] + length - 1).alias("text")))
-    cut = texts.select("key", "text").join(wanted, "key").select("key", F.explode(cut).alias("of")).select("key", "of.piece.*", "of.text")
-    task = F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task")
-    found = cut.groupBy(task).applyInArrow(_sorted_spans(length), "key binary, first int, end int")
+    shared = shared.select("anchor", (F.col("kinds") > PER_TASK).alias("crowded"))
+    to_compare = materialize(classes.join(shared, "anchor").select("anchor", "crowded", "copies", "piece.*"))
+    sizes = to_compare.agg(F.count_if(~F.col("crowded")).alias("to_sort"), F.count_if(F.col("crowded")).alias("to_count")).first()
+
+    def with_text(pieces: DataFrame) -> DataFrame:
+        wanted = pieces.groupBy("key").agg(F.collect_list(F.struct("anchor", "copies", "start", "windows", "before")).alias("wanted"))
+        cut = F.transform("wanted", lambda p: F.struct(p.alias("piece"), F.substring("text", p["start"] + 1, p["windows"] + length - 1).alias("text")))
+        return texts.select("key", "text").join(wanted, "key").select("key", F.explode(cut).alias("of")).select("key", "of.piece.*", "of.text")
+
+    task = F.pmod(F.xxhash64("anchor"), F.lit(sizes["to_sort"] // PER_TASK + 1)).alias("task")
+    found = with_text(to_compare.filter("not crowded")).groupBy(task).applyInArrow(_sorted_spans(length), "key binary, first int, end int")
+    if sizes["to_count"]:
+        found = found.unionByName(counted_spans(with_text(to_compare.filter("crowded")), length))
     return whole.unionByName(found)
 
 

@@ -105,6 +105,25 @@ def test_repeated_passages_match_every_window(docs, rows, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_a_line_in_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
+    most, search = 10, repeated_passages._sorted_spans
+
+    def bounded(length):
+        spans = search(length)
+
+        def checked(table):
+            assert max(Counter(table.column("anchor").to_pylist()).values()) <= most
+            return spans(table)
+
+        return checked
+
+    monkeypatch.setattr(repeated_passages, "PER_TASK", most)
+    monkeypatch.setattr(repeated_passages, "_sorted_spans", bounded)
+    line = prose(5, 12)[:50]
+    rows = [(i, prose(300 + i // 2 % 20, 20)[-40:] + line + prose(400 + i % 30, 20)[:40]) for i in range(60)]
+    test_repeated_passages_match_every_window(spark.createDataFrame(rows, "doc_id long, text string"), rows, spark.createDataFrame([], SCHEMA))
+
+
 def test_deep_shallow_order_is_the_sorted_order():
     rng = random.Random(5)
     strings = [b"".join(rng.choice([b"ab" * 20, b"ab" * 19 + b"a", b"c"]) for _ in range(rng.randrange(5))) for _ in range(300)]
