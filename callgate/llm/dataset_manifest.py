@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,7 @@ from callgate.session import materialize
 FANOUT = 3
 STRIDE = 4
 BLOCK = FANOUT**STRIDE
+BLOCKS_AT_ONCE = 16
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -158,14 +161,6 @@ def placed(nodes: DataFrame, order: list[Column]) -> DataFrame:
     return numbered.join(trees, same).withColumn("place", F.col("number") - F.col("first")).drop("of", "first", "number")
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
-def _block_paths(nodes: pa.Array, counts: pa.Array, paths: pa.Array) -> pa.Array:
-    found = []
-    for members, count, path in zip(nodes.to_pylist(), counts.to_pylist(), paths.to_pylist()):
-        found.append([own + path for own in siblings_in(block_levels(members, count <= BLOCK))])
-    return pa.array(found, pa.list_(pa.string()))
-
-
 def proofs(leaves: DataFrame) -> DataFrame:
     """``leaves`` (source, doc_id, leaf and any other columns) with ``subroot`` (the
     top of the row's source), ``root`` and ``path``: the row's siblings, as
@@ -192,10 +187,25 @@ def root_path(spark: SparkSession) -> DataFrame:
 
 
 def _rows_of(blocks: DataFrame) -> DataFrame:
-    """One row per node of ``blocks``, with its own path."""
-    paths = _block_paths(F.transform("members", lambda m: m["node"]), F.col("count"), F.col("path"))
-    rows = blocks.select("tree", "members", paths.alias("paths"))
-    return rows.select("tree", F.explode(F.arrays_zip("members", "paths")).alias("row")).select("tree", "row.members.*", F.col("row.paths").alias("path"))
+    """One row per node of ``blocks``: tree, the node's columns and its own path.
+    Paths are long, so only a few blocks are opened at a time."""
+    member = blocks.schema["members"].dataType.elementType
+    schema = T.StructType([blocks.schema["tree"], *member.fields, T.StructField("path", T.StringType())])
+
+    def open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCKS_AT_ONCE):
+                few = batch.slice(at, BLOCKS_AT_ONCE)
+                members, paths = few.column("members"), []
+                rows = members.flatten()
+                nodes = iter(rows.field("node").to_pylist())
+                for size, count, above in zip(pc.list_value_length(members).to_pylist(), few.column("count").to_pylist(), few.column("path").to_pylist()):
+                    levels = block_levels(list(islice(nodes, size)), count <= BLOCK)
+                    paths += [own + above for own in siblings_in(levels)]
+                trees = few.column("tree").take(pc.list_parent_indices(members))
+                yield pa.record_batch([trees, *rows.flatten(), pa.array(paths, pa.string())], schema.names)
+
+    return blocks.select("tree", "count", "members", "path").mapInArrow(open_blocks, schema)
 
 
 @F.arrow_udf(T.StringType())
