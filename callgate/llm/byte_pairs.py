@@ -24,14 +24,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callgate.llm.documents import read_table, text_of
 
 WORDS_FILE = "word_bpe_49k.json"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+ROWS_AT_ONCE = 200
 LONGEST_REMEMBERED = 64
 
 
@@ -136,30 +137,22 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def encoded(text: Column, path: str) -> Column:
-    """The tokens of ``text`` as binary: four bytes each, little-endian."""
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([vocabulary(path).encode(t.as_py()) for t in texts], pa.binary())
-
-    return F.arrow_udf(encode, "binary")(F.coalesce(text.cast("string"), F.lit("")))
-
-
-def decoded(tokens: Column, path: str) -> Column:
-    """The text that ``tokens``, as :func:`encoded` gives them, stand for."""
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            yield pa.array([vocabulary(path).decode(t.as_py()) for t in rows], pa.string())
-
-    return F.arrow_udf(decode, "string")(tokens)
-
-
 def tokenized(docs: DataFrame, path: str) -> DataFrame:
-    """Per row of ``docs``: doc_id, tokens (binary) and the text they decode to."""
-    found = docs.select(docs["doc_id"], encoded(text_of(docs), path).alias("tokens"))
-    return found.select("doc_id", "tokens", decoded(F.col("tokens"), path).alias("decoded"))
+    """Per row of ``docs``: doc_id, tokens (binary: four bytes each, little-endian)
+    and ``decoded``, the text that they stand for."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                few = batch.slice(at, ROWS_AT_ONCE)
+                tokens = [words.encode(text.as_py()) for text in few.column("text")]
+                back = pa.array([words.decode(t) for t in tokens], pa.string())
+                yield pa.record_batch([few.column("doc_id"), pa.array(tokens, pa.binary()), back], ["doc_id", "tokens", "decoded"])
+
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select(docs["doc_id"], text_of(docs).alias("text"))
+    return texts.mapInArrow(tokenize, f"doc_id {ids}, tokens binary, decoded string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
