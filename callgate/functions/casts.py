@@ -1,351 +1,256 @@
 """Text-to-value casts for contract column types.
 
-Every family turns a raw text column into its conformed type and yields NULL
-for text it does not accept. :func:`cast_text_to` picks the family from a
-contract type name; :func:`strict` wraps any of them so that a non-NULL text
-which does not cast raises at read time instead.
-
-All rules are built-in Spark expressions except JSON validation, which uses
-an Arrow-batched pandas UDF around the standard ``json`` parser because
-Spark's parser rejects repeated object keys.
+Each rule is written once, as SQL over the text of a value, so that DataFrame
+queries and the views a load publishes for plain SQL share it. A rule yields NULL
+for text it does not accept; :func:`strict_sql` raises at read time instead.
+
+Texts may be long and hostile. Repeated groups in patterns are possessive (``*+``):
+Java matches these in a loop, while a greedy group takes a stack frame for each
+repetition and would end the process on a long text.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from callgate.functions.types import FAMILY_OF, INTEGER_RANGES, INTERVAL_TYPE, SPARK_TYPES
+from callgate.functions.types import FAMILY_OF, INTEGER_RANGES, SPARK_TYPES
+
+
+def _strip(v: str) -> str:
+    return rf"regexp_replace({v}, r'^[ \t]+|[ \t]+$', '')"
 
-_SPACE = r"[ \t]*"
 
+def _matches(v: str, pattern: str) -> str:
+    return f"regexp_like({v}, r'{pattern}')"
 
-def _strip(raw: Column) -> Column:
-    return F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
+
+def _part(v: str, pattern: str, group: int) -> str:
+    return f"regexp_extract({v}, r'{pattern}', {group})"
 
 
 # Decimal digits with single '_' between digits, an optional fraction and an
 # optional exponent.
-_DIGITS = r"[0-9]+(?:_[0-9]+)*"
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?\z"
 _HEX = r"^([+-]?)0[xX]0*([0-9a-fA-F]{0,32})\z"
 _TWO_64 = "18446744073709551616"
 
 
-def _integer_value(raw: Column) -> Column:
-    """Whole-number value as decimal(38,0): decimal text (fractions rounded
-    half away from zero, exponents allowed) or 0x hexadecimal."""
-    text = _strip(raw)
-    decimal = F.when(text.rlike(_NUMBER), F.regexp_replace(text, "_", "").try_cast("decimal(38,0)"))
-    hex_sign = F.regexp_extract(text, _HEX, 1)
-    digits = F.lpad(F.regexp_extract(text, _HEX, 2), 32, "0")
-    high, low = (F.conv(F.substring(digits, at, 16), 16, 10).try_cast("decimal(38,0)") for at in (1, 17))
-    hex_value = F.when(high == 0, low).otherwise(
-        F.try_add(F.try_multiply(high.try_cast("decimal(20,0)"), F.lit(_TWO_64).cast("decimal(20,0)")), low).try_cast("decimal(38,0)")
+def integer_sql(v: str, type_name: str) -> str:
+    """Whole number within the contract type's range: decimal text (fractions
+    rounded half away from zero, exponents allowed) or 0x hexadecimal."""
+    low, high = INTEGER_RANGES[type_name]
+    text = _strip(v)
+    digits = f"lpad({_part(text, _HEX, 2)}, 32, '0')"
+    upper, lower = (f"try_cast(conv(substring({digits}, {at}, 16), 16, 10) as decimal(38,0))" for at in (1, 17))
+    both = f"try_add(try_multiply(try_cast({upper} as decimal(20,0)), cast({_TWO_64}BD as decimal(20,0))), {lower})"
+    number = (
+        f"case when {_matches(text, _NUMBER)} then try_cast(replace({text}, '_', '') as decimal(38,0)) "
+        f"when {_matches(text, _HEX)} and {_matches(text, '[xX][0-9a-fA-F]')} then "
+        f"if({_part(text, _HEX, 1)} = '-', -1BD, 1BD) * try_cast({both} as decimal(38,0)) end"
     )
-    hexadecimal = F.when(text.rlike(_HEX) & text.rlike("[xX][0-9a-fA-F]"), F.when(hex_sign == "-", -hex_value).otherwise(hex_value))
-    return F.coalesce(decimal, hexadecimal)
-
+    number = f"try_cast({number} as decimal(38,0))"
+    return f"case when {number} between {low}BD and {high}BD then {number} end"
 
-def cast_integer(raw: Column, type_name: str) -> Column:
-    """Signed or unsigned integer of the contract's width, NULL when invalid
-    or out of range. Signed values come back as their Spark integer type,
-    unsigned ones widened (UTINYINT smallint, ..., UBIGINT decimal(20,0))."""
-    lo, hi = INTEGER_RANGES[type_name]
-    v = _integer_value(raw)
-    return F.when(v.between(F.lit(str(lo)).cast("decimal(38,0)"), F.lit(str(hi)).cast("decimal(38,0)")), v)
 
-
-_FLOAT = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?\z"
 _FLOAT_SPECIAL = r"(?i)^([+-]?)(inf|infinity|nan)\z"
 
 
-def cast_double(raw: Column) -> Column:
-    """Decimal or scientific text, '_' between digits, inf/infinity/nan."""
-    text = _strip(raw)
-    special = F.regexp_extract(text, _FLOAT_SPECIAL, 2)
-    sign = F.regexp_extract(text, _FLOAT_SPECIAL, 1)
-    special_value = (
-        F.when(F.lower(special) == "nan", F.lit(float("nan")))
-        .when(sign == "-", F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf")))
-    )
+def floating_sql(v: str, type_name: str) -> str:
+    """Decimal or scientific text, '_' between digits, inf/infinity/nan. Each
+    precision is read from the text at once, since two steps would round twice."""
+    text, to = _strip(v), SPARK_TYPES[type_name]
     return (
-        F.when(text.rlike(_FLOAT), F.regexp_replace(text, "_", "").try_cast("double"))
-        .when(text.rlike(_FLOAT_SPECIAL), special_value)
+        f"case when {_matches(text, _NUMBER)} then try_cast(replace({text}, '_', '') as {to}) "
+        f"when {_matches(text, _FLOAT_SPECIAL)} then try_cast({text} as {to}) end"
     )
 
 
-def cast_float(raw: Column) -> Column:
-    """As :func:`cast_double`, in single precision. Numbers are read from the text
-    at once, since going through a double would round twice."""
-    text = _strip(raw)
-    number = F.regexp_replace(text, "_", "").try_cast("float")
-    return F.when(text.rlike(_FLOAT), number).otherwise(cast_double(raw).cast("float"))
-
-
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def cast_decimal(raw: Column) -> Column:
+def decimal_sql(v: str) -> str:
     """Fixed point with 3 fraction digits, rounded half away from zero; no
     thousands separators, currency signs or decimal commas."""
-    text = _strip(raw)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("decimal(18,3)"))
-
-
-_TRUE = ["true", "t", "yes", "y", "1"]
-_FALSE = ["false", "f", "no", "n", "0"]
+    return f"case when {_matches(_strip(v), _DECIMAL)} then try_cast({_strip(v)} as decimal(18,3)) end"
 
 
-def cast_boolean(raw: Column) -> Column:
+def boolean_sql(v: str) -> str:
     """Boolean words ignoring case; padded text is not accepted."""
-    low = F.lower(raw)
-    return F.when(low.isin(_TRUE), F.lit(True)).when(low.isin(_FALSE), F.lit(False))
+    return (
+        f"case when lower({v}) in ('true', 't', 'yes', 'y', '1') then true "
+        f"when lower({v}) in ('false', 'f', 'no', 'n', '0') then false end"
+    )
 
 
-_DATE = rf"^{_SPACE}([0-9]{{4}})([-/. ])([0-9]{{1,2}})\2([0-9]{{1,2}}){_SPACE}\z"
+_DATE = r"^[ \t]*([0-9]{4})([-/. ])([0-9]{1,2})\2([0-9]{1,2})[ \t]*\z"
 
 
-def _iso_date(y: Column, m: Column, d: Column) -> Column:
-    return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+def _iso_date(v: str, pattern: str, year: int, month: int, day: int) -> str:
+    return f"concat_ws('-', {_part(v, pattern, year)}, lpad({_part(v, pattern, month)}, 2, '0'), lpad({_part(v, pattern, day)}, 2, '0'))"
 
 
-def cast_date(raw: Column) -> Column:
+def date_sql(v: str) -> str:
     """A 4-digit year, then month and day of 1 or 2 digits, separated by one
     of '-', '/', '.' or ' ' used twice alike. The date must exist."""
-    y = F.regexp_extract(raw, _DATE, 1)
-    m = F.regexp_extract(raw, _DATE, 3)
-    d = F.regexp_extract(raw, _DATE, 4)
-    return F.when(raw.rlike(_DATE), _iso_date(y, m, d).try_cast("date"))
-
-
-_TIME = rf"^{_SPACE}([0-9]{{1,2}}):([0-9]{{2}}):([0-9]{{2}})(?:\.([0-9]{{1,6}}))?{_SPACE}\z"
+    return f"case when {_matches(v, _DATE)} then try_cast({_iso_date(v, _DATE, 1, 3, 4)} as date) end"
 
 
-def _time_text(h: Column, mi: Column, s: Column, frac: Column) -> Column:
-    trimmed = F.regexp_replace(frac, "0+$", "")
-    base = F.concat_ws(":", F.lpad(h, 2, "0"), mi, s)
-    return F.when(trimmed == "", base).otherwise(F.concat(base, F.lit("."), trimmed))
+_TIME = r"^[ \t]*([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,6}))?[ \t]*\z"
 
 
-def _time_ok(h: Column, mi: Column, s: Column) -> Column:
-    return (h.cast("int") <= 23) & (mi.cast("int") <= 59) & (s.cast("int") <= 59)
-
-
-def cast_time(raw: Column) -> Column:
+def time_sql(v: str) -> str:
     """Time of day normalized to 'HH:MM:SS[.fraction]' text."""
-    h, mi, s, frac = (F.regexp_extract(raw, _TIME, i) for i in (1, 2, 3, 4))
-    return F.when(raw.rlike(_TIME) & _time_ok(h, mi, s), _time_text(h, mi, s, frac))
+    h, m, s, fraction = (_part(v, _TIME, i) for i in (1, 2, 3, 4))
+    fraction = f"regexp_replace({fraction}, '0+$', '')"
+    return f"case when {_matches(v, _TIME)} then concat(lpad({h}, 2, '0'), ':', {m}, ':', {s}, if({fraction} = '', '', concat('.', {fraction}))) end"
 
 
 _TIMESTAMP = (
-    rf"^{_SPACE}([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,9}))?)?"
+    r"^[ \t]*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+    r"(?:[ T]([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,9}))?)?"
     r"[ ]?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
-    rf"{_SPACE}\z"
+    r"[ \t]*\z"
 )
 
 
-def _timestamp_parts(raw: Column):
-    parts = [F.regexp_extract(raw, _TIMESTAMP, i) for i in range(1, 9)]
-    y, mo, d, h, mi, s, frac, offset = parts
-    h = F.when(h == "", F.lit("0")).otherwise(h)
-    mi = F.when(mi == "", F.lit("00")).otherwise(mi)
-    s = F.when(s == "", F.lit("00")).otherwise(s)
-    return y, mo, d, h, mi, s, frac, offset
-
-
-def _fraction_micros(frac: Column, digits: int) -> Column:
-    """Fraction rounded half up to ``digits`` places, expressed in micros."""
-    padded = F.rpad(frac, 7, "0")
-    units = F.substring(padded, 1, digits).cast("long") if digits else F.lit(0).cast("long")
-    next_digit = F.substring(padded, digits + 1, 1).cast("int")
-    rounded = units + F.when(next_digit >= 5, 1).otherwise(0)
-    return rounded * (10 ** (6 - digits))
+def _clock(v: str) -> str:
+    """The time of a timestamp text as HH:MM:SS, midnight when it has none."""
+    h, m, s = (_part(v, _TIMESTAMP, i) for i in (4, 5, 6))
+    return f"concat(lpad({h}, 2, '0'), ':', lpad({m}, 2, '0'), ':', lpad({s}, 2, '0'))"
 
 
-def cast_timestamp(raw: Column, type_name: str = "TIMESTAMP") -> Column:
+def timestamp_sql(v: str, type_name: str) -> str:
     """Zoneless timestamp: date, optional ' '/'T' time, optional ignored
     offset. _S rounds to seconds, _MS to milliseconds (half away from zero);
     TIMESTAMP and _NS keep microseconds and drop further digits."""
-    y, mo, d, h, mi, s, frac, _ = _timestamp_parts(raw)
-    base = F.concat(_iso_date(y, mo, d), F.lit(" "), F.lpad(h, 2, "0"), F.lit(":"), mi, F.lit(":"), s)
-    whole = base.try_cast("timestamp_ntz")
-    if type_name == "TIMESTAMP_S":
-        micros = _fraction_micros(frac, 0)
-    elif type_name == "TIMESTAMP_MS":
-        micros = _fraction_micros(frac, 3)
+    fraction = f"rpad({_part(v, _TIMESTAMP, 7)}, 7, '0')"
+    kept = {"TIMESTAMP_S": 0, "TIMESTAMP_MS": 3}.get(type_name)
+    if kept is None:
+        micros = f"cast(substring({fraction}, 1, 6) as bigint)"
     else:
-        micros = F.substring(F.rpad(frac, 6, "0"), 1, 6).cast("long")
-    value = F.timestamp_add("MICROSECOND", micros, whole)
-    return F.when(raw.rlike(_TIMESTAMP) & _time_ok(h, mi, s), value)
+        units = f"cast(concat('0', substring({fraction}, 1, {kept})) as bigint) + if(substring({fraction}, {kept + 1}, 1) >= '5', 1, 0)"
+        micros = f"({units}) * {10 ** (6 - kept)}"
+    whole = f"try_cast(concat({_iso_date(v, _TIMESTAMP, 1, 2, 3)}, ' ', {_clock(v)}) as timestamp_ntz)"
+    return f"case when {_matches(v, _TIMESTAMP)} then timestampadd(MICROSECOND, {micros}, {whole}) end"
 
 
-def cast_timestamptz(raw: Column) -> Column:
-    """Instant: as :func:`cast_timestamp` with microseconds, but a 'Z' or
+def timestamptz_sql(v: str) -> str:
+    """Instant: as :func:`timestamp_sql` with microseconds, but a 'Z' or
     '+HH:MM' offset is applied; text without an offset is read as UTC."""
-    y, mo, d, h, mi, s, frac, offset = _timestamp_parts(raw)
-    norm_offset = (
-        F.when((offset == "") | (offset == "Z"), F.lit("+00:00"))
-        .when(F.length(offset) == 3, F.concat(offset, F.lit(":00")))
-        .otherwise(F.concat(F.substring(offset, 1, 3), F.lit(":"), F.substring(offset, -2, 2)))
-    )
-    text = F.concat(
-        _iso_date(y, mo, d), F.lit("T"), F.lpad(h, 2, "0"), F.lit(":"), mi, F.lit(":"), s,
-        F.lit("."), F.substring(F.rpad(frac, 6, "0"), 1, 6), norm_offset,
-    )
-    return F.when(raw.rlike(_TIMESTAMP) & _time_ok(h, mi, s), text.try_cast("timestamp"))
+    offset = _part(v, _TIMESTAMP, 8)
+    hours = f"if({offset} in ('', 'Z'), '+00', substring({offset}, 1, 3))"
+    minutes = f"if(length({offset}) > 3, substring({offset}, -2, 2), '00')"
+    fraction = f"substring(rpad({_part(v, _TIMESTAMP, 7)}, 6, '0'), 1, 6)"
+    text = f"concat({_iso_date(v, _TIMESTAMP, 1, 2, 3)}, 'T', {_clock(v)}, '.', {fraction}, {hours}, ':', {minutes})"
+    return f"case when {_matches(v, _TIMESTAMP)} then try_cast({text} as timestamp) end"
 
 
-_UNIT = r"(year|month|day|hour|minute|second)s?"
-_PART = rf"([+-]?[0-9]+)[ ]+{_UNIT}"
-_CLOCK = r"([+-]?)([0-9]+):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?"
-_INTERVAL = rf"(?i)^{_SPACE}(?:{_PART}[ ]*)*(?:{_CLOCK})?{_SPACE}\z"
-_MICROS_PER = {"hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000}
+_PART = r"([+-]?[0-9]+)[ ]+(year|month|day|hour|minute|second)s?"
+_CLOCK = r"([+-]?)([0-9]+):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,6}))?"
+_INTERVAL = rf"^[ \t]*(?:{_PART}[ ]*)*+(?:{_CLOCK})?[ \t]*\z"
 
 
-def cast_interval(raw: Column) -> Column:
+def interval_sql(v: str) -> str:
     """'<integer> <unit>' parts, optionally followed by a '[-]H:MM:SS[.f]'
-    clock, into ``struct<months:int,days:int,micros:bigint>``."""
-    low = F.lower(raw)
-    amounts = F.regexp_extract_all(low, F.lit(_PART), 1)
-    units = F.regexp_extract_all(low, F.lit(_PART), 2)
-    pairs = F.arrays_zip(amounts.alias("n"), units.alias("u"))
-
-    # Sums are exact decimals; what does not fit the result type is NULL.
-    wide = "decimal(38,0)"
-
-    def total(unit_factor):
-        return F.aggregate(
-            pairs,
-            F.lit(0).cast(wide),
-            lambda acc, p: (acc + F.coalesce(unit_factor(p["u"]).cast("decimal(12,0)") * p["n"].try_cast("decimal(18,0)"), F.lit(0))).cast(wide),
-        )
-
-    in_range = F.forall(amounts, lambda n: n.try_cast("decimal(18,0)").isNotNull())
-    months = total(lambda u: F.when(u == "year", 12).when(u == "month", 1))
-    days = total(lambda u: F.when(u == "day", 1))
-    part_micros = total(
-        lambda u: F.when(u == "hour", F.lit(_MICROS_PER["hour"]))
-        .when(u == "minute", F.lit(_MICROS_PER["minute"]))
-        .when(u == "second", F.lit(_MICROS_PER["second"]))
-    )
-    clock = F.regexp_extract(low, rf"{_CLOCK}{_SPACE}\z", 0)
-    c_sign = F.regexp_extract(clock, _CLOCK, 1)
-    c_h, c_m, c_s, c_f = (F.regexp_extract(clock, _CLOCK, i).try_cast("decimal(18,0)") for i in (2, 3, 4, 5))
-    c_frac = F.substring(F.rpad(F.regexp_extract(clock, _CLOCK, 5), 6, "0"), 1, 6).try_cast("long")
-    clock_micros = (c_h * F.lit(3_600_000_000) + c_m * 60_000_000 + c_s * 1_000_000 + c_frac).cast(wide)
-    clock_micros = F.when(clock == "", F.lit(0)).otherwise(
-        F.when(c_sign == "-", -clock_micros).otherwise(clock_micros)
-    )
-    has_content = (F.size(amounts) > 0) | (clock != "")
-    value = F.struct(
-        months.try_cast("int").alias("months"),
-        days.try_cast("int").alias("days"),
-        (part_micros + clock_micros).try_cast("bigint").alias("micros"),
+    clock, into ``struct<months:int,days:int,micros:bigint>``. Sums are exact;
+    what does not fit the result type is NULL."""
+    low = f"lower({v})"
+    amounts, units = (f"regexp_extract_all({low}, r'{_PART}', {i})" for i in (1, 2))
+
+    def total(factors: dict[str, int]) -> str:
+        factor = " ".join(f"when u = '{unit}' then {n}BD" for unit, n in factors.items())
+        parts = f"zip_with({amounts}, {units}, (n, u) -> (case {factor} else 0BD end) * try_cast(n as decimal(18,0)))"
+        return f"aggregate({parts}, cast(0 as decimal(38,0)), (a, p) -> cast(a + p as decimal(38,0)))"
+
+    # The clock is what follows the last part.
+    clock = rf"regexp_extract({low}, r'{_CLOCK}[ \t]*\z', 0)"
+    h, m, s = (f"try_cast({_part(clock, _CLOCK, i)} as decimal(18,0))" for i in (2, 3, 4))
+    fraction = f"cast(rpad({_part(clock, _CLOCK, 5)}, 6, '0') as int)"
+    micros = f"if({_part(clock, _CLOCK, 1)} = '-', -1, 1) * ({h} * 3600000000 + {m} * 60000000 + {s} * 1000000 + {fraction})"
+    months = f"try_cast({total({'year': 12, 'month': 1})} as int)"
+    days = f"try_cast({total({'day': 1})} as int)"
+    parts = total({"hour": 3_600_000_000, "minute": 60_000_000, "second": 1_000_000})
+    micros = f"try_cast({parts} + if({clock} = '', 0, {micros}) as bigint)"
+    value = f"named_struct('months', {months}, 'days', {days}, 'micros', {micros})"
+    return (
+        f"case when {_matches(low, _INTERVAL)} and {_matches(v, '[0-9]')} "
+        f"and {months} is not null and {days} is not null and {micros} is not null then {value} end"
     )
-    fits = in_range & value["months"].isNotNull() & value["days"].isNotNull() & value["micros"].isNotNull()
-    ok = raw.rlike(_INTERVAL) & has_content & ((clock == "") | (c_m < 60) & (c_s < 60))
-    return F.when(ok & fits, value).cast(INTERVAL_TYPE)
 
 
-_UUID_PLAIN = r"^[0-9a-fA-F]{32}\z"
-_UUID_HYPHEN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+_UUID = r"^(\{?)([0-9a-fA-F]{8})(-?)([0-9a-fA-F]{4})\3([0-9a-fA-F]{4})\3([0-9a-fA-F]{4})\3([0-9a-fA-F]{12})(\}?)\z"
 
 
-def cast_uuid(raw: Column) -> Column:
+def uuid_sql(v: str) -> str:
     """32 hex digits, plain or 8-4-4-4-12, optionally in braces; returned in
     lower-case hyphenated form."""
-    inner = F.when(raw.rlike(r"^\{.*\}\z"), F.regexp_extract(raw, r"^\{(.*)\}\z", 1)).otherwise(raw)
-    ok = inner.rlike(_UUID_PLAIN) | inner.rlike(_UUID_HYPHEN)
-    hexes = F.lower(F.regexp_replace(inner, "-", ""))
-    pretty = F.concat_ws(
-        "-",
-        F.substring(hexes, 1, 8), F.substring(hexes, 9, 4), F.substring(hexes, 13, 4),
-        F.substring(hexes, 17, 4), F.substring(hexes, 21, 12),
-    )
-    return F.when(ok, pretty)
-
-
-def _reject_constant(name):
-    raise ValueError(name)
+    parts = ", ".join(_part(v, _UUID, i) for i in (2, 4, 5, 6, 7))
+    braces = f"length({_part(v, _UUID, 1)}) = length({_part(v, _UUID, 8)})"
+    return f"case when {_matches(v, _UUID)} and {braces} then lower(concat_ws('-', {parts})) end"
 
 
-@F.pandas_udf(T.BooleanType())
-def _json_valid(texts: pd.Series) -> pd.Series:
-    def ok(t):
-        if t is None:
-            return None
-        try:
-            json.loads(t, parse_constant=_reject_constant, parse_int=str)
-            return True
-        except (ValueError, RecursionError):
-            return False
+_JSON_STRING = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1F]*+)*+"'
 
-    return texts.map(ok).astype("boolean")
 
-
-def cast_json(raw: Column) -> Column:
+def json_sql(v: str) -> str:
     """Exactly one JSON value, optional surrounding white space; repeated
-    object keys are accepted; the text is kept unchanged."""
-    return F.when(_json_valid(raw), raw)
-
+    object keys are accepted; the text is kept unchanged. Values nested more than
+    about 1,000 deep are not accepted.
 
-# ASCII characters other than '\', or '\x' followed by two hex digits.
-_BINARY_OK = r"^(?:[\x00-\x5B\x5D-\x7F]|\\x[0-9a-fA-F]{2})*\z"
+    Spark counts the elements of a JSON array without looking at what follows it.
+    So strings are checked and emptied first, and what is left must be one element
+    of two arrays: a text that closes the array itself cannot fit both."""
+    bare = f"regexp_replace({v}, r'{_JSON_STRING}', '\"\"')"
+    short = f"regexp_replace({bare}, r'(?<=[1-9.])[0-9]++', '1')"  # long numbers are valid too
+    lexical = rf"not regexp_like(replace({bare}, '\"\"', ''), '[\"\\\']')"
+    fits = " and ".join(f"json_array_length(concat('[', {short}, '{rest}]')) = {n}" for rest, n in ((",0", 2), (",0,0", 3)))
+    return f"case when {lexical} and {fits} then {v} end"
 
 
-def cast_binary(raw: Column) -> Column:
+def binary_sql(v: str) -> str:
     """Bytes: each ASCII character gives its byte and '\\xHH' gives byte HH;
     any other backslash or a non-ASCII character makes the value NULL."""
-    tokens = F.regexp_extract_all(raw, F.lit(r"(?s)(\\x[0-9a-fA-F]{2}|.)"), 1)
-    hexed = F.transform(
-        tokens,
-        lambda t: F.when(F.length(t) == 4, F.substring(t, 3, 2)).otherwise(F.hex(t)),
-    )
-    return F.when(raw.rlike(_BINARY_OK), F.unhex(F.array_join(hexed, "")))
-
-
-def cast_text_to(raw: Column, contract_type: str) -> Column:
-    """Lenient cast of raw text to a contract type (NULL when it does not
-    cast). ``contract_type`` must be one of the allowed names, any case."""
-    t = contract_type.upper()
-    fam = FAMILY_OF[t]
-    if fam == "text":
-        return raw
-    if fam in ("signed", "unsigned"):
-        return cast_integer(raw, t).cast(SPARK_TYPES[t])
-    if fam == "floating":
-        return cast_double(raw) if t == "DOUBLE" else cast_float(raw)
-    if fam == "decimal":
-        return cast_decimal(raw)
-    if fam == "boolean":
-        return cast_boolean(raw)
-    if fam == "date":
-        return cast_date(raw)
-    if fam == "time":
-        return cast_time(raw)
-    if fam == "timestamp":
-        return cast_timestamp(raw, t)
-    if fam == "timestamptz":
-        return cast_timestamptz(raw)
-    if fam == "interval":
-        return cast_interval(raw)
-    if fam == "uuid":
-        return cast_uuid(raw)
-    if fam == "json":
-        return cast_json(raw)
-    return cast_binary(raw)
-
-
-def strict(raw: Column, value: Column, column_name: str) -> Column:
-    """Raise at read time when a non-NULL raw text does not cast."""
-    return F.when(
-        raw.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"Conversion Error: could not convert value in column '{column_name}': "), raw)),
-    ).otherwise(value)
+    wrong = r"[^\x00-\x7F]|\\(?!x[0-9a-fA-F]{2})"
+    tokens = rf"regexp_extract_all({v}, r'(?s)(\\x..|.)', 1)"
+    hexed = f"array_join(transform({tokens}, t -> if(length(t) = 4, substring(t, 3, 2), hex(t))), '')"
+    return f"case when {_matches(v, wrong)} then null when {_matches(v, 'x')} then unhex({hexed}) else cast({v} as binary) end"
+
+
+_RULES = {
+    "text": lambda v, t: v,
+    "signed": integer_sql,
+    "unsigned": integer_sql,
+    "floating": floating_sql,
+    "decimal": lambda v, t: decimal_sql(v),
+    "boolean": lambda v, t: boolean_sql(v),
+    "date": lambda v, t: date_sql(v),
+    "time": lambda v, t: time_sql(v),
+    "timestamp": timestamp_sql,
+    "timestamptz": lambda v, t: timestamptz_sql(v),
+    "interval": lambda v, t: interval_sql(v),
+    "uuid": lambda v, t: uuid_sql(v),
+    "json": lambda v, t: json_sql(v),
+    "binary": lambda v, t: binary_sql(v),
+}
+
+
+def cast_sql(value: str, contract_type: str) -> str:
+    """SQL of the lenient cast of ``value``, SQL itself, to a contract type (NULL
+    when it does not cast). ``contract_type`` is one of the allowed names, any case."""
+    name = contract_type.upper()
+    return f"cast({_RULES[FAMILY_OF[name]](value, name)} as {SPARK_TYPES[name]})"
+
+
+def strict_sql(value: str, contract_type: str, column_name: str) -> str:
+    """As :func:`cast_sql`, but a non-NULL text that does not cast raises when it
+    is read."""
+    name = column_name.replace("\\", "\\\\").replace("'", "\\'")
+    error = f"raise_error(concat('Conversion Error: could not convert value in column \\'{name}\\': ', {value}))"
+    return f"coalesce({cast_sql(value, contract_type)}, case when {value} is not null then {error} end)"
+
+
+def cast_text_to(value: str, contract_type: str) -> Column:
+    """:func:`cast_sql` as a column."""
+    return F.expr(cast_sql(value, contract_type))

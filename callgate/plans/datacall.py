@@ -16,7 +16,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callgate.functions.casts import cast_json, cast_text_to, strict
+from callgate.functions.casts import cast_sql, strict_sql
 from callgate.functions.types import ALLOWED_TYPES, SPARK_TYPES
 from callgate.operators import discovery, validation
 from callgate.operators.ranking import number_rows
@@ -367,16 +367,13 @@ def conformed_columns(cols: list, strict_casts: bool) -> list[Column]:
     """Typed canonical columns for one contract from a ``positions`` map."""
     out = []
     for c in cols:
-        raw = F.try_element_at(F.col("fields"), F.try_element_at(F.col("positions"), F.lit(c["column_no"])))
         name = sanitized_name(c["canonical"])
         if (c["type"] or "").upper() not in SPARK_TYPES:
             # No file conforms to a contract with such a type.
             out.append(F.lit(None).cast("string").alias(name))
             continue
-        value = cast_text_to(raw, c["type"])
-        if strict_casts:
-            value = strict(raw, value, name)
-        out.append(value.cast(SPARK_TYPES[c["type"].upper()]).alias(name))
+        raw = f"try_element_at(fields, try_element_at(positions, {c['column_no']}))"
+        out.append(F.expr(strict_sql(raw, c["type"], name) if strict_casts else cast_sql(raw, c["type"])).alias(name))
     return out
 
 
@@ -393,20 +390,8 @@ def sanitized_name(name: str | None) -> str:
     return out
 
 
-def value_ok(raw: Column, type_col: Column, types: list[str]) -> Column:
-    """Whether ``raw`` casts under its row's contract type (JVM families)."""
-    expr = None
-    for t in types:
-        ok = cast_text_to(raw, t).isNotNull()
-        expr = F.when(type_col == t, ok) if expr is None else expr.when(type_col == t, ok)
-    return expr
-
-
 def cast_ok(values: DataFrame) -> DataFrame:
-    """Add ``ok`` to rows with ``raw`` and upper-cased ``type``. JSON rows
-    are checked apart so the Python parser sees only JSON text."""
-    jvm_types = [t for t in ALLOWED_TYPES if t != "JSON"]
-    jvm = values.where(F.col("type") != "JSON").withColumn("ok", value_ok(F.col("raw"), F.col("type"), jvm_types))
-    js = values.where(F.col("type") == "JSON").withColumn("ok", cast_json(F.col("raw")).isNotNull())
-    return jvm.unionByName(js)
-
+    """Add ``ok`` to rows with ``raw`` and upper-cased ``type``: whether the text
+    casts to its contract type."""
+    rules = " ".join(f"when type = '{t}' then {cast_sql('raw', t)} is not null" for t in ALLOWED_TYPES)
+    return values.withColumn("ok", F.expr(f"case {rules} end"))

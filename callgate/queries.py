@@ -365,7 +365,7 @@ def cast_family(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
     )
     value = None
     for t in types:
-        v = cast_text_to(F.col("raw"), t)
+        v = cast_text_to("raw", t)
         if family == "signed":
             v = v.cast("decimal(38,0)")
         elif family == "unsigned":

@@ -92,36 +92,36 @@ CASES = [
 
 @pytest.mark.parametrize("type_name,raw,expected", CASES)
 def test_cast_families(spark, type_name, raw, expected):
-    got = _one(spark, raw, lambda c: casts.cast_text_to(c, type_name))
+    got = _one(spark, raw, lambda c: casts.cast_text_to("v", type_name))
     norm = [bytes(g) if isinstance(g, (bytearray, memoryview)) else g for g in got]
     assert norm == expected
 
 
 def test_timestamp_rounding_and_offsets(spark):
     raw = ["2031-03-04 05:06:07.5", "2031-03-04T05:06:07.1235+02:00", "2031-03-04", "2031-04-31 10:00:00"]
-    s = _one(spark, raw, lambda c: casts.cast_timestamp(c, "TIMESTAMP_S"))
-    ms = _one(spark, raw, lambda c: casts.cast_timestamp(c, "TIMESTAMP_MS"))
+    s = _one(spark, raw, lambda c: casts.cast_text_to("v", "TIMESTAMP_S"))
+    ms = _one(spark, raw, lambda c: casts.cast_text_to("v", "TIMESTAMP_MS"))
     assert s == [dt.datetime(2031, 3, 4, 5, 6, 8), dt.datetime(2031, 3, 4, 5, 6, 7), dt.datetime(2031, 3, 4), None]
     assert ms[1] == dt.datetime(2031, 3, 4, 5, 6, 7, 124000)
-    tz = _one(spark, ["2031-03-04T05:06:07+02:00", "2031-03-04 05:06:07", "10:00:00"], casts.cast_timestamptz)
+    tz = _one(spark, ["2031-03-04T05:06:07+02:00", "2031-03-04 05:06:07", "10:00:00"], lambda c: casts.cast_text_to("v", "TIMESTAMPTZ"))
     assert tz[0] == dt.datetime(2031, 3, 4, 3, 6, 7) and tz[1] == dt.datetime(2031, 3, 4, 5, 6, 7) and tz[2] is None
 
 
 def test_interval_examples(spark):
-    got = _one(spark, ["1 month 2 days", "3 hours", "02:30:00", "-1 day 01:00:00", "soon", "2 years"], casts.cast_interval)
+    got = _one(spark, ["1 month 2 days", "3 hours", "02:30:00", "-1 day 01:00:00", "soon", "2 years"], lambda c: casts.cast_text_to("v", "INTERVAL"))
     assert [tuple(g) if g else None for g in got] == [
         (1, 2, 0), (0, 0, 10_800_000_000), (0, 0, 9_000_000_000), (0, -1, 3_600_000_000), None, (24, 0, 0)
     ]
 
 
 def test_floating(spark):
-    got = _one(spark, ["1e-3", "1_0.5", "1.5d", "-inf", "NaN", " 2 "], casts.cast_double)
+    got = _one(spark, ["1e-3", "1_0.5", "1.5d", "-inf", "NaN", " 2 "], lambda c: casts.cast_text_to("v", "DOUBLE"))
     assert got[0] == 0.001 and got[1] == 10.5 and got[2] is None and got[3] == float("-inf")
     assert got[4] != got[4] and got[5] == 2.0
 
 
 def test_values_at_the_edge_of_a_type(spark):
-    one = lambda raw, name: _one(spark, raw, lambda c: casts.cast_text_to(c, name))
+    one = lambda raw, name: _one(spark, raw, lambda c: casts.cast_text_to("v", name))
     assert one(["0x0000000000000001F", "-0x10", "0x", "0x10000000000000000", "7\n"], "BIGINT") == [31, -16, None, None, None]
     assert one(["0x10000000000000000"], "HUGEINT") == [Decimal(2**64)]
     # Halfway in double precision, but just above it in the text.
@@ -132,9 +132,27 @@ def test_values_at_the_edge_of_a_type(spark):
     assert one(["9" * 5000], "JSON") == ["9" * 5000]
 
 
+def test_long_texts_give_a_value_or_null(spark):
+    one = lambda raw, name: _one(spark, raw, lambda c: casts.cast_text_to("v", name))
+    n = 1_000_000
+    assert [bytes(b) if b else b for b in one(["a" * n, "\\x41" * (n // 4), "a" * n + "\\"], "BLOB")] == [b"a" * n, b"A" * (n // 4), None]
+    assert one(["1 day " * (n // 6), "1 day " * (n // 6) + "soon"], "INTERVAL")[1] is None
+    for name in ("BIGINT", "UBIGINT", "DOUBLE", "DECIMAL"):
+        assert one(["1_" * (n // 2), "x" * n, "(" * n], name) == [None] * 3
+    assert one(["1" + "_0" * 200_000], "BIGINT") == [None]
+    escapes = '"' + "\\n" * (n // 2) + '"'
+    assert one([escapes, escapes + "x"], "JSON") == [escapes, None]
+
+
+def test_json_follows_the_grammar(spark):
+    good = ['{"a":1,"a":[2,{"b":null}]}', " 1 ", '"it\'s \\u00e9 \\" []"', "-0.5e+3", "[]", "true", '""', "0.0001", "9" * 5000]
+    bad = ["", " ", "01", "1.", "+1", ".5", "[1,]", "{a:1}", "{'a':1}", "'a'", '"a\tb"', '"\\x"', '"abc', "1 2", "1] [2", "1,0] x", '{"a" "b"}', "NaN", "tru", "1 //x", '"a""b"']
+    assert _one(spark, good + bad, lambda c: casts.cast_text_to("v", "JSON")) == good + [None] * len(bad)
+
+
 def test_interval_out_of_range_is_null(spark):
     raw = ["3000000000 months", "12345678901234567890 days", "9" * 30 + ":00:00", "400000000 hours", "5 days\n"]
-    got = _one(spark, raw, casts.cast_interval)
+    got = _one(spark, raw, lambda c: casts.cast_text_to("v", "INTERVAL"))
     assert got[:3] == [None] * 3 and tuple(got[3]) == (0, 0, 400_000_000 * 3_600_000_000) and got[4] is None
 
 
