@@ -21,7 +21,7 @@ from callgate.functions.types import ALLOWED_TYPES, SPARK_TYPES
 from callgate.operators import discovery, validation
 from callgate.operators.ranking import number_rows
 from callgate.session import materialize
-from callgate.sources.readers import scan_records, scan_summaries
+from callgate.sources.readers import OpenFile, scan_records, scan_summaries, stored_content
 from callgate.sources.tables import (
     MAIN_MANIFEST,
     IntakeTables,
@@ -43,7 +43,8 @@ class DataCall:
 
     def __init__(self, tables: IntakeTables, manifest: str = MAIN_MANIFEST, as_of=None,
                  max_files_per_entry: int = MAX_FILES_PER_ENTRY, matches: DataFrame | None = None,
-                 group_cols: list[str] | None = None, block_bytes: int = BLOCK_BYTES):
+                 group_cols: list[str] | None = None, block_bytes: int = BLOCK_BYTES,
+                 open_file: OpenFile = stored_content):
         self.tables = tables
         # Shared frames are computed once into the shared checkpoint folder:
         # later plans stay small, and the re-read carries measured sizes for
@@ -53,6 +54,7 @@ class DataCall:
         self.as_of = as_of
         self.max_files_per_entry = max_files_per_entry
         self.block_bytes = block_bytes
+        self.open_file = open_file
         # Several runs can share one DataCall: ``matches`` then carries a
         # ``run_id`` and ``group_cols`` keeps superseding within each run.
         self._matches = matches
@@ -132,7 +134,7 @@ class DataCall:
         readable_kind = self.attempted_files.where(F.col("format").isNotNull() & (F.col("length") > 0)).select(
             "file_id", "format"
         )
-        return scan_summaries(self.with_content(readable_kind))
+        return scan_summaries(self.with_content(readable_kind), self.open_file)
 
     @cached_property
     def health(self) -> DataFrame:
@@ -293,7 +295,7 @@ class DataCall:
     def records(self, attempts: DataFrame, carry: list[str]) -> DataFrame:
         """Data records of the files of ``attempts`` (file-level frame with
         ``file_id`` and ``format``), carrying the named attempt columns."""
-        return scan_records(self.with_content(attempts.select("file_id", "format", *carry)), carry)
+        return scan_records(self.with_content(attempts.select("file_id", "format", *carry)), carry, self.open_file)
 
     def conformed(self, table_name: str, strict_casts: bool = False) -> DataFrame:
         """Union of the conformed records of every valid, winning attempt whose

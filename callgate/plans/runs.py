@@ -23,6 +23,7 @@ from callgate.functions.text import file_name
 from callgate.operators import discovery
 from callgate.plans.datacall import MAX_FILES_PER_ENTRY, DataCall
 from callgate.session import materialize
+from callgate.sources.readers import OpenFile, stored_content
 from callgate.sources.tables import MAIN_MANIFEST, IntakeTables, contract_tables, manifest_entries
 
 # Entry checks in the order a run applies them.
@@ -55,10 +56,12 @@ def last_run(tables: IntakeTables, manifest: str = MAIN_MANIFEST, preview: bool
 class RunSet:
     """Attempts and verdicts of several runs, computed together."""
 
-    def __init__(self, tables: IntakeTables, runs: list, max_files_per_entry: int = MAX_FILES_PER_ENTRY):
+    def __init__(self, tables: IntakeTables, runs: list, max_files_per_entry: int = MAX_FILES_PER_ENTRY,
+                 open_file: OpenFile = stored_content):
         self.tables = tables
         self.runs = runs
         self.cap = max_files_per_entry
+        self.open_file = open_file
         spark = tables.load_runs.sparkSession
         self.spark = spark
         self.run_frame = spark.createDataFrame(
@@ -135,7 +138,8 @@ class RunSet:
         """File-level validation shared by the completed runs' attempts."""
         done = self.outcomes.where(F.col("outcome") == "completed").select("run_id")
         matches = self.raw_matches.join(done, "run_id", "left_semi")
-        return DataCall(self.tables, matches=matches, group_cols=["run_id"], max_files_per_entry=self.cap)
+        return DataCall(self.tables, matches=matches, group_cols=["run_id"], max_files_per_entry=self.cap,
+                        open_file=self.open_file)
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -8,11 +8,15 @@ job that dies part-way leaves no partial rows behind:
 ``ledger``      attempt events: 'started' before a file is read, 'finished'
                 with its row count once it landed
 ``quarantine``  one row per rejected attempt
-``raw``         landed text records, partitioned by staging zone
+``raw``         landed text records, one folder per file, however many objects
+                show the file
+``landings``    which files have landed for which object
 ``views``       publish and drop events of valid and quarantine views
 ``view_columns`` the column description of each published valid view
 ``deliveries``  deliveries seen by the intake stream, with their batch
 
+:mod:`callgate.plans.catalog` makes the tables and views readable by plain SQL.
+
 The current state (an object's raw rows, its one published view, the load
 ledger with row counts) is derived from these logs by reading them, which is
 what makes reloads, restarts and verdict flips safe.
@@ -20,15 +24,13 @@ what makes reloads, restarts and verdict flips safe.
 
 from __future__ import annotations
 
-import hashlib
-import re
-import unicodedata
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callgate.functions.casts import cast_sql, strict_sql
 from callgate.functions.text import sanitize_identifier
+from callgate.plans import catalog
 
 SCHEMAS = {
     "objects": "kind string, name string, name_key string, seq bigint, created_at timestamp_ntz",
@@ -41,10 +43,8 @@ SCHEMAS = {
         "seq bigint, run_id bigint, line_no int, file_id bigint, load_id string, "
         "table_name string, error_message string, quarantined_at timestamp_ntz"
     ),
-    "raw": (
-        "staging string, object_name string, object_key string, file_id bigint, load_id string, "
-        "record_no bigint, header array<string>, fields array<string>"
-    ),
+    "raw": "record_no bigint, header array<string>, fields array<string>, file_id bigint",
+    "landings": "staging string, object_name string, object_key string, file_id bigint, load_id string",
     "views": (
         "seq bigint, run_id bigint, event string, zone_kind string, view_name string, staging string, "
         "object_name string, object_key string, file_id bigint, line_no int, contract string, "
@@ -62,17 +62,6 @@ class LoadInterrupted(RuntimeError):
     """Raised when a load is stopped at a chosen step (used to exercise restarts)."""
 
 
-def catalog_name(name: str) -> str:
-    """ASCII identifier for Spark's catalog, which accepts only letters,
-    digits and '_'. Names that are not already safe keep a readable ASCII
-    form plus a hash of the exact name, so distinct names stay distinct."""
-    if re.fullmatch(r"[A-Za-z0-9_]+", name or ""):
-        return name.lower()
-    folded = unicodedata.normalize("NFKD", name or "").encode("ascii", "ignore").decode("ascii")
-    folded = re.sub(r"[^A-Za-z0-9_]", "_", folded).lower()
-    return f"{folded}_{hashlib.sha256((name or '').encode('utf-8')).hexdigest()[:8]}"
-
-
 class Warehouse:
     """Append-only intake storage under ``root``."""
 
@@ -83,7 +72,7 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, name: str) -> bool:
+    def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
@@ -91,16 +80,22 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         schema = T._parse_datatype_string(SCHEMAS[name])
-        if not self._exists(name):
+        if not self.exists(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+    def append(self, name: str, df: DataFrame) -> None:
         cols = [f.name for f in T._parse_datatype_string(SCHEMAS[name]).fields]
-        writer = df.select(*cols).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(name))
+        df.select(*cols).write.mode("append").parquet(self.path(name))
+        if name in ("ledger", "quarantine"):
+            self.spark.catalog.refreshTable(catalog.table_of(self, name))
+
+    def land(self, records: DataFrame) -> None:
+        """Write whole files of text records. Landing a file again replaces its
+        folder, so an interrupted landing leaves no record twice."""
+        cols = [f.name for f in T._parse_datatype_string(SCHEMAS["raw"]).fields]
+        writer = records.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("file_id").parquet(self.path("raw"))
 
     def next_seq(self) -> int:
         """Sequence number after every ledger entry written so far."""
@@ -127,39 +122,20 @@ class Warehouse:
             )
         for r in created:
             if r["kind"] == "zone":
-                self.spark.sql(
-                    f"CREATE DATABASE IF NOT EXISTS `{catalog_name(r['name'])}` "
-                    f"LOCATION '{self.path('zones')}/{catalog_name(r['name'])}'"
-                )
+                catalog.create_database(self, r["name"])
+        catalog.create_audit_tables(self)
         new.unpersist()
         return self.spark.createDataFrame([(r["kind"], r["name"]) for r in created], "kind string, name string")
 
     # ---------------------------------------------------- derived views
     def table_load(self) -> DataFrame:
         """The load ledger: one row per attempt with its final row count."""
-        ledger = self.read("ledger")
-        started = ledger.where(F.col("event") == "started")
-        finished = ledger.where(F.col("event") == "finished").select(
-            "run_id", "line_no", "file_id", "load_id", F.col("row_count").alias("_count")
-        )
-        return started.join(finished, ["run_id", "line_no", "file_id", "load_id"], "left").select(
-            "seq", "run_id", "line_no", "file_id", "table_schema", "table_name", "file_name", "file_path",
-            "imported_at", F.col("_count").alias("row_count"),
-        )
+        return self.spark.sql(catalog.TABLE_LOAD_SQL, ledger=self.read("ledger"))
 
     def failed_loads(self) -> DataFrame:
         """Ledger rows without a row count that no later row of the same
         zone, table and path completed."""
-        tl = self.table_load()
-        done = tl.where(F.col("row_count").isNotNull()).groupBy("table_schema", "table_name", "file_path").agg(
-            F.max("seq").alias("_done")
-        )
-        return (
-            tl.where(F.col("row_count").isNull())
-            .join(done, ["table_schema", "table_name", "file_path"], "left")
-            .where(F.col("_done").isNull() | (F.col("_done") <= F.col("seq")))
-            .select("table_schema", "table_name", "file_name", "file_path", "imported_at")
-        )
+        return self.spark.sql(catalog.FAILED_LOADS_SQL, table_load=self.table_load())
 
     def current_views(self) -> DataFrame:
         """The one published view of every object: its latest publication."""
@@ -180,70 +156,35 @@ class Warehouse:
         """Each raw object's rows as of its latest landed load."""
         ledger = self.read("ledger").where((F.col("event") == "finished") & F.col("landed"))
         latest = ledger.groupBy(F.col("table_schema").alias("staging"), F.lower("table_name").alias("object_key")).agg(
-            F.max(F.struct("seq", "file_id")).alias("l")
-        ).select("staging", "object_key", F.col("l.file_id").alias("file_id"))
-        return self.read("raw").join(latest, ["staging", "object_key", "file_id"], "left_semi")
+            F.max(F.struct("seq", "file_id", F.col("table_name").alias("object_name"))).alias("l")
+        )
+        return self.read("raw").join(latest.select("staging", "object_key", "l.object_name", "l.file_id"), "file_id")
 
     def view(self, view_name: str, strict_casts: bool = True) -> DataFrame:
         """The current view published under ``view_name``, read lazily from
         the raw records. A valid-zone view is typed and renamed to the
         contract's columns (strict by default: reading a value that does not
         cast raises); a quarantine view shows the raw records whole."""
-        from callgate.functions.casts import cast_text_to, strict
-
         current = self.current_views().where(F.col("view_name") == view_name).first()
         if current is None:
             raise KeyError(view_name)
-        raw = self.read("raw").where(
-            (F.col("staging") == current["staging"])
-            & (F.col("object_key") == current["object_key"])
-            & (F.col("file_id") == current["file_id"])
-        )
+        raw = self.read("raw").where(F.col("file_id") == current["file_id"])
         if current["zone_kind"] == "invalid":
             return raw.select("record_no", "header", "fields")
-        cols = (
-            self.read("view_columns")
-            .where((F.col("view_name") == view_name) & (F.col("seq") == current["seq"]))
-            .orderBy("column_no")
-            .collect()
-        )
+        described = self.read("view_columns").where((F.col("view_name") == view_name) & (F.col("seq") == current["seq"]))
         out = []
-        for c in cols:
-            value = F.lit(None).cast(c["spark_type"]) if c["position"] is None else None
-            if value is None:
-                text = F.element_at(F.col("fields"), F.lit(c["position"]))
-                value = cast_text_to(text, c["contract_type"])
-                if strict_casts:
-                    value = strict(text, value, c["column_name"])
-            out.append(value.cast(c["spark_type"]).alias(c["column_name"]))
+        for c in described.orderBy("column_no").collect():
+            value = F.lit(None).cast(c["spark_type"])
+            if c["position"] is not None:
+                text = f"get(fields, {c['position'] - 1})"
+                value = F.expr(strict_sql(text, c["contract_type"], c["column_name"]) if strict_casts else cast_sql(text, c["contract_type"]))
+            out.append(value.alias(c["column_name"]))
         return raw.select(*out)
 
-    def register_views(self, view_names: list[str] | None = None) -> list[str]:
-        """Register current publications on request (each costs one catalog
-        call, so pass ``view_names`` to register only the views needed):
-        quarantine views as catalog views over the raw records, conformed
-        views as session views of :meth:`view` (their casts are not
-        expressible as view SQL). Returns the names."""
-        views = self.current_views()
-        if view_names is not None:
-            views = views.where(F.col("view_name").isin(list(view_names)))
-        names = []
-        for r in views.collect():
-            zone, obj = r["view_name"].split(".", 1)
-            if r["zone_kind"] == "valid":
-                name = f"{catalog_name(zone)}__{catalog_name(obj)}"
-                self.view(r["view_name"]).createOrReplaceTempView(name)
-                names.append(name)
-                continue
-            name = f"`{catalog_name(zone)}`.`{catalog_name(obj)}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog_name(zone)}` LOCATION '{self.path('zones')}/{catalog_name(zone)}'")
-            key = r["object_key"].replace("'", "''")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {name} AS SELECT record_no, header, fields FROM parquet.`{self.path('raw')}` "
-                f"WHERE staging = '{r['staging']}' AND file_id = {r['file_id']} AND object_key = '{key}'"
-            )
-            names.append(name)
-        return names
+    def register(self) -> int:
+        """Make all that the warehouse holds readable by plain SQL, in an application
+        whose catalog does not know it yet. Returns the number of objects."""
+        return catalog.publish(self)
 
 
 def zone_rows(verdicts: DataFrame, runs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,15 +19,19 @@ from callgate.functions.casts import cast_text_to
 from callgate.functions.text import fold, sanitize_identifier, stem, stem_hash
 from callgate.functions.types import FAMILIES, SPARK_TYPES
 from callgate.operators import discovery
+from callgate.plans import catalog
 from callgate.plans.datacall import MAX_FILES_PER_ENTRY, DataCall, cast_ok, conformed_columns
 from callgate.plans.load import apply_runs, result_rows, run_summary_of
 from callgate.plans.preview import preview_actions
 from callgate.plans.runs import RunSet, first_entry_failures, last_run, schedule
 from callgate.plans.warehouse import LoadInterrupted, Warehouse
 from callgate.session import shared_folder
+from callgate.sources.readers import OpenFile, stored_content
 from callgate.sources.tables import IntakeTables, manifest_entries
 
 
+VIEWS_AT_ONCE = 25  # whose rows one statement counts
+
 # Reference SQL (DuckDB dialect, input tables registered as views under their
 # names) for queries whose result plain SQL states directly; tests compare the
 # Spark queries with it.
@@ -409,33 +414,54 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
 
 
 def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, preview: bool | None = False,
-             max_files_per_entry: int = MAX_FILES_PER_ENTRY) -> RunSet:
+             max_files_per_entry: int = MAX_FILES_PER_ENTRY, open_file: OpenFile = stored_content) -> RunSet:
     t = IntakeTables.read(spark, tables_dir)
     if run_id is None:
         run = last_run(t, preview=preview)
         runs = [run] if run is not None else []
     else:
         runs = schedule(t, manifest=None, include_preview=True, run_ids=[run_id])
-    return RunSet(t, runs, max_files_per_entry=max_files_per_entry)
+    return RunSet(t, runs, max_files_per_entry=max_files_per_entry, open_file=open_file)
 
 
 def _load_last_run(spark: SparkSession, tables_dir: str, run_id: int | None, warehouse: str | None,
-                   max_files_per_entry: int = MAX_FILES_PER_ENTRY):
-    rs = _one_run(spark, tables_dir, run_id, max_files_per_entry=max_files_per_entry)
+                   max_files_per_entry: int = MAX_FILES_PER_ENTRY, open_file: OpenFile = stored_content):
+    rs = _one_run(spark, tables_dir, run_id, max_files_per_entry=max_files_per_entry, open_file=open_file)
     wh = _warehouse(spark, warehouse)
     return rs, wh, apply_runs(rs, wh)
 
 
 def data_call_load(spark: SparkSession, tables_dir: str, run_id: int | None = None,
-                   warehouse: str | None = None, max_files_per_entry: int = MAX_FILES_PER_ENTRY) -> DataFrame:
+                   warehouse: str | None = None, max_files_per_entry: int = MAX_FILES_PER_ENTRY,
+                   open_file: OpenFile = stored_content) -> DataFrame:
     """Run one data-call load (default: the latest load of the main
     manifest): land, validate, publish or quarantine, and audit every
     attempt. A run with a bad manifest entry writes nothing and reports no
-    rows; an entry may match at most ``max_files_per_entry`` files."""
-    _, _, v = _load_last_run(spark, tables_dir, run_id, warehouse, max_files_per_entry)
+    rows; an entry may match at most ``max_files_per_entry`` files. A file that
+    ends the process reading it fails alone. ``open_file`` turns a delivery's id and
+    content into the bytes to read, for contents that are stored encoded."""
+    _, _, v = _load_last_run(spark, tables_dir, run_id, warehouse, max_files_per_entry, open_file)
     return result_rows(v)
 
 
+def warehouse_catalog(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What plain SQL can read after a load, from a session that knows only the
+    warehouse: each table and view with its number of rows."""
+    _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)
+    session = spark.newSession()
+    objects = catalog.readable_objects(Warehouse(session, wh.root)) if wh.exists("objects") else []
+
+    def counted(some: list) -> list:
+        count = "SELECT {} AS i, count(*) AS n FROM {}"
+        rows = session.sql(" UNION ALL ".join(count.format(i, name) for i, (_, _, name) in enumerate(some))).collect()
+        return [(*some[r["i"]], r["n"]) for r in rows]
+
+    parts = [objects[at : at + VIEWS_AT_ONCE] for at in range(0, len(objects), VIEWS_AT_ONCE)]
+    with ThreadPoolExecutor(4) as pool:
+        rows = [row for part in pool.map(counted, parts) for row in part]
+    return spark.createDataFrame(rows, "kind string, object_name string, sql_name string, row_count bigint")
+
+
 def zone_setup(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Zones and audit objects a load creates on an empty warehouse."""
     _, wh, _ = _load_last_run(spark, tables_dir, None, warehouse)

@@ -13,13 +13,14 @@ the driver. Two scans exist:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from callgate.sources.parse import parse_file
+from callgate.sources.isolation import surviving
+from callgate.sources.parse import ParsedFile, parse_file
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -36,14 +37,26 @@ SUMMARY_SCHEMA = T.StructType(
 _OUT_BATCH = 4096
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# How to get a file's bytes from its id and its stored content.
+OpenFile = Callable[[int, bytes], bytes]
+
+
+def stored_content(file_id: int, content: bytes) -> bytes:
+    return content
+
+
+def _summaries(batches: Iterator[pa.RecordBatch], open_file: OpenFile) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
         fmts = batch.column("format").to_pylist()
         contents = batch.column("content")
         out = {f.name: [] for f in SUMMARY_SCHEMA.fields}
-        for i, fid in enumerate(ids):
-            parsed = parse_file(contents[i].as_py(), fmts[i], keep_records=False)
+
+        def summary(i: int) -> dict:
+            return vars(parse_file(open_file(ids[i], contents[i].as_py()), fmts[i], keep_records=False))
+
+        for fid, parsed in zip(ids, surviving(summary, range(len(ids)))):
+            parsed = ParsedFile(**(parsed or {"corrupt": True}))
             out["file_id"].append(fid)
             out["header"].append(parsed.header)
             out["record_count"].append(parsed.record_count)
@@ -67,14 +80,14 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def scan_summaries(files: DataFrame) -> DataFrame:
+def scan_summaries(files: DataFrame, open_file: OpenFile = stored_content) -> DataFrame:
     """One row per file: header (None for zero-byte or broken files), number
-    of data records, ragged records, U+FFFD replacements, broken archive flag
-    and the delimiter used."""
-    return files.select("file_id", "format", "content").mapInArrow(_summaries, SUMMARY_SCHEMA)
+    of data records, ragged records, U+FFFD replacements, whether it is broken and
+    the delimiter used. A file that ends the process that reads it is broken too."""
+    return files.select("file_id", "format", "content").mapInArrow(lambda batches: _summaries(batches, open_file), SUMMARY_SCHEMA)
 
 
-def scan_records(files: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def scan_records(files: DataFrame, carry: list[str] | None = None, open_file: OpenFile = stored_content) -> DataFrame:
     """One row per data record: ``file_id``, 1-based ``record_no`` and
     ``fields`` (NULL for empty values), plus the ``carry`` columns of the
     file. Zero-byte, ragged and broken files give no rows."""
@@ -111,7 +124,7 @@ def scan_records(files: DataFrame, carry: list[str] | None = None) -> DataFrame:
                 return pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
             for i, fid in enumerate(ids):
-                parsed = parse_file(contents[i].as_py(), fmts[i], keep_records=True)
+                parsed = parse_file(open_file(fid, contents[i].as_py()), fmts[i], keep_records=True)
                 for n, rec in enumerate(parsed.records, start=1):
                     buf_ids.append(fid)
                     buf_nos.append(n)

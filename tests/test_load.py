@@ -3,12 +3,16 @@
 All submitters, files and values are made up for the test.
 """
 
+import os
+import signal
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from callgate import queries as q
+from callgate.plans.catalog import sql_name
+from callgate.sources.isolation import surviving
 
 ENTRIES = [
     ("call_main.csv", 2, "Juniper Orchards", "juniper", "*_lots.csv", "harvest.yaml"),
@@ -145,3 +149,82 @@ def test_preview_numbers_its_actions(spark, call_dir):
     assert [r["ordinal"] for r in actions] == list(range(1, len(actions) + 1))
     kinds = [r["operation"] for r in actions]
     assert kinds[0] == "create_schema" and kinds.count("insert_quarantine_log") == 1
+
+
+def test_a_new_session_reads_the_load_with_plain_sql(spark, call_dir, tmp_path):
+    loaded = q.data_call_load(spark, call_dir, run_id=1, warehouse=str(tmp_path)).collect()
+    name = {r["file_id"]: r["object_name"] for r in loaded}
+    other = spark.newSession()
+    organic = other.sql(f"SELECT lot, weight_kg FROM bronze.{name[11]} ORDER BY lot")
+    assert [tuple(r) for r in organic.collect()] == [("N1", Decimal("12.5")), ("N2", Decimal(7)), ("N3", Decimal(1))]
+    assert all("/file_id=11/" in file for file in organic.inputFiles())  # opens its own file's folder only
+    with pytest.raises(Exception, match="organic"):
+        other.sql(f"SELECT organic FROM bronze.{name[11]}").collect()
+    rejected = other.sql(f"SELECT header, fields FROM bronze_quarantine.{name[12]}").collect()
+    assert [tuple(r) for r in rejected] == [(["lot", "picked_on"], ["S1", "2032-03-01"])]
+    assert other.sql(f"SELECT * FROM bronze_raw.{name[12]}").count() == 1
+    attempts = other.sql("SELECT file_path, row_count FROM metadata.table_load").collect()
+    assert {tuple(r) for r in attempts} == {("juniper/north_lots.csv", 3), ("juniper/hill/south_lots.csv", 1), ("fen/press/week1.tsv", None)}
+    assert [r[0] for r in other.sql("SELECT table_name FROM metadata.quarantine").collect()] == ["bronze_raw." + name[12]]
+    assert [r["file_path"] for r in other.sql("SELECT * FROM metadata.v_failed_loads").collect()] == ["fen/press/week1.tsv"]
+
+    # The next run makes the rejected file good: its view moves to the valid zone.
+    q.data_call_load(spark, call_dir, run_id=2, warehouse=str(tmp_path)).collect()
+    assert other.sql(f"SELECT weight_kg FROM bronze.{name[12]}").first()[0] == 40
+    assert not other.catalog.tableExists(f"bronze_quarantine.{name[12]}")
+    other.catalog.refreshTable("metadata.table_load")  # this session had read it before
+    assert other.sql("SELECT * FROM metadata.table_load").count() == 3 + 4
+
+    # An application with an empty catalog registers the warehouse.
+    other.sql(f"DROP VIEW bronze.{name[11]}")
+    assert q.Warehouse(other, str(tmp_path)).register() == 3
+    assert other.sql(f"SELECT lot FROM bronze.{name[11]}").count() == 3
+
+
+def test_catalog_lists_every_object_with_its_rows(spark, call_dir):
+    rows = q.warehouse_catalog(spark, call_dir).collect()
+    counts = sorted((r["kind"], r["row_count"]) for r in rows)
+    assert counts == [("audit", 0), ("audit", 1), ("audit", 4)] + [("conformed", n) for n in (1, 1, 3)] + [("raw", n) for n in (1, 1, 3)]
+    assert len({r["sql_name"] for r in rows}) == len(rows)
+    assert sql_name("Zone.obj", "zone.obj") == "`zone`.`obj__raw`" and sql_name("Zone.obj", "other.obj") == "`zone`.`obj`"
+
+
+def deadly(file_id, content):
+    if file_id in (11, 15):
+        os.kill(os.getpid(), signal.SIGKILL)
+    return content
+
+
+def test_files_that_end_their_reader_fail_alone(spark, call_dir, tmp_path):
+    rows = q.data_call_load(spark, call_dir, warehouse=str(tmp_path), open_file=deadly).collect()
+    assert {r["file_id"]: (r["status"], r["row_count"]) for r in rows} == {
+        11: ("failed", None), 13: ("valid", 1), 14: ("failed", None), 15: ("failed", None)
+    }
+    wh = q.Warehouse(spark, str(tmp_path))
+    assert [r["file_id"] for r in wh.read("raw").collect()] == [13]
+    assert {r["file_path"] for r in wh.failed_loads().collect()} == {"juniper/north_lots.csv", "fen/press/week1.tsv", "fen/press/week2.tsv"}
+
+
+def test_attempts_are_recorded_before_any_file_is_read(spark, call_dir, tmp_path, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("the application ends here")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("callgate.plans.datacall.scan_summaries", crash)
+        with pytest.raises(RuntimeError):
+            q.data_call_load(spark, call_dir, warehouse=str(tmp_path))
+    assert [r[0] for r in spark.sql("SELECT row_count FROM metadata.table_load").collect()] == [None] * 4
+    q.data_call_load(spark, call_dir, warehouse=str(tmp_path)).collect()
+    assert sorted(r[0] or 0 for r in spark.sql("SELECT row_count FROM metadata.table_load").collect()) == [0, 1, 1, 3]
+
+
+def test_work_goes_on_after_an_item_that_ends_its_process():
+    def work(n):
+        if n % 4 == 1:
+            os._exit(1)
+        if n % 4 == 2:
+            raise ValueError(n)
+        return n * "x"
+
+    assert list(surviving(work, range(6))) == ["", None, None, "xxx", "xxxx", None]
+    assert list(surviving(work, [])) == []
