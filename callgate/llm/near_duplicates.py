@@ -9,9 +9,10 @@ Spark spreads the search. A set's tokens are also dealt into more parts than two
 similar sets can differ in, so that similar sets agree on at least one part, and
 documents meet where a part is equal. There each is first compared with the
 smallest member of its meeting only; variants of one text, however many, are then
-linked in a star. The R-tree looks for links between the components that remain.
-Large meetings are split into blocks. No link is lost: similarity is exact, and
-components need no pair whose ends are linked already.
+linked in a star. The R-tree looks for links between the components that remain, and
+a search yields only links that join two of them. Large meetings are split into blocks
+of bounded size. No link is lost: similarity is exact, and components need no pair
+whose ends are linked already.
 
 Sets that are equal are one class from the start, so copies cost one row each.
 
@@ -39,10 +40,12 @@ SHINGLE = 5
 SIMILARITY = 80  # per cent
 GROUPS = 512
 STEP = 1.5  # sets of sizes within this factor are dealt into equally many parts
-BLOCK = 10_000
-ROWS_AT_ONCE = 1_000
+BLOCK_BYTES = 64 << 20  # of token sets and their counts, per side of a search
+CALL_BYTES = 8 << 20  # of small meetings that are searched in one call
 REMEMBERED_CLASSES = 1_000_000
 FANOUT = 16
+FEW = 50  # members of a meeting whose possible pairs are verified one by one
+PLACE = ["point", "cell", "class", "label", "asks", "bytes"]  # of a member in a meeting
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -131,15 +134,14 @@ def meeting_points(tokens: np.ndarray, similarity: int) -> np.ndarray:
 def _described(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, counts = [], [], []
+            sizes, classes = [], []
             for text in batch.column("text").to_pylist():
                 tokens = token_set(text, shingle)
                 sizes.append(len(tokens))
                 classes.append(class_of(tokens))
-                counts.append(np.bincount((tokens % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
             yield pa.record_batch(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(counts, pa.binary())],
-                ["doc_id", "text_hash", "size", "class", "counts"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())],
+                ["doc_id", "text_hash", "size", "class"],
             )
 
     return describe
@@ -173,60 +175,61 @@ def class_of(tokens: np.ndarray) -> int:
 
 
 def _sets(docs: DataFrame, described: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(class, tokens) of the ``wanted`` classes, from one document of each. Their
-    ids are written first: texts stay in place where Spark finds the ids small."""
-    one = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("from_id"))
-    texts = docs.select(docs["doc_id"], text_of(docs).alias("text"))
-    texts = texts.join(materialize(one.select("from_id").distinct()), F.col("doc_id").eqNullSafe(F.col("from_id")), "left_semi")
+    """(of, tokens, counts) of the ``wanted`` classes, from one document of each. Which ones
+    is found from narrow rows and written first: texts stay in place where Spark finds
+    that list small."""
+    row = F.struct(F.col("doc_id").alias("from_id"), F.col("text_hash").alias("from_hash"))
+    one = described.join(wanted, "class", "left_semi").groupBy("class").agg(F.min(row).alias("one")).select("one.*")
+    texts = docs.select(docs["doc_id"], F.xxhash64(text_of(docs)).alias("text_hash"), text_of(docs).alias("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("from_id")) & (F.col("text_hash") == F.col("from_hash"))
+    texts = texts.join(materialize(one.distinct()), same, "left_semi")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 sets = [token_set(text, shingle) for text in batch.column("text").slice(at, 256).to_pylist()]
+                counts = pa.array([group_counts(s).tobytes() for s in sets], pa.binary())
                 yield pa.record_batch(
-                    [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "tokens"]
+                    [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), counts],
+                    ["of", "tokens", "counts"],
                 )
 
-    return texts.select("text").mapInArrow(tokens, "class long, tokens binary")
+    return texts.select("text").mapInArrow(tokens, "of long, tokens binary, counts binary").dropDuplicates(["of"])
 
 
-def _bounded(pairs: DataFrame, counts: DataFrame, similarity: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose summed count minima allow enough overlap."""
+def group_counts(tokens: np.ndarray) -> np.ndarray:
+    """The number of tokens in each group: a set's point."""
+    return np.bincount((tokens % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32) for c in ("left", "right"))
-            most = np.minimum(left, right).sum(axis=1)
-            keep = (100 + similarity) * most >= similarity * (left.sum(axis=1) + right.sum(axis=1))
-            yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
 
-    right = counts.select(F.col("of").alias("b"), F.col("counts").alias("right"))
-    left = counts.select(F.col("of").alias("a"), F.col("counts").alias("left"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(possible, "a long, b long")
+def similar_sets(one: np.ndarray, other: np.ndarray, similarity: int) -> bool:
+    """Whether two token sets are similar, exactly."""
+    place = np.searchsorted(one, other)
+    shared = int((one[np.minimum(place, len(one) - 1)] == other).sum())
+    return 100 * shared >= similarity * (len(one) + len(other) - shared)
 
 
-def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose token sets are similar. Only texts of classes
-    in ``pairs`` are fetched."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    sets = materialize(_sets(docs, described, wanted, shingle).dropDuplicates(["class"]))
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose token sets are similar: first by the bound that
+    their counts give, then exactly."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
-            last, one = None, None
+            last = None
             for i, (a, left, right) in enumerate(zip(batch.column("a").to_pylist(), batch.column("left"), batch.column("right"))):
                 if a != last:
                     last, one = a, np.frombuffer(left.as_buffer(), np.uint64)
+                    point = group_counts(one)
                 other = np.frombuffer(right.as_buffer(), np.uint64)
                 if 100 * min(len(one), len(other)) >= similarity * max(len(one), len(other)):
-                    place = np.searchsorted(one, other)
-                    shared = int((one[np.minimum(place, len(one) - 1)] == other).sum())
-                    keep[i] = 100 * shared >= similarity * (len(one) + len(other) - shared)
+                    most = int(np.minimum(point, group_counts(other)).sum())
+                    possible = (100 + similarity) * most >= similarity * (len(one) + len(other))
+                    keep[i] = possible and similar_sets(one, other, similarity)
             yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
 
-    right = sets.select(F.col("class").alias("b"), F.col("tokens").alias("right"))
-    left = sets.select(F.col("class").alias("a"), F.col("tokens").alias("left"))
+    right = sets.select(F.col("of").alias("b"), F.col("tokens").alias("right"))
+    left = sets.select(F.col("of").alias("a"), F.col("tokens").alias("left"))
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
 
 
@@ -257,72 +260,141 @@ class CountTree:
         return self.order[boxes]
 
 
-def _tree_search(similarity: int) -> Callable:
-    """The search of several meetings at once, each in its own tree."""
+def _cells(meetings: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each cell of the ``meetings``: those listed and those who ask."""
+    points, cells = (meetings.column(c).to_numpy() for c in ("point", "cell"))
+    asks = meetings.column("asks").to_numpy().astype(bool)
+    order = np.lexsort((cells, points))
+    ends = np.flatnonzero((np.diff(points[order]) != 0) | (np.diff(cells[order]) != 0)) + 1
+    for rows in np.split(order, ends):
+        if asks[rows].any() and not asks[rows].all():
+            yield rows[~asks[rows]], rows[asks[rows]]
+
+
+def possible_partners(similarity: int, few: int) -> Callable[[pa.Table], pa.Table]:
+    """Who may have a partner in another component, by the counts of several meetings
+    alone: only these need their token sets. Variants of one text meet in ever new
+    combinations, so a meeting of few yields pairs (``class``, ``partner``), which are
+    verified once for all meetings. One of many, where the pairs would be too many, yields
+    its rows, and :func:`tree_search` verifies on the spot."""
 
     def search(meetings: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(meetings.column("counts").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
-        points, blocks, classes, labels = (meetings.column(c).to_numpy() for c in ("point", "block", "class", "label"))
-        asks, listed = (meetings.column(c).to_numpy().astype(bool) for c in ("asks", "listed"))
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        order = np.lexsort((blocks, points))
-        ends = np.flatnonzero((np.diff(points[order]) != 0) | (np.diff(blocks[order]) != 0)) + 1
-        for rows in np.split(order, ends):
-            members = rows[listed[rows]]
-            if not len(members):
-                continue
+        counts = np.frombuffer(b"".join(meetings.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
+        classes, labels = (meetings.column(c).to_numpy() for c in ("class", "label"))
+        keep = np.zeros(len(labels), bool)
+        pairs = set()
+        for members, askers in _cells(meetings):
             tree = CountTree(counts[members])
-            for i in rows[asks[rows]]:
+            for i in askers:
                 found = members[tree.partners(counts[i], similarity)]
-                found = classes[found[labels[found] != labels[i]]]
-                a.append(np.minimum(found, classes[i]))
-                b.append(np.maximum(found, classes[i]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+                found = found[labels[found] != labels[i]]
+                if len(members) <= few:
+                    pairs.update((min(classes[i], other), max(classes[i], other)) for other in classes[found])
+                elif len(found):
+                    keep[found] = keep[i] = True
+        rows = meetings.select(PLACE).filter(pa.array(keep))
+        rows = rows.append_column("partner", pa.nulls(len(rows), pa.int64()))
+        pairs = np.array(list(pairs), np.int64).reshape(-1, 2)
+        apart = {name: pa.nulls(len(pairs), rows.schema.field(name).type) for name in PLACE}
+        return pa.concat_tables([rows, pa.table({**apart, "class": pairs[:, 0], "partner": pairs[:, 1]}, schema=rows.schema)])
+
+    return search
+
+
+def tree_search(similarity: int) -> Callable[[pa.Table], pa.Table]:
+    """The search of several meetings at once, each in its own tree of the members it
+    lists. A link found joins two components, and further pairs between these are
+    passed over: there are fewer links than components, however many pairs are similar."""
+
+    def search(meetings: pa.Table) -> pa.Table:
+        classes, labels = (meetings.column(c).to_numpy() for c in ("class", "label"))
+        tokens = [np.frombuffer(value.as_buffer(), np.uint64) for value in meetings.column("tokens")]
+        names, of_label = np.unique(labels, return_inverse=True)
+        component = np.arange(len(names))
+        links = []
+        for members, askers in _cells(meetings):
+            tree = CountTree(np.stack([group_counts(tokens[m]) for m in members]))
+            for i in askers:
+                found = members[tree.partners(group_counts(tokens[i]), similarity)]
+                for j in found[component[of_label[found]] != component[of_label[i]]]:
+                    here, there = component[of_label[i]], component[of_label[j]]
+                    if here != there and similar_sets(tokens[i], tokens[j], similarity):
+                        component[component == there] = here
+                        links.append((classes[i], classes[j]))
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found.min(axis=1), "b": found.max(axis=1)})
 
     return search
 
 
+def _in_calls(seated: DataFrame) -> DataFrame:
+    """``seated`` with the number of the ``call`` that searches a row's cell."""
+    calls = math.ceil((seated.agg(F.sum("bytes")).first()[0] or 0) / CALL_BYTES)
+    return seated.withColumn("call", F.pmod(F.xxhash64("point", "cell"), F.lit(max(calls, 1))))
+
+
 def similar_components(docs: DataFrame, described: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """(node, component) of the classes of equal token sets that have a similar one."""
     met = docs.select(text_of(docs).alias("text")).mapInArrow(_meeting(shingle, similarity), "point long, class long")
     here = Window.partitionBy("point")
     met = met.select("point", "class", F.min("class").over(here).alias("first"), F.max("class").over(here).alias("last"))
     members = materialize(met.filter("first != last").select("point", "class", "first").distinct())
-    counts = materialize(described.join(members.select("class").distinct(), "class", "left_semi").select(F.col("class").alias("of"), "counts").dropDuplicates(["of"]))
+    sets = materialize(_sets(docs, described, members.select("class").distinct(), shingle))
     star = members.filter("class != first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct()
-    star = materialize(_bounded(star, counts, similarity))
-    links = materialize(_verified(docs, described, star, shingle, similarity))
+    links = materialize(_verified(star, sets, similarity))
 
     components = connected_components(links)
 
-    # Where a meeting still holds several components, the members outside the
-    # first one's component search for partners in other components. Large
-    # meetings are listed in blocks, and those who search ask every block. Texts that
-    # share a passage meet at many points: of meetings with the same members one is held.
+    # Where the others of a meeting belong to several components, those outside the
+    # first one's search for partners in other components. Texts that share a passage
+    # meet at many points: of meetings with the same members one is held.
     label = components.select("node", "component")
+    weight = sets.select("of", (F.length("tokens") + F.length("counts")).alias("bytes"))
     seated = members.join(label, F.col("class") == F.col("node"), "left").withColumn("label", F.coalesce("component", "class"))
-    same_members = [F.bit_xor(F.xxhash64("class")).alias("members"), F.bit_xor(F.xxhash64("class", F.lit(1))).alias("members_too")]
+    seated = materialize(seated.join(weight, F.col("class") == F.col("of")).select("point", "class", "first", "label", "bytes"))
+    other, its_label = (F.when(F.col("class") != F.col("first"), F.col(c)) for c in ("class", "label"))
     open_meetings = (
         seated.groupBy("point")
-        .agg(F.count(F.lit(1)).alias("n"), F.min_by("label", "class").alias("first_label"), F.min("label").alias("low"), F.max("label").alias("high"), *same_members)
-        .filter("low != high and n > 2")
+        .agg(
+            F.min_by("label", "class").alias("first_label"), F.min(its_label).alias("low"), F.max(its_label).alias("high"), F.count(other).alias("n"),
+            F.bit_xor(F.when(other.isNotNull(), F.xxhash64("class"))).alias("members"),
+            F.bit_xor(F.when(other.isNotNull(), F.xxhash64("class", F.lit(1)))).alias("members_too"),
+        )
+        .filter("low != high")
         .dropDuplicates(["n", "members", "members_too"])
+        .select("point", "first_label")
+    )
+    seated = seated.filter("class != first").join(open_meetings, "point")
+    seated = materialize(seated.withColumn("outside", F.col("label") != F.col("first_label")))
+
+    # Those who ask and those who are listed are dealt into blocks; every two blocks
+    # meet in one cell. Most meetings are one small cell, so a call searches several.
+    asking = F.sum(F.when(F.col("outside"), F.col("bytes")))
+    blocks = seated.groupBy("point").agg(
+        F.ceil(asking / BLOCK_BYTES).cast("int").alias("rows"), F.ceil(F.sum("bytes") / BLOCK_BYTES).cast("int").alias("columns")
+    )
+    seated = seated.join(blocks, "point")
+    row, column = (F.pmod(F.xxhash64("class"), F.col(side)).cast("int") for side in ("rows", "columns"))
+    listed = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: r * F.col("columns") + column)
+    asked = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: row * F.col("columns") + c)
+    place = ["point", "class", "label", "bytes"]
+    seated = materialize(
+        seated.select(*place, F.lit(False).alias("asks"), F.explode(listed).alias("cell")).union(
+            seated.filter("outside").select(*place, F.lit(True), F.explode(asked))
+        )
     )
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    home = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    seated = seated.join(open_meetings, "point").withColumn("home", home).withColumn("asks", F.col("label") != F.col("first_label"))
-    seated = seated.withColumn("block", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("home"))))
-    seated = seated.select("point", "block", "class", "label", "asks", (F.col("block") == F.col("home")).alias("listed"))
-    # Most meetings are small, so a call searches several of them.
-    seated = materialize(seated)
-    calls = math.ceil(seated.count() / ROWS_AT_ONCE) or 1
-    seated = seated.withColumn("call", F.pmod(F.xxhash64("point", "block"), F.lit(calls)))
-    seated = seated.join(counts, F.col("class") == F.col("of")).drop("of")
-    candidates = seated.groupBy("call").applyInArrow(_tree_search(similarity), "a long, b long").distinct()
-    candidates = materialize(candidates.join(star, ["a", "b"], "left_anti"))
-    if candidates.isEmpty():
+    if seated.isEmpty():
         return components
-    more = materialize(_verified(docs, described, candidates, shingle, similarity))
+    bounds = _in_calls(seated).join(sets.select("of", "counts"), F.col("class") == F.col("of")).select("call", *PLACE, "counts")
+    types = "point long, cell int, class long, label long, asks boolean, bytes int, partner long"
+    near = materialize(bounds.groupBy("call").applyInArrow(possible_partners(similarity, FEW), types))
+    pairs = near.filter("partner is not null").select(F.col("class").alias("a"), F.col("partner").alias("b")).distinct()
+    more = _verified(materialize(pairs), sets, similarity)
+    crowded = near.filter("partner is null")
+    if not crowded.isEmpty():
+        crowded = _in_calls(crowded).join(sets.select("of", "tokens"), F.col("class") == F.col("of")).select("call", *PLACE, "tokens")
+        more = more.union(crowded.groupBy("call").applyInArrow(tree_search(similarity), "a long, b long"))
+    more = materialize(more)
     return components if more.isEmpty() else connected_components(links.union(more))
 
 
@@ -332,7 +404,7 @@ def _grouped(docs: DataFrame, shingle: int, similarity: int) -> DataFrame:
     ids = docs.schema["doc_id"].dataType.simpleString()
     described = materialize(
         docs.select(docs["doc_id"], F.xxhash64(text_of(docs)).alias("text_hash"), text_of(docs).alias("text")).mapInArrow(
-            _described(shingle), f"doc_id {ids}, text_hash long, size long, class long, counts binary"
+            _described(shingle), f"doc_id {ids}, text_hash long, size long, class long"
         )
     )
     components = similar_components(docs, described, shingle, similarity)
