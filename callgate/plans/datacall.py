@@ -21,6 +21,7 @@ from callgate.functions.types import ALLOWED_TYPES, SPARK_TYPES
 from callgate.operators import discovery, validation
 from callgate.operators.ranking import number_rows
 from callgate.session import materialize
+from callgate.sources.large_files import read_large_files
 from callgate.sources.readers import OpenFile, scan_records, scan_summaries, stored_content
 from callgate.sources.tables import (
     MAIN_MANIFEST,
@@ -128,13 +129,27 @@ class DataCall:
         return reduce(DataFrame.unionByName, blocks)
 
     # ----------------------------------------------------------------- parsing
+    @cached_property
+    def large_files(self) -> tuple[DataFrame, DataFrame] | None:
+        """(summaries, records) of the matched delimited files whose row names a
+        ``location`` instead of holding their content."""
+        if "location" not in self.tables.submitted_files.columns:
+            return None
+        located = self.tables.submitted_files.where("location IS NOT NULL").select("file_id", "location")
+        delimited = self.attempted_files.where(F.col("format").isin("csv", "tsv") & (F.col("length") > 0))
+        return read_large_files(delimited.join(located, "file_id"))
+
     @cached_property
     def summaries(self) -> DataFrame:
         """Parse summary of every matched file with a reader format."""
         readable_kind = self.attempted_files.where(F.col("format").isNotNull() & (F.col("length") > 0)).select(
             "file_id", "format"
         )
-        return scan_summaries(self.with_content(readable_kind), self.open_file)
+        if not self.large_files:
+            return scan_summaries(self.with_content(readable_kind), self.open_file)
+        large = self._keep(self.large_files[0])
+        rest = readable_kind.join(large, "file_id", "left_anti")
+        return scan_summaries(self.with_content(rest), self.open_file).unionByName(large)
 
     @cached_property
     def health(self) -> DataFrame:
@@ -295,7 +310,14 @@ class DataCall:
     def records(self, attempts: DataFrame, carry: list[str]) -> DataFrame:
         """Data records of the files of ``attempts`` (file-level frame with
         ``file_id`` and ``format``), carrying the named attempt columns."""
-        return scan_records(self.with_content(attempts.select("file_id", "format", *carry)), carry, self.open_file)
+        wanted = attempts.select("file_id", "format", *carry)
+        records = scan_records(self.with_content(wanted), carry, self.open_file)
+        if not self.large_files:
+            return records
+        # Their content is NULL, which gives the scan above no records.
+        summaries, large = self.large_files
+        wanted = wanted.join(summaries.where("ragged_records = 0").select("file_id"), "file_id", "left_semi")
+        return records.unionByName(large.join(F.broadcast(wanted), "file_id").select(*records.columns))
 
     def conformed(self, table_name: str, strict_casts: bool = False) -> DataFrame:
         """Union of the conformed records of every valid, winning attempt whose

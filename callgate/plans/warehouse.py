@@ -160,11 +160,12 @@ class Warehouse:
         )
         return self.read("raw").join(latest.select("staging", "object_key", "l.object_name", "l.file_id"), "file_id")
 
-    def view(self, view_name: str, strict_casts: bool = True) -> DataFrame:
+    def view(self, view_name: str, strict_casts: bool = True, numbered: bool = False) -> DataFrame:
         """The current view published under ``view_name``, read lazily from
         the raw records. A valid-zone view is typed and renamed to the
         contract's columns (strict by default: reading a value that does not
-        cast raises); a quarantine view shows the raw records whole."""
+        cast raises), with each record's place in its file before them if ``numbered``;
+        a quarantine view shows the raw records whole."""
         current = self.current_views().where(F.col("view_name") == view_name).first()
         if current is None:
             raise KeyError(view_name)
@@ -172,7 +173,7 @@ class Warehouse:
         if current["zone_kind"] == "invalid":
             return raw.select("record_no", "header", "fields")
         described = self.read("view_columns").where((F.col("view_name") == view_name) & (F.col("seq") == current["seq"]))
-        out = []
+        out = [F.col("record_no")] if numbered else []
         for c in described.orderBy("column_no").collect():
             value = F.lit(None).cast(c["spark_type"])
             if c["position"] is not None:

@@ -26,8 +26,9 @@ from callgate.plans.preview import preview_actions
 from callgate.plans.runs import RunSet, first_entry_failures, last_run, schedule
 from callgate.plans.warehouse import LoadInterrupted, Warehouse
 from callgate.session import shared_folder
+from callgate.sources.folders import CONTRACT_SCHEMA
 from callgate.sources.readers import OpenFile, stored_content
-from callgate.sources.tables import IntakeTables, manifest_entries
+from callgate.sources.tables import MAIN_MANIFEST, IntakeTables, manifest_entries
 
 
 VIEWS_AT_ONCE = 25  # whose rows one statement counts
@@ -644,3 +645,40 @@ def reload_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("raw.file_id").alias("raw_file_id"),
         F.col("raw.record_count").cast("long").alias("row_count"),
     )
+
+
+def large_file_load(spark: SparkSession, folder: str, columns: list[tuple[str, list[str], str, bool]], table_name: str,
+                    warehouse: str | None = None, split_bytes: int | None = None) -> DataFrame:
+    """Load the one delimited file in ``folder``, of any size, under a contract of
+    ``columns`` (canonical, accepts, type, required), and read the view it is published
+    as: each record with its place in the file. Tasks share the file in splits of
+    ``split_bytes`` (default: Spark's own size)."""
+    submitted = spark.read.format("binaryFile").load(folder).select(
+        F.lit(1).cast("long").alias("file_id"), F.lit(table_name).alias("root"), F.lit(f"{table_name}/{table_name}.csv").alias("path"),
+        F.col("modificationTime").alias("modified_at"), "length", F.lit(None).cast("binary").alias("content"), F.col("path").alias("location"),
+    )
+    contract = (table_name, table_name, None, columns)
+    run = (1, MAIN_MANIFEST, False, None, None, None)
+    tables = IntakeTables(
+        manifest_rows=spark.createDataFrame(
+            [(MAIN_MANIFEST, 2, table_name, table_name, "*.csv", table_name)],
+            "manifest string, line_no int, submitter string, source_folder string, file_pattern string, contract string",
+        ),
+        table_contracts=spark.createDataFrame([contract], CONTRACT_SCHEMA),
+        load_runs=spark.createDataFrame(
+            [run], "run_id bigint, manifest string, generate_sql boolean, raw_schema string, valid_schema string, quarantine_schema string",
+        ).withColumn("run_at", F.current_timestamp()),
+        submitted_files=submitted,
+    )
+    wh = _warehouse(spark, warehouse)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    if split_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        apply_runs(RunSet(tables, schedule(tables)), wh)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    published = wh.current_views().where(F.col("zone_kind") == "valid").first()
+    if published is None:
+        raise ValueError(f"the file does not conform to the contract: {[r['error_message'] for r in wh.read('quarantine').collect()]}")
+    return wh.view(published["view_name"], numbered=True)
