@@ -23,6 +23,7 @@ from callgate.plans import catalog
 from callgate.plans.datacall import MAX_FILES_PER_ENTRY, DataCall, cast_ok, conformed_columns
 from callgate.plans.load import apply_runs, result_rows, run_summary_of
 from callgate.plans.preview import preview_actions
+from callgate.plans.register import newest_values
 from callgate.plans.runs import RunSet, first_entry_failures, last_run, schedule
 from callgate.plans.warehouse import LoadInterrupted, Warehouse
 from callgate.session import shared_folder
@@ -321,6 +322,13 @@ def conformed_table_union(spark: SparkSession, tables_dir: str, table_name: str
     return _last_load(spark, tables_dir).conformed(table_name)
 
 
+def customer_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per submitter and customer, merged from all conforming
+    customer files; newer values win."""
+    call = _last_load(spark, tables_dir)
+    return newest_values(call.conformed("customers"), call.files, "customer_id", ["signup_date", "email", "full_name", "country"])
+
+
 def conformed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order count and exact revenue by submitter and order year over the
     orders files that meet their contract."""
