@@ -1,6 +1,7 @@
 """File decoding: delimited text and workbooks, built byte by byte here."""
 
 import io
+import tracemalloc
 import zipfile
 
 from hypothesis import given, settings
@@ -147,3 +148,20 @@ def test_header_is_sheet_row_one_and_phonetic_text_is_left_out():
     assert lower.header == [] and lower.record_count == 3
     guided = _rewritten("xl/sharedStrings.xml", lambda x: x.replace("<t>id</t>", '<t>id</t><rPh sb="0" eb="1"><t>eye dee</t></rPh>'))
     assert parse_xlsx(guided, keep_records=True).header[:2] == ["id", "name"]
+
+
+def test_packed_records_equal_lists_and_take_little_memory():
+    # Readings made up for the test.
+    content = b"meter,reading,unit\n" + b"".join(b"M%06d,%d,\n" % (i, i * 7) for i in range(60_000))
+    listed = parse_file(content, "csv", keep_records=True).records
+    parse_file(b"a\n1\n", "csv", keep_records=True, packed=True).records.arrays()  # loads what Arrow needs
+    tracemalloc.start()
+    packed = parse_file(content, "csv", keep_records=True, packed=True).records.arrays()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [record for part in packed for record in part.to_pylist()] == listed
+    assert peak < 8 * len(content)  # lists take 15 times the content
+
+
+def test_packed_records_of_a_ragged_file_are_none():
+    assert parse_file(b"a,b\n1,2\n3\n", "csv", keep_records=True, packed=True).records.arrays() == []
