@@ -132,6 +132,10 @@ def test_values_at_the_edge_of_a_type(spark):
     assert one(["9" * 5000], "JSON") == ["9" * 5000]
 
 
+def test_rules_are_short_enough_for_thousands_of_views():
+    assert all(len(casts.cast_sql("get(fields, 0)", name)) < 1300 for name in casts.INTEGER_RANGES)
+
+
 def test_long_texts_give_a_value_or_null(spark):
     one = lambda raw, name: _one(spark, raw, lambda c: casts.cast_text_to("v", name))
     n = 1_000_000
