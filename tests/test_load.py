@@ -5,6 +5,7 @@ All submitters, files and values are made up for the test.
 
 import os
 import signal
+import weakref
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -189,6 +190,25 @@ def test_catalog_lists_every_object_with_its_rows(spark, call_dir):
     assert sql_name("Zone.obj", "zone.obj") == "`zone`.`obj__raw`" and sql_name("Zone.obj", "other.obj") == "`zone`.`obj`"
 
 
+def test_publishing_keeps_no_plan_of_earlier_statements(spark, call_dir, tmp_path, monkeypatch):
+    q.data_call_load(spark, call_dir, warehouse=str(tmp_path))
+    results, alive = [], []
+
+    class Session:
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, statement):
+            alive.append(sum(result() is not None for result in results))
+            result = spark.sql(statement)
+            results.append(weakref.ref(result))
+            return result
+
+    monkeypatch.setattr("callgate.plans.catalog.CALLS_AT_ONCE", 1)
+    assert q.Warehouse(Session(), str(tmp_path)).register() == 3
+    assert len(alive) > 6 and max(alive) <= 1
+
+
 def deadly(file_id, content):
     if file_id in (11, 15):
         os.kill(os.getpid(), signal.SIGKILL)
