@@ -6,15 +6,16 @@ the text's theme (the most frequent non-ASCII character of its first words, whic
 tells most languages apart). Each context is hashed to a slot of its predictor, which
 knows how often the bit was 0 and 1 there. The predictions are combined in the
 logistic domain by weights that a gate selects (how much the last context has been
-seen). Several sets of weights run side by side, and each document shifts its trust
-to those that have predicted it best so far: that Bayesian mixture is the score.
+seen). The mixing is online: every text starts with the same weights, and the coding
+error of its bits moves them as it is read, so predictors that do well on a text gain
+weight in the rest of it.
 
-Contexts restart with every word, so a word costs the same wherever it stands under
-a theme. Spark counts the words of all documents, sums the predictors from the
-training counts in tables of fixed size, and broadcasts them. Frequent words (a fixed
-number of them) are priced once; the others, most of which occur once or twice, are
-priced where they stand. A unigram score with add-one smoothing comes from the same
-counts, which are joined to the words that are not frequent.
+Contexts restart with every word, so the predictions for a word are the same wherever
+it stands under a theme, and are looked up once for the texts that are coded together.
+Spark counts the words of all documents, sums the predictors from the training counts
+in tables of fixed size, and broadcasts them. A unigram score with add-one smoothing
+comes from the same counts: those of frequent words (a fixed number of them) are
+broadcast, the others are joined.
 
 Rules: A-Z are folded to lower case. Tokens are the runs of non-white space and
 one end per text, so NULL and empty texts have one token. White space counts as a
@@ -27,9 +28,11 @@ import heapq
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,16 +49,20 @@ THEMES = 64
 BLOCK_SLOTS = 1 << 16
 FREQUENT = 100_000
 FIRST_WORDS = 64
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 2_000
 # Bits that a slot is taken to have seen of either kind: few where contexts are long,
 # since words mostly go on in one way only.
 PRIORS = (0.3, 0.1, 0.05, 0.02)
 # Weights by how often the word's beginning has been seen: never, less than 4, 32
-# and 1,000 times, more often. Each set scales the orders and the beginning.
+# and 1,000 times, more often. Every text starts with these.
 SEEN = (1, 4, 32, 1_000)
 WEIGHTS = np.array([[0.2, 0.4, 0.6, 0.0], [0.1, 0.3, 0.6, 0.2], [0.0, 0.1, 0.4, 0.6], [0.0, 0.0, 0.1, 0.95], [0.0, 0.0, 0.0, 1.0]], np.float32)
-TRUST = ((1.0, 1.0), (0.5, 1.0), (1.5, 0.8), (0.0, 1.0), (1.2, 1.1), (1.5, 0.2))
-SETS = len(TRUST)
+# How far a coding error moves the weights, and how many bits are coded between moves.
+RATE = 0.006
+STEP_BITS = 128
+BYTES_TOGETHER = 2 << 20  # of texts that are coded side by side
+REMEMBERED_BITS = 8_000_000  # of words, for the next texts of a task
+WORDS_IN_TURN = 1 << 14  # of each of them, before the next ones are laid out
 END = b""
 ASCII = bytes(range(128))
 
@@ -222,33 +229,78 @@ def trained_predictors(counts: DataFrame, code: tuple[np.ndarray, np.ndarray]) -
     return leaning, gate
 
 
-def word_costs(words: list[bytes], themes: np.ndarray, code, leaning: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    """log10 probability of each word (rows) under each set of weights."""
-    if len(words) > WORDS_AT_ONCE:
-        parts = [slice(i, i + WORDS_AT_ONCE) for i in range(0, len(words), WORDS_AT_ONCE)]
-        return np.concatenate([word_costs(words[part], themes[part], code, leaning, gate) for part in parts])
-    if not words:
-        return np.zeros((0, SETS))
-    stream = BitStream(words, themes, code)
-    gates = gate[stream.slots[-1]]
-    toward = 2 * stream.bit.astype(np.float32) - 1
-    *orders, beginning = (leaning[slots].astype(np.float32) * toward * weights[gates] for slots, weights in zip(stream.slots, WEIGHTS.T))
-    orders = sum(orders)
-    # Predictions stay far below the 80 where the exponential would overflow.
-    costs = [np.log(1 + np.exp(np.minimum(-np.float32(a) * orders - np.float32(b) * beginning, 80))) for a, b in TRUST]
-    return -np.stack([np.add.reduceat(cost, stream.bounds[:-1], dtype=np.float64) for cost in costs], axis=1) / np.log(10)
-
-
-def priced_words(counts: DataFrame, predictors: Broadcast) -> DataFrame:
-    """(theme, word, total, costs) of ``counts``: the word's log10 probability under each set."""
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            costs = word_costs(batch.column("word").to_pylist(), batch.column("theme").to_numpy(), *predictors.value)
-            flat = pa.FixedSizeListArray.from_arrays(pa.array(costs.ravel()), SETS).cast(pa.list_(pa.float64()))
-            yield pa.record_batch([*batch.columns, flat], [*batch.schema.names, "costs"])
-
-    return counts.select("theme", "word", "total").mapInArrow(price, "theme int, word binary, total long, costs array<double>")
+class Lexicon:
+    """The words that a task has met under their themes, numbered, with the predictions
+    for their bits: ``inputs``, what each context (rows) predicts in the logistic domain,
+    positive where it is right, the ``gates``, and the ``bounds`` of each word's bits.
+    Bit 0, which no context predicts, fills up the last step of a text."""
+
+    def __init__(self, predictors: tuple):
+        self.predictors = predictors
+        self.numbers: dict[int, defaultdict] = {}
+        self.number = count().__next__
+        self.inputs, self.gates = np.zeros((len(SLOT_BITS), 1), np.float32), np.zeros(1, np.int8)
+        self.bounds = np.ones(1, np.int64)
+
+    def numbered(self, parts: list[tuple[int, list[bytes]]]) -> np.ndarray:
+        """The numbers of a text's words, in their order."""
+        found = [map(self.numbers.setdefault(theme, defaultdict(self.number)).__getitem__, words) for theme, words in parts]
+        return np.fromiter(chain(*found), np.int64, sum(len(words) for _, words in parts))
+
+    def look_up(self) -> None:
+        """Add the predictions for the words numbered since the last call."""
+        code, leaning, gate = self.predictors
+        new = sorted((i, word, theme) for theme, of in self.numbers.items() for word, i in of.items() if i >= len(self.bounds) - 1)
+        inputs, gates, bounds = [self.inputs], [self.gates], [self.bounds]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            _, words, themes = zip(*new[at : at + WORDS_AT_ONCE])
+            stream = BitStream(words, np.array(themes, np.int64), code)
+            toward = 2 * stream.bit.astype(np.float32) - 1
+            inputs.append(np.stack([leaning[slots].astype(np.float32) * toward for slots in stream.slots]))
+            gates.append(gate[stream.slots[-1]])
+            bounds.append(stream.bounds[1:] + bounds[-1][-1])
+        self.inputs, self.gates, self.bounds = np.concatenate(inputs, axis=1), np.concatenate(gates), np.concatenate(bounds)
+
+
+def coding_costs(texts: list[np.ndarray], inputs: np.ndarray, gates: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """log10 probability of each text, given as the numbers of its words in a :class:`Lexicon`.
+
+    All texts advance side by side. The weights of each follow the gradient of its own
+    coding cost: after every step they move by RATE times the error of each bit (the
+    probability that was given to the other value) times the prediction of the context."""
+    # By context, then text and gate.
+    weights = np.tile(WEIGHTS.T[:, None], (1, len(texts), 1))
+    costs = np.zeros(len(texts))
+    for at in range(0, max(map(len, texts), default=0), WORDS_IN_TURN):
+        parts = [text[at : at + WORDS_IN_TURN] for text in texts]
+        n_bits = np.array([(bounds[part + 1] - bounds[part]).sum() for part in parts], np.int64)
+        steps = -(-n_bits // STEP_BITS)
+        order = np.argsort(-steps, kind="stable")  # the texts that go on come first
+        going = np.searchsorted(-steps[order], -np.arange(steps.max()), side="left")
+        begins = np.concatenate([[0], np.cumsum(going)])
+        bits = np.zeros((begins[-1], STEP_BITS), np.int32)
+        for place, i in enumerate(order.tolist()):
+            firsts = bounds[parts[i]]
+            lengths = bounds[parts[i] + 1] - firsts
+            own = np.zeros(steps[i] * STEP_BITS, np.int32)
+            own[: n_bits[i]] = np.arange(n_bits[i]) + np.repeat(firsts - np.cumsum(lengths) + lengths, lengths)
+            bits[begins[: steps[i]] + place] = own.reshape(-1, STEP_BITS)
+
+        mixer = np.ascontiguousarray(weights[:, order]).reshape(len(weights), -1)
+        cost = np.zeros(len(order))
+        rows = np.arange(len(order), dtype=np.int64)[:, None] * len(WEIGHTS)
+        for begin, n in zip(begins.tolist(), going.tolist()):
+            coded = bits[begin : begin + n].astype(np.intp)
+            used = rows[:n] + gates.take(coded)
+            x = [of_context.take(coded) for of_context in inputs]
+            odds = np.exp(-sum(w.take(used) * of_bit for w, of_bit in zip(mixer, x)))
+            cost[:n] += np.log(1 + odds).sum(axis=1)
+            error, used = odds / (1 + odds) * np.float32(RATE), used.ravel()
+            for w, of_bit in zip(mixer, x):
+                w[: n * len(WEIGHTS)] += np.bincount(used, (error * of_bit).ravel(), n * len(WEIGHTS))
+        weights[:, order] = mixer.reshape(weights.shape)
+        costs[order] += cost - (steps * STEP_BITS - n_bits)[order] * np.log(2)
+    return -costs / np.log(10)
 
 
 def text_scores(docs: DataFrame, held_out_fold: int = 2, folds: int = 7) -> DataFrame:
@@ -263,65 +315,65 @@ def text_scores(docs: DataFrame, held_out_fold: int = 2, folds: int = 7) -> Data
     code = huffman_code(byte_counts(counts))
     predictors = docs.sparkSession.sparkContext.broadcast((code, *trained_predictors(counts, code)))
 
-    frequent = priced_words(counts.orderBy(F.desc("uses"), "theme", "word").limit(FREQUENT), predictors).toArrow()
+    frequent = counts.orderBy(F.desc("uses"), "theme", "word").limit(FREQUENT).select("theme", "word", "total").toArrow()
     places = {key: i for i, key in enumerate(zip(frequent.column("theme").to_pylist(), frequent.column("word").to_pylist()))}
     n = frequent.column("total").to_numpy()
-    costs = frequent.column("costs").combine_chunks().flatten().to_numpy().reshape(-1, SETS)
-    # Of each frequent word: known or not, unigram score, and its costs.
-    values = np.column_stack([n > 0, np.log10(n + 1.0), costs])
-    shared = docs.sparkSession.sparkContext.broadcast((places, values))
+    # Of each frequent word: known or not, and its unigram score.
+    shared = docs.sparkSession.sparkContext.broadcast((places, np.column_stack([n > 0, np.log10(n + 1.0)])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, values = shared.value
+        lexicon = Lexicon(predictors.value)
         for batch in batches:
-            sums, n_tokens, n_bytes, rare, of_theme, times, ends = [], [], [], [], [], [], [0]
-            for text in batch.column("text").to_pylist():
-                parts = themed(text)
-                counted = [((theme, word), k) for theme, words in parts for word, k in Counter(words).items()]
-                at = np.fromiter((places.get(key, -1) for key, _ in counted), np.int64, len(counted))
-                often = np.fromiter((k for _, k in counted), np.float64, len(counted))
-                sums.append(often[at >= 0] @ values[at[at >= 0]])
-                for i in np.flatnonzero(at < 0).tolist():
-                    (theme, word), k = counted[i]
-                    rare.append(word)
-                    of_theme.append(theme)
-                    times.append(k)
-                ends.append(len(rare))
-                n_tokens.append(sum(len(words) for _, words in parts))
-                n_bytes.append(sum(map(len, (w for _, words in parts for w in words))) + n_tokens[-1])
-            sums = np.array(sums, float).reshape(-1, SETS + 2)
-            costs = word_costs(rare, np.array(of_theme, np.int64), *predictors.value) * np.array(times, float)[:, None]
-            of_text = np.repeat(np.arange(len(sums)), np.diff(ends))
-            for i in range(SETS):
-                sums[:, i + 2] += np.bincount(of_text, costs[:, i], len(sums))
-            flat = pa.array(sums.ravel())
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id"), batch.column("held_out"), pa.array(n_tokens, pa.int64()), pa.array(n_bytes, pa.int64()),
-                    pa.FixedSizeListArray.from_arrays(flat, SETS + 2).cast(pa.list_(pa.float64())),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary())),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(times, pa.int64())),
-                ],
-                ["doc_id", "held_out", "n_tokens", "n_bytes", "sums", "rare", "times"],
-            )
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            together = np.cumsum(sizes, dtype=np.int64) // BYTES_TOGETHER
+            for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(together)) + 1):
+                if len(rows):
+                    yield scored_texts(batch.slice(rows[0], len(rows)), places, values, lexicon)
+                if len(lexicon.gates) > REMEMBERED_BITS:
+                    lexicon = Lexicon(predictors.value)
+
+    def scored_texts(batch: pa.RecordBatch, places: dict, values: np.ndarray, lexicon: Lexicon) -> pa.RecordBatch:
+        sums, n_tokens, n_bytes, rare, times, ends, texts = [], [], [], [], [], [0], []
+        for text in batch.column("text").to_pylist():
+            parts = themed(text)
+            texts.append(lexicon.numbered(parts))
+            counted = [((theme, word), k) for theme, words in parts for word, k in Counter(words).items()]
+            at = np.fromiter((places.get(key, -1) for key, _ in counted), np.int64, len(counted))
+            often = np.fromiter((k for _, k in counted), np.float64, len(counted))
+            sums.append(often[at >= 0] @ values[at[at >= 0]])
+            for i in np.flatnonzero(at < 0).tolist():
+                (_, word), k = counted[i]
+                rare.append(word)
+                times.append(k)
+            ends.append(len(rare))
+            n_tokens.append(len(texts[-1]))
+            n_bytes.append(sum(len(word) * k for (_, word), k in counted) + n_tokens[-1])
+        lexicon.look_up()
+        sums = np.array(sums, float).reshape(-1, 2)
+        return pa.record_batch(
+            [
+                batch.column("doc_id"), batch.column("held_out"), pa.array(n_tokens, pa.int64()), pa.array(n_bytes, pa.int64()),
+                pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(coding_costs(texts, lexicon.inputs, lexicon.gates, lexicon.bounds)),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary())),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(times, pa.int64())),
+            ],
+            ["doc_id", "held_out", "n_tokens", "n_bytes", "known", "unigram", "score", "rare", "times"],
+        )
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {ids}, held_out boolean, n_tokens long, n_bytes long, sums array<double>, rare array<binary>, times array<long>"
+    schema = f"doc_id {ids}, held_out boolean, n_tokens long, n_bytes long, known double, unigram double, score double, rare array<binary>, times array<long>"
     # Written with row numbers, to which the counts of the rare words return.
     scored = materialize(texts.mapInArrow(score, schema).withColumn("row_no", F.monotonically_increasing_id()))
     rare = scored.select("row_no", F.explode(F.arrays_zip("rare", "times")).alias("token")).select("row_no", F.col("token.rare").alias("word"), "token.times")
     known = counts.filter("leads and total > 0").select("word", "total")
     more = rare.join(known, "word").groupBy("row_no").agg(F.sum("times").alias("more0"), F.sum(F.col("times") * F.log10(F.col("total") + 1)).alias("more1"))
-    sums = [F.col("sums")[i] + (F.coalesce(f"more{i}", F.lit(0)) if i < 2 else 0) for i in range(SETS + 2)]
-    scored = scored.drop("rare", "times").join(more, "row_no", "left").select("doc_id", "held_out", "n_tokens", "n_bytes", *[s.alias(f"s{i}") for i, s in enumerate(sums)])
-    sets = [F.col(f"s{i + 2}") for i in range(SETS)]
-    best = F.greatest(*sets)
-    mixture = best + F.log10(sum(F.pow(F.lit(10.0), value - best) for value in sets) / SETS)
-    return scored.withColumn("score", mixture).select(
+    n_known, unigram = (F.col(name) + F.coalesce(rest, F.lit(0)) for name, rest in (("known", "more0"), ("unigram", "more1")))
+    return scored.drop("rare", "times").join(more, "row_no", "left").select(
         "doc_id", "held_out", "n_tokens",
-        F.round("s0").cast("long").alias("n_known"),
+        F.round(n_known).cast("long").alias("n_known"),
         F.lit(totals["n"]).cast("long").alias("train_tokens"),
-        (F.col("s1") - F.col("n_tokens") * per_token).alias("base_score"),
+        (unigram - F.col("n_tokens") * per_token).alias("base_score"),
         "score",
         (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )

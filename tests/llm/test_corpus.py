@@ -267,3 +267,32 @@ def test_language_model_counts_and_probabilities(spark, docs, rows, empty):
     assert Counter((r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], round(r["base_score"], 5)) for r in got) == want
     assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in got)
     assert language_model.text_scores(empty).count() == 0
+
+
+def test_coding_errors_move_the_weights_of_a_text():
+    import math
+
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    contexts, step = len(language_model.SLOT_BITS), language_model.STEP_BITS
+    bounds = np.cumsum([1, *rng.integers(9, 90, 40)])  # of the bits of 40 words, after one that fills up
+    inputs = np.column_stack([np.zeros(contexts), rng.normal(1, 2, (contexts, bounds[-1] - 1))]).astype(np.float32)
+    gates = rng.integers(0, len(language_model.WEIGHTS), bounds[-1]).astype(np.int8)
+    texts = [rng.integers(0, 40, n) for n in (70, 1, 0, 9, 33)]
+
+    def cost(text, rate):
+        weights, total = language_model.WEIGHTS.astype(float), 0.0
+        bits = [bit for word in text for bit in range(bounds[word], bounds[word + 1])]
+        for at in range(0, len(bits), step):
+            moved = weights.copy()
+            for bit in bits[at : at + step]:
+                right = 1 / (1 + math.exp(-weights[gates[bit]] @ inputs[:, bit]))
+                total += math.log10(right)
+                moved[gates[bit]] += rate * (1 - right) * inputs[:, bit]
+            weights = moved
+        return total
+
+    got = language_model.coding_costs(texts, inputs, gates, bounds)
+    assert got == pytest.approx([cost(text, language_model.RATE) for text in texts], rel=1e-4)
+    assert abs(got[0] - cost(texts[0], 0)) > 1  # weights that stay put give another result
