@@ -78,3 +78,27 @@ def test_groups_match_all_pairs_where_a_meeting_holds_several_components(spark,
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates.similar_groups(docs).collect()}
     assert [found[i] for i in range(len(texts))] == components([shingles(text, 5) for text in texts], 80)
     assert searched or few > 1  # the links of first members alone do not settle these texts
+
+
+def test_texts_that_share_only_a_passage_are_settled_by_their_counts(spark, monkeypatch):
+    compared, met = [], []
+    verified, possible = near_duplicates._verified, near_duplicates._possible
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(near_duplicates, "_possible", lambda pairs, *rest: met.append(pairs.count()) or possible(pairs, *rest))
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"t{k}w{i}" for i in range(140)) for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.similar_groups(docs).collect()} == set(range(40))
+    assert sum(met) > 0 and sum(compared) == 0
+
+
+def test_packed_counts_keep_the_bound_between_sets_of_other_widths():
+    dice = np.random.default_rng(3)
+    large = np.unique(dice.integers(0, 2**63, 800).astype(np.uint64))
+    small = large[:700]
+    packed = [near_duplicates.packed_counts(s) for s in (small, large)]
+    assert len(packed[0]) < len(packed[1])
+    one, other = near_duplicates.unpacked_counts(packed, len(packed[0]))
+    assert one.sum() == len(small) and other.sum() == len(large) and np.minimum(one, other).sum() == len(small)
+    crowded = np.arange(1000, dtype=np.uint64) * np.uint64(256)  # all in one group until there are enough groups
+    assert np.frombuffer(near_duplicates.packed_counts(crowded), np.uint8).sum() == 1000
