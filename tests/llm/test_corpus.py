@@ -105,6 +105,12 @@ def test_repeated_passages_match_every_window(docs, rows, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_leave_no_shuffle_for_later_steps(docs):
+    texts = docs.selectExpr("unhex(sha2(text, 256)) AS key", "1L AS copies", "cast(text AS binary) AS text").filter("octet_length(text) >= 60").dropDuplicates(["key"])
+    spans = repeated_passages.repeated_spans(texts, length=60, gram=20)
+    assert spans.count() and "Exchange" not in spans._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_line_in_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
     most, search = 10, repeated_passages._sorted_spans
 
