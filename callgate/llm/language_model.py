@@ -28,7 +28,7 @@ import heapq
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,8 @@ WEIGHTS = np.array([[0.2, 0.4, 0.6, 0.0], [0.1, 0.3, 0.6, 0.2], [0.0, 0.1, 0.4,
 # How far a coding error moves the weights, and how many bits are coded between moves.
 RATE = 0.006
 STEP_BITS = 128
-BYTES_TOGETHER = 2 << 20  # of texts that are coded side by side
+BYTES_TOGETHER = 2 << 20  # of texts whose words are looked up together
+SIDE_BY_SIDE = 128  # texts that are coded together: few enough for their bits to stay in the cache
 REMEMBERED_BITS = 8_000_000  # of words, for the next texts of a task
 WORDS_IN_TURN = 1 << 14  # of each of them, before the next ones are laid out
 END = b""
@@ -104,9 +105,11 @@ def huffman_code(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def mixed_once(x: np.ndarray) -> np.ndarray:
-    """A quick hash whose high bits depend on all bits of ``x``."""
-    x = x * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    """A quick hash whose high bits depend on all bits of ``x``, made in its place."""
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return x
 
 
 class BitStream:
@@ -133,19 +136,27 @@ class BitStream:
         beginning = sums[:-1] - np.repeat(sums[starts], lengths) + place.astype(np.uint64)
         contexts.append(mixed(beginning + np.repeat(themes.astype(np.uint64) << np.uint64(50), lengths)))
 
+        # Each bit of the code of each byte value, and the bits before it.
         length, bits = code
+        value = np.repeat(np.arange(256), length)
+        left = np.repeat(np.cumsum(length), length) - 1 - np.arange(len(value))  # bits still to come
+        code_bit = ((bits[value] >> left) & 1).astype(np.int8)
+        code_node = (((np.int64(1) << length[value]) | bits[value]) >> (left + 1)).astype(np.uint64)
+
         of = length[raw]
         byte = np.repeat(np.arange(len(raw)), of)
         ends = np.cumsum(of)
-        left = np.repeat(ends, of) - 1 - np.arange(len(byte))  # bits still to come
-        all_bits = bits[raw][byte]
-        self.bit = ((all_bits >> left) & 1).astype(np.int8)
-        node = ((np.int64(1) << of[byte]) | all_bits) >> (left + 1)  # the bits so far
-        node = node.astype(np.uint64)
-        self.slots = [
-            (mixed_once(context[byte] + node) >> np.uint64(64 - bits)).astype(np.int64) + offset
-            for context, bits, offset in zip(contexts, SLOT_BITS, OFFSETS)
-        ]
+        coded = ((np.cumsum(length) - length)[raw] - ends + of).take(byte)
+        coded += np.arange(len(byte))
+        self.bit, node = code_bit.take(coded), code_node.take(coded)
+        self.slots = []
+        for context, bits, offset in zip(contexts, SLOT_BITS, OFFSETS):
+            slots = context.take(byte)
+            slots += node
+            slots = mixed_once(slots)
+            slots >>= np.uint64(64 - bits)
+            slots += np.uint64(offset)
+            self.slots.append(slots.view(np.int64))
         self.bounds = np.concatenate([[0], ends[starts + lengths - 1]])
 
 
@@ -229,47 +240,78 @@ def trained_predictors(counts: DataFrame, code: tuple[np.ndarray, np.ndarray]) -
     return leaning, gate
 
 
+class Numbers(dict):
+    """Numbers of the words under a theme. A word that is asked for the first time gets
+    the next number of its lexicon, and is noted there as new."""
+
+    def __init__(self, theme: int, lexicon: Lexicon):
+        super().__init__()
+        self.theme, self.lexicon = theme, lexicon
+
+    def __missing__(self, word: bytes) -> int:
+        new = self.lexicon.new
+        number = self[word] = len(self.lexicon.bounds) - 1 + len(new)
+        new.append((word, self.theme))
+        return number
+
+
 class Lexicon:
     """The words that a task has met under their themes, numbered, with the predictions
-    for their bits: ``inputs``, what each context (rows) predicts in the logistic domain,
+    for their bits: ``inputs``, what each context (columns) predicts in the logistic domain,
     positive where it is right, the ``gates``, and the ``bounds`` of each word's bits.
-    Bit 0, which no context predicts, fills up the last step of a text."""
+    Bit 0, which no context predicts, fills up the last step of a text. The arrays grow in
+    their place, so that a task never holds them twice."""
 
     def __init__(self, predictors: tuple):
         self.predictors = predictors
-        self.numbers: dict[int, defaultdict] = {}
-        self.number = count().__next__
-        self.inputs, self.gates = np.zeros((len(SLOT_BITS), 1), np.float32), np.zeros(1, np.int8)
+        self.numbers = [Numbers(theme, self) for theme in range(THEMES)]
+        self.new: list[tuple[bytes, int]] = []
+        self.inputs, self.gates = np.zeros((1, len(SLOT_BITS)), np.float32), np.zeros(1, np.int8)
         self.bounds = np.ones(1, np.int64)
 
     def numbered(self, parts: list[tuple[int, list[bytes]]]) -> np.ndarray:
         """The numbers of a text's words, in their order."""
-        found = [map(self.numbers.setdefault(theme, defaultdict(self.number)).__getitem__, words) for theme, words in parts]
+        found = [map(self.numbers[theme].__getitem__, words) for theme, words in parts]
         return np.fromiter(chain(*found), np.int64, sum(len(words) for _, words in parts))
 
     def look_up(self) -> None:
         """Add the predictions for the words numbered since the last call."""
         code, leaning, gate = self.predictors
-        new = sorted((i, word, theme) for theme, of in self.numbers.items() for word, i in of.items() if i >= len(self.bounds) - 1)
-        inputs, gates, bounds = [self.inputs], [self.gates], [self.bounds]
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            _, words, themes = zip(*new[at : at + WORDS_AT_ONCE])
+        bounds = [self.bounds]
+        for at in range(0, len(self.new), WORDS_AT_ONCE):
+            words, themes = zip(*self.new[at : at + WORDS_AT_ONCE])
             stream = BitStream(words, np.array(themes, np.int64), code)
             toward = 2 * stream.bit.astype(np.float32) - 1
-            inputs.append(np.stack([leaning[slots].astype(np.float32) * toward for slots in stream.slots]))
-            gates.append(gate[stream.slots[-1]])
-            bounds.append(stream.bounds[1:] + bounds[-1][-1])
-        self.inputs, self.gates, self.bounds = np.concatenate(inputs, axis=1), np.concatenate(gates), np.concatenate(bounds)
+            begin = len(self.gates)
+            self.inputs.resize((begin + len(toward), len(SLOT_BITS)), refcheck=False)
+            self.gates.resize(begin + len(toward), refcheck=False)
+            for context, slots in enumerate(stream.slots):
+                np.multiply(leaning.take(slots), toward, out=self.inputs[begin:, context])
+            self.gates[begin:] = gate.take(stream.slots[-1])
+            bounds.append(stream.bounds[1:] + begin)
+        self.bounds = np.concatenate(bounds)
+        self.new.clear()
 
 
 def coding_costs(texts: list[np.ndarray], inputs: np.ndarray, gates: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """log10 probability of each text, given as the numbers of its words in a :class:`Lexicon`.
+    """log10 probability of each text, given as the numbers of its words in a :class:`Lexicon`,
+    whose ``inputs`` come with a row for each context.
 
-    All texts advance side by side. The weights of each follow the gradient of its own
+    Texts of similar length advance side by side. The weights of each follow the gradient of its own
     coding cost: after every step they move by RATE times the error of each bit (the
     probability that was given to the other value) times the prediction of the context."""
-    # By context, then text and gate.
-    weights = np.tile(WEIGHTS.T[:, None], (1, len(texts), 1))
+    inputs, costs = np.ascontiguousarray(inputs.T), np.zeros(len(texts))
+    order = np.argsort([-len(text) for text in texts], kind="stable")
+    for at in range(0, len(order), SIDE_BY_SIDE):
+        some = order[at : at + SIDE_BY_SIDE]
+        costs[some] = costs_together([texts[i] for i in some.tolist()], inputs, gates, bounds)
+    return costs
+
+
+def costs_together(texts: list[np.ndarray], inputs: np.ndarray, gates: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """:func:`coding_costs` of a few texts, with a column of ``inputs`` for each context."""
+    kinds, ones = np.arange(len(WEIGHTS), dtype=np.int8)[:, None], np.ones(len(WEIGHTS[0]), np.float32)
+    weights = np.tile(WEIGHTS, (len(texts), 1, 1))
     costs = np.zeros(len(texts))
     for at in range(0, max(map(len, texts), default=0), WORDS_IN_TURN):
         parts = [text[at : at + WORDS_IN_TURN] for text in texts]
@@ -286,19 +328,19 @@ def coding_costs(texts: list[np.ndarray], inputs: np.ndarray, gates: np.ndarray,
             own[: n_bits[i]] = np.arange(n_bits[i]) + np.repeat(firsts - np.cumsum(lengths) + lengths, lengths)
             bits[begins[: steps[i]] + place] = own.reshape(-1, STEP_BITS)
 
-        mixer = np.ascontiguousarray(weights[:, order]).reshape(len(weights), -1)
+        mixer = weights[order]
         cost = np.zeros(len(order))
         rows = np.arange(len(order), dtype=np.int64)[:, None] * len(WEIGHTS)
         for begin, n in zip(begins.tolist(), going.tolist()):
             coded = bits[begin : begin + n].astype(np.intp)
-            used = rows[:n] + gates.take(coded)
-            x = [of_context.take(coded) for of_context in inputs]
-            odds = np.exp(-sum(w.take(used) * of_bit for w, of_bit in zip(mixer, x)))
+            gate, x = gates.take(coded), inputs.take(coded, axis=0)
+            used = mixer.reshape(-1, len(ones)).take(rows[:n] + gate, axis=0)
+            used *= x
+            odds = np.exp(-(used.reshape(-1, len(ones)) @ ones)).reshape(coded.shape)
             cost[:n] += np.log(1 + odds).sum(axis=1)
-            error, used = odds / (1 + odds) * np.float32(RATE), used.ravel()
-            for w, of_bit in zip(mixer, x):
-                w[: n * len(WEIGHTS)] += np.bincount(used, (error * of_bit).ravel(), n * len(WEIGHTS))
-        weights[:, order] = mixer.reshape(weights.shape)
+            error = odds / (1 + odds) * np.float32(RATE)
+            mixer[:n] += ((gate[:, None] == kinds) * error[:, None]) @ x
+        weights[order] = mixer
         costs[order] += cost - (steps * STEP_BITS - n_bits)[order] * np.log(2)
     return -costs / np.log(10)
 
@@ -354,7 +396,7 @@ def text_scores(docs: DataFrame, held_out_fold: int = 2, folds: int = 7) -> Data
         return pa.record_batch(
             [
                 batch.column("doc_id"), batch.column("held_out"), pa.array(n_tokens, pa.int64()), pa.array(n_bytes, pa.int64()),
-                pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(coding_costs(texts, lexicon.inputs, lexicon.gates, lexicon.bounds)),
+                pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(coding_costs(texts, lexicon.inputs.T, lexicon.gates, lexicon.bounds)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary())),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(times, pa.int64())),
             ],

@@ -275,6 +275,27 @@ def test_language_model_counts_and_probabilities(spark, docs, rows, empty):
     assert language_model.text_scores(empty).count() == 0
 
 
+def test_predictions_of_known_words_are_not_copied_for_new_ones():
+    import tracemalloc
+
+    import numpy as np
+
+    slots, words = language_model.OFFSETS[-1], [b"%d" % i for i in range(60_000)]
+    predictors = (language_model.huffman_code({}), np.ones(slots, np.float16), np.zeros(slots, np.int8))
+    tracemalloc.start()
+    lexicon = language_model.Lexicon(predictors)
+    known = lexicon.numbered([(1, words)])
+    lexicon.look_up()
+    new = lexicon.numbered([(1, [*words, b"new"]), (2, words[:2])])
+    before = tracemalloc.get_traced_memory()[0]
+    tracemalloc.reset_peak()
+    lexicon.look_up()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert new.tolist() == [*known.tolist(), 60_000, 60_001, 60_002] and len(lexicon.bounds) == 60_004
+    assert most < before + lexicon.inputs.nbytes / 2
+
+
 def test_coding_errors_move_the_weights_of_a_text():
     import math
 
